@@ -21,17 +21,23 @@ window, so a large well is not funnelled through one task.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 BROADCAST_LIMIT = 1_000_000
 BLOCK_EXAMPLES = 4096
-ROW_BATCH = 2048
+ROW_BATCH = 256
+
+# Scoring functions travel to the Python workers by value, so executors need
+# only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def impute_by_well(df: DataFrame, features: list[str], key: str = "well") -> DataFrame:
@@ -44,33 +50,67 @@ def impute_by_well(df: DataFrame, features: list[str], key: str = "well") -> Dat
 
 
 def squared_distances(rows: np.ndarray, examples: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, summed feature by feature in the given order."""
+    """Squared Euclidean distances, summed feature by feature in the given order.
+
+    The sum runs in feature order, (x1 - e1)^2 + (x2 - e2)^2 + ..., so equal
+    inputs give bit-identical distances and ties are recognised exactly.
+    """
+    columns = np.ascontiguousarray(examples.T)
     out = np.zeros((rows.shape[0], examples.shape[0]))
+    buf = np.empty_like(out)
     for j in range(rows.shape[1]):
-        diff = rows[:, j : j + 1] - examples[None, :, j]
-        out += diff * diff
+        np.subtract(rows[:, j : j + 1], columns[j][None, :], out=buf)
+        np.multiply(buf, buf, out=buf)
+        np.add(out, buf, out=out)
     return out
 
 
+def k_smallest(d: np.ndarray, k: int) -> np.ndarray:
+    """Column positions of the k smallest values of each row, ordered by (value, position).
+
+    Exact, with ties to the smaller position, in linear time per row. A plain
+    partition is exact unless the k-th smallest value is tied across the cut;
+    only such rows are redone, taking every value below the k-th smallest and
+    then the leftmost values equal to it.
+    """
+    m = d.shape[1]
+    if k >= m:
+        return np.argsort(d, axis=1, kind="stable")
+    part = np.argpartition(d, k - 1, axis=1)
+    idx = part[:, :k]
+    kth = np.take_along_axis(d, part[:, k - 1 : k], axis=1)
+    tied = np.flatnonzero((d <= kth).sum(axis=1) > k)
+    if tied.size:
+        dt = d[tied]
+        band = (dt >= kth[tied]).astype(np.int64) + (dt > kth[tied])
+        idx = idx.copy()
+        idx[tied] = np.argpartition(band * m + np.arange(m), k - 1, axis=1)[:, :k]
+    order = np.lexsort((idx, np.take_along_axis(d, idx, axis=1)), axis=1)
+    return np.take_along_axis(idx, order, axis=1)
+
+
 def nearest(rows: np.ndarray, examples: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and distances of the k nearest examples of each row.
 
-    ``ids`` must be ascending, so a stable sort breaks distance ties to the
-    smaller id. Examples are taken in blocks and merged, bounding memory.
+    ``ids`` must be ascending, so taking the smaller position on equal
+    distance takes the smaller id. Examples are taken in blocks and merged,
+    bounding memory.
     """
-    best_d = np.empty((rows.shape[0], 0))
-    best_i = np.empty((rows.shape[0], 0), dtype=np.int64)
+    best_d = best_i = None
     for lo in range(0, examples.shape[0], BLOCK_EXAMPLES):
-        block = examples[lo : lo + BLOCK_EXAMPLES]
-        d = squared_distances(rows, block)
-        take = min(k, block.shape[0])
-        order = np.argsort(d, axis=1, kind="stable")[:, :take]
-        cand_d = np.concatenate([best_d, np.take_along_axis(d, order, axis=1)], axis=1)
-        cand_i = np.concatenate([best_i, order + lo], axis=1)
-        # Sort candidates by (distance, id); positions follow ids because ids ascend.
-        merged = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
-        best_d = np.take_along_axis(cand_d, merged, axis=1)
-        best_i = np.take_along_axis(cand_i, merged, axis=1)
+        d = squared_distances(rows, examples[lo : lo + BLOCK_EXAMPLES])
+        idx = k_smallest(d, min(k, d.shape[1]))
+        cand_d = np.take_along_axis(d, idx, axis=1)
+        cand_i = idx + lo
+        if best_d is not None:
+            cand_d = np.concatenate([best_d, cand_d], axis=1)
+            cand_i = np.concatenate([best_i, cand_i], axis=1)
+            merged = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
+            cand_d = np.take_along_axis(cand_d, merged, axis=1)
+            cand_i = np.take_along_axis(cand_i, merged, axis=1)
+        best_d, best_i = cand_d, cand_i
+    if best_d is None:
+        return np.empty((rows.shape[0], 0), dtype=np.int64), np.empty((rows.shape[0], 0))
     return best_i, best_d
 
 
@@ -94,14 +134,24 @@ class NeighbourModel:
     classify: bool = False
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        out = []
-        for lo in range(0, rows.shape[0], ROW_BATCH):
-            idx, _ = nearest(rows[lo : lo + ROW_BATCH], self.points, self.ids, self.k)
-            picked = self.targets[idx]
-            out.append(vote(picked) if self.classify else picked.mean(axis=1))
-        if not out:
-            return np.empty(0, dtype=np.int64 if self.classify else np.float64)
-        return np.concatenate(out)
+        return predict_arrays(self.as_arrays(), rows)
+
+    def as_arrays(self) -> tuple:
+        """The model as plain arrays, the form it is broadcast in."""
+        return (self.ids, self.points, self.targets, self.k, self.classify)
+
+
+def predict_arrays(model: tuple, rows: np.ndarray) -> np.ndarray:
+    """Estimates for ``rows`` from a model given as (ids, points, targets, k, classify)."""
+    ids, points, targets, k, classify = model
+    out = []
+    for lo in range(0, rows.shape[0], ROW_BATCH):
+        idx, _ = nearest(rows[lo : lo + ROW_BATCH], points, ids, k)
+        picked = targets[idx]
+        out.append(vote(picked) if classify else picked.mean(axis=1))
+    if not out:
+        return np.empty(0, dtype=np.int64 if classify else np.float64)
+    return np.concatenate(out)
 
 
 def example_count(examples: DataFrame) -> int:
@@ -141,15 +191,16 @@ def _out_type(classify: bool):
 
 def _broadcast_predict(df: DataFrame, model: NeighbourModel, out: str) -> DataFrame:
     spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model.as_arrays())
     features = list(model.features)
-    schema = StructType(df.schema.fields + [StructField(out, _out_type(model.classify))])
+    classify = model.classify
+    schema = StructType(df.schema.fields + [StructField(out, _out_type(classify))])
 
     def score(batches):
-        m = shared.value
+        arrays = shared.value
         for pdf in batches:
-            values = m.predict(pdf[features].to_numpy(np.float64))
-            pdf[out] = values.astype(np.int32) if m.classify else values
+            values = predict_arrays(arrays, pdf[features].to_numpy(np.float64))
+            pdf[out] = values.astype(np.int32) if classify else values
             yield pdf
 
     return df.mapInPandas(score, schema)

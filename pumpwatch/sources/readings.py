@@ -45,11 +45,14 @@ def with_channels_cleaned(df: DataFrame) -> DataFrame:
 def analysis_readings(raw: DataFrame) -> DataFrame:
     """Readings for analytics: usable time, NaN as null, each reading id once.
 
-    Copies agree in every value column, so any copy serves; the de-duplication
-    is a hash aggregate on ``reading_id`` with map-side partial aggregation.
+    Copies agree in every value column, so the distinct value rows are the
+    readings. Grouping on the value columns needs no aggregation buffer, so
+    it runs as a hash aggregate with map-side combining (keeping one copy by
+    ``reading_id`` alone would fall back to a sort-based aggregate).
     """
-    timed = raw.where(F.col("reading_time").isNotNull())
-    return with_channels_cleaned(timed.dropDuplicates(["reading_id"]))
+    values = [c for c in READING_COLUMNS if c not in ("source_file", "loaded_at")]
+    timed = raw.where(F.col("reading_time").isNotNull()).select(*values)
+    return with_channels_cleaned(timed.distinct())
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
