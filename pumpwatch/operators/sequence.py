@@ -158,7 +158,7 @@ def rate_of_change(readings: DataFrame, column: str = "rate", out: str = "roc")
     """
     prev = with_previous(readings, [column])
     gap = minutes_between(F.col("prev_reading_time"), F.col("reading_time"))
-    change = (F.col(column) - F.col(f"prev_{column}")) / gap
+    change = F.try_divide(F.col(column) - F.col(f"prev_{column}"), gap)
     usable = (gap > 0) & (gap <= MAX_GAP_MINUTES) & change.isNotNull() & (F.abs(change) < F.lit(float("inf")))
     return prev.withColumn(out, F.when(usable, change).otherwise(F.lit(0.0))).drop(
         "prev_reading_time", f"prev_{column}"
