@@ -43,27 +43,46 @@ def _carry_from_earlier_days(last_rows: DataFrame, values: dict[str, Column]) ->
     )
 
 
-def with_previous(readings: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``prev_reading_time`` and ``prev_<c>``: values of the well's preceding reading.
-
-    The first reading of a well gets nulls.
+def ordered(readings: DataFrame, lag_columns: list[str] | None = None, positions: bool = False) -> DataFrame:
+    """One ordered pass over (well, day) partitions adding previous values and positions.
+
+    With ``lag_columns`` it adds ``prev_reading_time`` and ``prev_<c>``, the
+    values of the well's preceding reading (nulls for the first reading); with
+    ``positions`` it adds ``pos``, the 0-based index of the reading in its
+    well. Both come from one sort of the rows by (well, day, time, id) plus a
+    small per-(well, day) table of row counts and last rows, carried across
+    days with a window over days.
     """
-    wanted = ["reading_time", *columns]
+    wanted = ["reading_time", *(lag_columns or [])]
     by_day = _day(readings)
     w = _day_window()
-    lagged = by_day.withColumns({f"_lag_{c}": F.lag(c).over(w) for c in wanted}).withColumn(
-        "_is_last", F.lead("reading_id").over(w).isNull()
+    rows = by_day.withColumn("_rn", F.row_number().over(w)).withColumn("_is_last", F.lead("reading_id").over(w).isNull())
+    if lag_columns is not None:
+        rows = rows.withColumns({f"_lag_{c}": F.lag(c).over(w) for c in wanted})
+    per_day = rows.where("_is_last").select("well", "_day", F.col("_rn").alias("_n"), F.struct(*wanted).alias("_row"))
+    earlier = Window.partitionBy("well").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    info = per_day.select(
+        "well",
+        "_day",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        F.last("_row", ignorenulls=True).over(earlier).alias("_carry"),
     )
-    last_rows = lagged.where("_is_last").select("well", "_day", F.struct(*wanted).alias("_row"))
-    carry = _carry_from_earlier_days(last_rows, {"_carry": F.col("_row")})
-    joined = lagged.join(carry, ["well", "_day"], "left")
-    first_of_day = F.col("_lag_reading_time").isNull()
-    return joined.withColumns(
-        {
-            f"prev_{c}": F.when(first_of_day, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
-            for c in wanted
-        }
-    ).drop("_day", "_is_last", "_carry", *[f"_lag_{c}" for c in wanted])
+    joined = rows.join(info, ["well", "_day"], "left")
+    extra = {}
+    if lag_columns is not None:
+        first_of_day = F.col("_lag_reading_time").isNull()
+        extra.update(
+            {f"prev_{c}": F.when(first_of_day, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")) for c in wanted}
+        )
+    if positions:
+        extra["pos"] = (F.col("_offset") + F.col("_rn") - 1).cast("long")
+    drop = ["_day", "_rn", "_is_last", "_offset", "_carry"] + ([f"_lag_{c}" for c in wanted] if lag_columns is not None else [])
+    return joined.withColumns(extra).drop(*drop)
+
+
+def with_previous(readings: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``prev_reading_time`` and ``prev_<c>``: values of the well's preceding reading."""
+    return ordered(readings, columns)
 
 
 def forward_fill(readings: DataFrame, columns: list[str]) -> DataFrame:
@@ -84,16 +103,7 @@ def forward_fill(readings: DataFrame, columns: list[str]) -> DataFrame:
 
 def with_positions(readings: DataFrame) -> DataFrame:
     """Add ``pos``, the 0-based index of each reading within its well's order."""
-    by_day = _day(readings)
-    counts = by_day.groupBy("well", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("well").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("well", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = by_day.withColumn("_rn", F.row_number().over(_day_window()))
-    return (
-        numbered.join(offsets, ["well", "_day"])
-        .withColumn("pos", (F.col("_offset") + F.col("_rn") - 1).cast("long"))
-        .drop("_day", "_rn", "_offset")
-    )
+    return ordered(readings, None, positions=True)
 
 
 def with_chunks(positioned: DataFrame, before: int, after: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -150,14 +160,18 @@ def rolling_slope3(readings: DataFrame, column: str, chunk_rows: int = CHUNK_ROW
     return chunks.withColumn("slope_3", slope).where(~F.col("_halo")).drop("_chunk", "_halo")
 
 
-def rate_of_change(readings: DataFrame, column: str = "rate", out: str = "roc") -> DataFrame:
+def rate_of_change(readings: DataFrame, column: str = "rate", out: str = "roc", positions: bool = False) -> DataFrame:
     """Change of ``column`` per minute since the well's previous reading.
 
     0.0 for the first reading, across gaps outside (0, 1440] minutes, when
-    either value is null or the result is not finite.
+    either value is null or the result is not finite. With ``positions`` the
+    reading's position in its well (``pos``) and the gap in minutes
+    (``gap_min``) are kept as well.
     """
-    prev = with_previous(readings, [column])
+    prev = ordered(readings, [column], positions=positions)
     gap = minutes_between(F.col("prev_reading_time"), F.col("reading_time"))
+    if positions:
+        prev = prev.withColumn("gap_min", gap)
     change = F.try_divide(F.col(column) - F.col(f"prev_{column}"), gap)
     usable = (gap > 0) & (gap <= MAX_GAP_MINUTES) & change.isNotNull() & (F.abs(change) < F.lit(float("inf")))
     return prev.withColumn(out, F.when(usable, change).otherwise(F.lit(0.0))).drop(
@@ -176,10 +190,13 @@ def gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def smoothing_width(readings: DataFrame, minutes: float = 30.0) -> DataFrame:
-    """Per well: width n = max(1, floor(minutes / m)), m the exact median gap in minutes (0 read as 1)."""
-    g = gaps(readings).withColumn("gap_min", F.col("gap_s") / 60.0)
-    med = g.groupBy("well").agg(F.median("gap_min").alias("m"))
+def smoothing_width(gaps_min: DataFrame, minutes: float = 30.0) -> DataFrame:
+    """Per well: width n = max(1, floor(minutes / m)), m the exact median of ``gap_min`` (0 read as 1).
+
+    The exact median keeps a count per distinct gap and merges those counts
+    across partitions, so its memory follows the distinct gaps of a well.
+    """
+    med = gaps_min.where(F.col("gap_min").isNotNull()).groupBy("well").agg(F.median("gap_min").alias("m"))
     m = F.when(F.col("m") == 0, F.lit(1.0)).otherwise(F.col("m"))
     return med.select("well", F.greatest(F.lit(1), F.floor(F.lit(minutes) / m)).cast("int").alias("n"))
 

@@ -10,6 +10,7 @@ from pumpwatch.functions.time import calendar_features as calendar_columns
 from pumpwatch.operators import sequence, stats
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings
 from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS, DP_FEATURES
+from pumpwatch.session import checkpointed
 
 ID = ["reading_id", "well", "reading_time"]
 ZSCORE_CHANNELS = ["amps", "freq", "intake_pressure", "motor_temp", "vibration"]
@@ -55,10 +56,10 @@ def rate_of_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smoothed_rate_of_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centred moving average of the rate change, over a width set by the well's median gap."""
-    rows = readings(spark, tables_dir)
-    roc = sequence.rate_of_change(rows, "rate", "roc")
-    widths = sequence.smoothing_width(rows, 30.0)
-    smoothed = sequence.centred_mean(sequence.with_positions(roc), "roc", widths, "smoothed")
+    roc = sequence.rate_of_change(readings(spark, tables_dir), "rate", "roc", positions=True)
+    roc = checkpointed(roc.select(*ID, "pos", "gap_min", "roc"))
+    widths = sequence.smoothing_width(roc, 30.0)
+    smoothed = sequence.centred_mean(roc, "roc", widths, "smoothed")
     return smoothed.select(*ID, "smoothed")
 
 

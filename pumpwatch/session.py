@@ -45,6 +45,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Register the shared checkpoint folder with the context if it is not yet."""
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return
+    work_dir(spark, "checkpoint")
+
+
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Used where one intermediate result feeds several later steps, so that a
+    lost executor does not recompute it from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's staged tables, under the shared checkpoint folder.
 
