@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from pumpwatch.session import checkpointed
+
 BROADCAST_LIMIT = 1_000_000
 BLOCK_EXAMPLES = 4096
 ROW_BATCH = 256
@@ -218,7 +220,8 @@ def _blocked_predict(
     row_groups: int,
 ) -> DataFrame:
     n_blocks = max(1, -(-example_count(examples) // BROADCAST_LIMIT))
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    # Row ids are fixed by materialising them once, so both uses below agree.
+    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
     keyed = rows.select("_row", *features).withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(row_groups)))
     paired = keyed.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     blocks = examples.select(id_col, *features, target).withColumn(

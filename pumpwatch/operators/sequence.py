@@ -107,20 +107,18 @@ def with_positions(readings: DataFrame) -> DataFrame:
 
 
 def with_chunks(positioned: DataFrame, before: int, after: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Assign ``_chunk`` and copy the rows a frame of (before, after) needs as ``_halo`` rows."""
-    if before > chunk_rows or after > chunk_rows:
-        raise ValueError("a frame may not reach past the neighbouring chunk")
-    chunk = F.floor(F.col("pos") / chunk_rows)
-    offset = F.col("pos") % chunk_rows
-    copies = [F.struct(chunk.alias("c"), F.lit(False).alias("h"))]
-    if before > 0:
-        copies.append(F.when(offset >= chunk_rows - before, F.struct((chunk + 1).alias("c"), F.lit(True).alias("h"))))
-    if after > 0:
-        copies.append(F.when(offset < after, F.struct((chunk - 1).alias("c"), F.lit(True).alias("h"))))
-    exploded = positioned.withColumn("_copy", F.explode(F.array(*copies))).where(F.col("_copy").isNotNull())
-    return exploded.select(
-        *positioned.columns, F.col("_copy.c").alias("_chunk"), F.col("_copy.h").alias("_halo")
-    ).where(F.col("_chunk") >= 0)
+    """Assign ``_chunk`` and copy the rows a frame of (before, after) rows needs as ``_halo`` rows.
+
+    A row at position p is read by frames of chunks floor((p - after) / C)
+    to floor((p + before) / C); it is its own chunk's row and a halo row in
+    the others.
+    """
+    size = F.lit(chunk_rows)
+    own = F.floor(F.col("pos") / size)
+    first = F.greatest(F.floor((F.col("pos") - after) / size), F.lit(0))
+    last = F.floor((F.col("pos") + before) / size)
+    exploded = positioned.withColumn("_chunk", F.explode(F.sequence(first, last)))
+    return exploded.withColumn("_halo", F.col("_chunk") != own)
 
 
 def _chunk_window() -> Window:
