@@ -14,21 +14,24 @@ LATE_AFTER_DAYS = 1
 def readings_quality(raw: DataFrame) -> DataFrame:
     """Per well: rows, distinct readings, repeats, missing times, late loads and missing values.
 
-    Copies of a reading agree in their values, so each reading is first
-    reduced to one row with its earliest load time, then counted.
+    Each reading is first reduced to one row (its copies, earliest load
+    time, and whether any copy misses a value), then counted per well.
     """
     per_reading = raw.groupBy("well", "reading_id").agg(
         F.count(F.lit(1)).alias("_copies"),
-        F.first("reading_time", ignorenulls=True).alias("reading_time"),
+        F.max(F.col("reading_time").isNull()).alias("_no_time"),
+        F.min("reading_time").alias("reading_time"),
         F.min("loaded_at").alias("loaded_at"),
         *[F.max(F.col(c).isNull() | F.isnan(c)).alias(f"_miss_{c}") for c in CHANNELS],
     )
+    # Late when the first load came more than a day after a copy's reading time;
+    # the earliest reading time is the one that decides.
     late = F.col("loaded_at") > F.col("reading_time") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAY")
     return per_reading.groupBy("well").agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_readings"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("n_repeated"),
-        F.count(F.when(F.col("reading_time").isNull(), 1)).alias("n_null_time"),
+        F.count(F.when(F.col("_no_time"), 1)).alias("n_null_time"),
         F.count(F.when(late, 1)).alias("n_late"),
         *[F.count(F.when(F.col(f"_miss_{c}"), 1)).alias(f"{c}_missing") for c in CHANNELS],
     )

@@ -26,13 +26,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 _CLEAN_CHANNELS = ",\n    ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in CHANNELS)
 
-# Readings with a time, NaN as NULL, one row per reading id.
+# Readings with a time, NaN as NULL, one row per reading id: its first-loaded copy.
 CLEAN_READINGS_SQL = f"""
 SELECT DISTINCT ON (reading_id)
     reading_id, well, uwi, reading_time,
     {_CLEAN_CHANNELS}
 FROM readings
 WHERE reading_time IS NOT NULL
+ORDER BY reading_id, loaded_at, source_file
 """
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pumpwatch.operators import stats, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, bucket_sql, readings, seconds_sql, slope_sql
 from pumpwatch.schema import CHANNELS, SLOPES, VARIATION_CHANNELS
-from pumpwatch.sources.readings import analysis_readings, with_channels_cleaned
 from pumpwatch.plans.common import raw_readings
+from pumpwatch.sources.readings import first_deliveries
 
 
 def window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,9 +61,7 @@ def daily_mean_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-well count, mean, deviation, min and max of every channel, over all readings."""
-    raw = raw_readings(spark, tables_dir)
-    once = with_channels_cleaned(raw.dropDuplicates(["reading_id"]))
-    return stats.column_statistics(once)
+    return stats.column_statistics(first_deliveries(raw_readings(spark, tables_dir)))
 
 
 # --- DuckDB statements -----------------------------------------------------------
@@ -160,6 +158,6 @@ _STATS = ", ".join(
 _NAN_AS_NULL = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in CHANNELS)
 COLUMN_STATISTICS_SQL = f"""
 SELECT well, {_STATS}
-FROM (SELECT DISTINCT ON (reading_id) reading_id, well, {_NAN_AS_NULL} FROM readings)
+FROM (SELECT DISTINCT ON (reading_id) reading_id, well, {_NAN_AS_NULL} FROM readings ORDER BY reading_id, loaded_at, source_file)
 GROUP BY well
 """

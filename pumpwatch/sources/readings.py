@@ -45,14 +45,12 @@ def with_channels_cleaned(df: DataFrame) -> DataFrame:
 def analysis_readings(raw: DataFrame) -> DataFrame:
     """Readings for analytics: usable time, NaN as null, each reading id once.
 
-    Copies agree in every value column, so the distinct value rows are the
-    readings. Grouping on the value columns needs no aggregation buffer, so
-    it runs as a hash aggregate with map-side combining (keeping one copy by
-    ``reading_id`` alone would fall back to a sort-based aggregate).
+    A reading delivered more than once is taken from its first-loaded copy
+    (ties: smallest source file), the same copy the clean table keeps, so
+    analytics agree with the clean table even where a resent copy differs.
     """
     values = [c for c in READING_COLUMNS if c not in ("source_file", "loaded_at")]
-    timed = raw.where(F.col("reading_time").isNotNull()).select(*values)
-    return with_channels_cleaned(timed.distinct())
+    return clean_readings(raw).select(*values)
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
