@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from pumpwatch.functions.numeric import nan_to_null
 from pumpwatch.schema import CHANNELS, READINGS_SCHEMA
@@ -54,12 +55,15 @@ def analysis_readings(raw: DataFrame) -> DataFrame:
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per reading id: the copy loaded first (ties: smallest source_file)."""
-    others = [c for c in READING_COLUMNS if c not in ("reading_id", "loaded_at", "source_file")]
-    first = raw.groupBy("reading_id").agg(F.min(F.struct("loaded_at", "source_file", *others)).alias("_first"))
-    return with_channels_cleaned(
-        first.select("reading_id", *[F.col(f"_first.{c}").alias(c) for c in others + ["source_file", "loaded_at"]])
-    ).select(*READING_COLUMNS)
+    """One row per reading id: the copy loaded first (ties: smallest source_file).
+
+    A rank per reading id rather than an aggregate of whole rows: the planner
+    limits each map partition to one row per id before the shuffle and prunes
+    every column the caller does not use.
+    """
+    first = Window.partitionBy("reading_id").orderBy("loaded_at", "source_file")
+    ranked = raw.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
+    return with_channels_cleaned(ranked).select(*READING_COLUMNS)
 
 
 def clean_readings(raw: DataFrame) -> DataFrame:
