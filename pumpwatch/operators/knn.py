@@ -160,23 +160,21 @@ def example_count(examples: DataFrame) -> int:
     return examples.count()
 
 
-def load_model(
-    examples: DataFrame,
-    features: list[str],
-    target: str,
-    k: int = 5,
-    classify: bool = False,
-    id_col: str = "example_id",
-) -> NeighbourModel:
-    """Collect a size-checked example table into a model.
+def collect_bounded(examples: DataFrame, columns: list[str], id_col: str) -> pd.DataFrame | None:
+    """The example table on the driver when it has at most ``BROADCAST_LIMIT`` rows, else None.
 
-    Raises when the table exceeds ``BROADCAST_LIMIT`` rows; :func:`predict`
-    then takes the blocked strategy instead of calling this.
+    One job reads at most ``BROADCAST_LIMIT + 1`` rows, so an oversized table
+    is recognised without being collected.
     """
-    n = example_count(examples)
-    if n > BROADCAST_LIMIT:
-        raise ValueError(f"{n} examples exceed the broadcast limit of {BROADCAST_LIMIT}")
-    pdf = examples.select(id_col, *features, target).orderBy(id_col).toPandas()
+    pdf = examples.select(*columns).limit(BROADCAST_LIMIT + 1).toPandas()
+    if len(pdf) > BROADCAST_LIMIT:
+        return None
+    return pdf.sort_values(id_col, kind="stable").reset_index(drop=True)
+
+
+def model_from_pandas(
+    pdf: pd.DataFrame, features: list[str], target: str, k: int, classify: bool, id_col: str
+) -> NeighbourModel:
     return NeighbourModel(
         features=tuple(features),
         ids=pdf[id_col].to_numpy(np.int64),
@@ -187,6 +185,21 @@ def load_model(
     )
 
 
+def load_model(
+    examples: DataFrame,
+    features: list[str],
+    target: str,
+    k: int = 5,
+    classify: bool = False,
+    id_col: str = "example_id",
+) -> NeighbourModel:
+    """Collect a size-checked example table into a model; raises above ``BROADCAST_LIMIT`` rows."""
+    pdf = collect_bounded(examples, [id_col, *features, target], id_col)
+    if pdf is None:
+        raise ValueError(f"more than {BROADCAST_LIMIT} examples: score with the blocked strategy")
+    return model_from_pandas(pdf, features, target, k, classify, id_col)
+
+
 def _out_type(classify: bool):
     return IntegerType() if classify else DoubleType()
 
@@ -307,8 +320,9 @@ def predict(
     if impute:
         data = impute_by_well(data, inputs)
     renamed = examples.select(id_col, target, *[F.col(c).cast("double").alias(n) for n, c in zip(inputs, features)])
-    if example_count(examples) <= BROADCAST_LIMIT:
-        model = load_model(renamed, inputs, target, k, classify, id_col)
+    small = collect_bounded(renamed, [id_col, *inputs, target], id_col)
+    if small is not None:
+        model = model_from_pandas(small, inputs, target, k, classify, id_col)
         scored = _broadcast_predict(data, model, out)
     else:
         scored = _blocked_predict(data, renamed, inputs, target, k, classify, id_col, out, row_groups)

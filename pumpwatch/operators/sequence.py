@@ -158,6 +158,29 @@ def rolling_slope3(readings: DataFrame, column: str, chunk_rows: int = CHUNK_ROW
     return chunks.withColumn("slope_3", slope).where(~F.col("_halo")).drop("_chunk", "_halo")
 
 
+def rolling_slope(
+    readings: DataFrame, column: str, rows: int = 3, chunk_rows: int = CHUNK_ROWS, closed_form: bool = True
+) -> DataFrame:
+    """Least-squares slope per second of ``column`` over each reading and the ``rows - 1`` before it.
+
+    0.0 for a well's first ``rows - 1`` readings; null when a value in the
+    frame is null or all its times are equal. Times are measured from the
+    first reading of the chunk.
+    """
+    if rows == 3 and closed_form:
+        return rolling_slope3(readings, column, chunk_rows)
+    chunks = with_chunks(with_positions(readings), rows - 1, 0, chunk_rows)
+    w = _chunk_window()
+    frame = w.rowsBetween(-(rows - 1), 0)
+    origin = F.min("reading_time").over(Window.partitionBy("well", "_chunk"))
+    with_x = chunks.withColumn("_x", seconds_between(origin, F.col("reading_time")))
+    slope = (
+        F.when(F.col("pos") < rows - 1, F.lit(0.0))
+        .when(F.count(column).over(frame) == rows, F.regr_slope(F.col(column), F.col("_x")).over(frame))
+    )
+    return with_x.withColumn(f"slope_{rows}", slope).where(~F.col("_halo")).drop("_chunk", "_halo", "_x")
+
+
 def rate_of_change(readings: DataFrame, column: str = "rate", out: str = "roc", positions: bool = False) -> DataFrame:
     """Change of ``column`` per minute since the well's previous reading.
 

@@ -142,3 +142,50 @@ def daily_mean(readings: DataFrame, channel: str = "rate") -> DataFrame:
         F.avg(channel).alias(f"mean_{channel}"),
         F.count(channel).alias(f"n_{channel}"),
     )
+
+
+RESAMPLE_FUNCTIONS = ("mean", "sum", "first", "last")
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def width_seconds(width: str) -> int:
+    """Seconds of a width written as '<n> <unit>' (seconds, minutes, hours or days)."""
+    amount, unit = width.split()
+    return int(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")]
+
+
+def resample_channels(readings: DataFrame, width: str, how: str = "mean", channels=None) -> DataFrame:
+    """Dense resampling of every channel with one function: mean, sum, first or last.
+
+    Bins of a width that divides a day start at midnight; other widths (for
+    example '7 hours') are counted from the midnight of each well's first
+    reading. Empty bins are 0 for ``sum`` and null otherwise; ``first`` and
+    ``last`` skip nulls (ties to the smaller and larger reading id). Any other
+    function raises.
+    """
+    if how not in RESAMPLE_FUNCTIONS:
+        raise ValueError(f"unsupported resampling function {how!r}; use one of {RESAMPLE_FUNCTIONS}")
+    channels = list(channels or CHANNELS)
+    step_s = width_seconds(width)
+    if 86400 % step_s == 0:
+        binned = readings.withColumn("bin_start", floor_time(F.col("reading_time"), width))
+    else:
+        origin = readings.groupBy("well").agg(F.to_date(F.min("reading_time")).cast("timestamp_ntz").alias("_origin"))
+        offset = seconds_between(F.col("_origin"), F.col("reading_time"))
+        start = F.col("_origin") + F.make_dt_interval(secs=F.floor(offset / step_s) * step_s)
+        binned = readings.join(origin, "well").withColumn("bin_start", start).drop("_origin")
+    order = lambda c: F.when(F.col(c).isNotNull(), F.struct("reading_time", "reading_id"))
+    pick = {
+        "mean": lambda c: F.avg(c),
+        "sum": lambda c: F.sum(c),
+        "first": lambda c: F.min_by(c, order(c)),
+        "last": lambda c: F.max_by(c, order(c)),
+    }[how]
+    sparse = binned.groupBy("well", "bin_start").agg(F.count(F.lit(1)).alias("n_readings"), *[pick(c).alias(c) for c in channels])
+    bounds = sparse.groupBy("well").agg(F.min("bin_start").alias("_lo"), F.max("bin_start").alias("_hi"))
+    spine = bounds.select("well", F.explode(F.sequence("_lo", "_hi", F.expr(f"INTERVAL {step_s} SECONDS"))).alias("bin_start"))
+    dense = spine.join(sparse, ["well", "bin_start"], "left").withColumn("n_readings", F.coalesce("n_readings", F.lit(0).cast("long")))
+    if how == "sum":
+        dense = dense.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in channels})
+    return dense

@@ -57,3 +57,16 @@ def test_input_columns_are_returned_unchanged(spark):
 def test_k_smallest_ties_to_smaller_position():
     d = np.array([[1.0, 0.0, 1.0, 1.0, 0.0]])
     assert knn.k_smallest(d, 3).tolist() == [[1, 4, 0]]
+
+
+def test_model_table_round_trip(spark, small_tables):
+    from pumpwatch.plans import models
+    from pumpwatch.sources.tables import model_examples
+
+    examples = models.build_model_examples(spark, small_tables)
+    root = examples.inputFiles()[0].split("/examples/")[0]
+    table, order, k = model_examples(spark, root, "discharge_pressure")
+    assert order == ["amps", "intake_pressure", "intake_temp", "motor_temp", "vibration"] and k == 5
+    assert table.count() == examples.where("model = 'discharge_pressure'").count()
+    rows = spark.createDataFrame([(1, "W", 40.0, 300.0, 150.0, 180.0, 0.5)], "reading_id long, well string, amps double, intake_pressure double, intake_temp double, motor_temp double, vibration double")
+    assert knn.predict(rows, table, order, "target", "p", k=k).first()["p"] is not None

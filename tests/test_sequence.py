@@ -151,3 +151,12 @@ def test_smoothing_width_uses_exact_median(spark):
     df = spark.createDataFrame([("W", 0.5), ("W", 0.5), ("W", 2.0), ("W", 3.0), ("V", 0.0)], "well string, gap_min double")
     got = {r["well"]: r["n"] for r in sequence.smoothing_width(df).collect()}
     assert got == {"W": 24, "V": 30}
+
+
+def test_general_rolling_slope_matches_closed_form(spark):
+    rows = _random_readings(spark, n=150)
+    three = by_key(sequence.rolling_slope3(rows, "intake_pressure"))
+    general = by_key(sequence.rolling_slope(rows, "intake_pressure", 3, chunk_rows=4, closed_form=False))
+    for k, r in three.items():
+        a, b = r["slope_3"], general[k]["slope_3"]
+        assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

@@ -97,3 +97,19 @@ def test_daily_trend(spark):
     assert out[dt.date(2024, 1, 1)]["slope_per_hour"] == 2.0
     assert out[dt.date(2024, 1, 2)]["slope_per_hour"] == 0.0
     assert out[dt.date(2024, 1, 3)]["slope_per_hour"] is None
+
+
+def test_resample_functions_and_origin(spark):
+    import pytest as _pytest
+
+    df = readings_df(
+        spark,
+        [{"reading_time": at(3600), "amps": 1.0}, {"reading_time": at(8 * 3600), "amps": 2.0}, {"reading_time": at(8 * 3600 + 60), "amps": None}],
+    )
+    clean = analysis_readings(df)
+    sums = sorted(windows.resample_channels(clean, "7 hours", "sum", ["amps"]).collect(), key=lambda r: r["bin_start"])
+    assert [(r["bin_start"].hour, r["amps"]) for r in sums] == [(0, 1.0), (7, 2.0)]
+    last = sorted(windows.resample_channels(clean, "30 minutes", "last", ["amps"]).collect(), key=lambda r: r["bin_start"])
+    assert last[0]["amps"] == 1.0 and last[-1]["amps"] == 2.0 and last[1]["amps"] is None
+    with _pytest.raises(ValueError):
+        windows.resample_channels(clean, "1 hour", "median")
