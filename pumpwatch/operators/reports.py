@@ -69,7 +69,10 @@ def slope_series_document(slopes: DataFrame, dominant: DataFrame) -> DataFrame:
     points = slopes.groupBy("well").agg(
         F.array_sort(F.collect_list(F.struct("window_start", *SLOPE_COLUMNS))).alias("_pts")
     )
-    series = {name.replace("slope_", ""): F.transform("_pts", lambda p, n=name: p[n]) for name in SLOPE_COLUMNS}
+    def field(name: str):
+        return lambda p: p[name]
+
+    series = {name.replace("slope_", ""): F.transform("_pts", field(name)) for name in SLOPE_COLUMNS}
     doc = points.select(
         "well",
         F.transform("_pts", lambda p: format_timestamp(p["window_start"])).alias("times"),
