@@ -130,7 +130,6 @@ def stage_intermediates(spark: SparkSession, tables_dir: str) -> DataFrame:
     the row count per stage and well read back.
     """
     target = work_dir(spark, "stages")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def run(rows: DataFrame) -> None:
         outputs = {
@@ -139,7 +138,7 @@ def stage_intermediates(spark: SparkSession, tables_dir: str) -> DataFrame:
             "window_slopes": windows.window_slopes(rows),
         }
         for name, df in outputs.items():
-            write_partitioned(df, f"{target}/{name}", "well")
+            write_partitioned(df, f"{target}/{name}", "well", replace_only_written=True)
 
     all_rows = readings(spark, tables_dir)
     run(all_rows)

@@ -76,19 +76,21 @@ def quarantined(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("reading_time").isNull())
 
 
-def write_partitioned(df: DataFrame, path: str, *partition_cols: str, mode: str = "overwrite") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, *partition_cols: str, mode: str = "overwrite", replace_only_written: bool = False
+) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
     The rebalance hint lets adaptive execution split a hot partition value
     (one well can hold a large share of the rows) over several tasks and
-    merge small ones, so files stay evenly sized.
+    merge small ones, so files stay evenly sized. With
+    ``replace_only_written`` an overwrite replaces only the partitions the
+    data holds and leaves the others as they are.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode(mode)
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    writer = df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols)
+    if replace_only_written:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
