@@ -204,7 +204,7 @@ def _out_type(classify: bool):
     return IntegerType() if classify else DoubleType()
 
 
-def _broadcast_predict(df: DataFrame, model: NeighbourModel, out: str) -> DataFrame:
+def _broadcast_predict(df: DataFrame, model: NeighbourModel, out: str, on_error: str = "raise") -> DataFrame:
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(model.as_arrays())
     features = list(model.features)
@@ -214,7 +214,12 @@ def _broadcast_predict(df: DataFrame, model: NeighbourModel, out: str) -> DataFr
     def score(batches):
         arrays = shared.value
         for pdf in batches:
-            values = predict_arrays(arrays, pdf[features].to_numpy(np.float64))
+            try:
+                values = predict_arrays(arrays, pdf[features].to_numpy(np.float64))
+            except Exception:
+                if on_error != "zero":
+                    raise
+                values = np.zeros(len(pdf), dtype=np.int64 if classify else np.float64)
             pdf[out] = values.astype(np.int32) if classify else values
             yield pdf
 
@@ -307,6 +312,7 @@ def predict(
     id_col: str = "example_id",
     impute: bool = True,
     row_groups: int = 64,
+    on_error: str = "raise",
 ) -> DataFrame:
     """Add column ``out``: the k-nearest-neighbour estimate of ``target`` for every row.
 
@@ -314,6 +320,9 @@ def predict(
     most frequent label (ties to the smaller label). Feature values are read
     from the columns named in ``features``, in that order, into working
     columns, so the input columns themselves are returned unchanged.
+    A scoring failure raises; ``on_error="zero"`` instead scores the failed
+    batch as zeros (which read as Running), for callers that prefer a
+    complete table over a failed job.
     """
     inputs = [f"_in_{i}" for i in range(len(features))]
     data = df.withColumns({name: F.col(c).cast("double") for name, c in zip(inputs, features)})
@@ -323,7 +332,7 @@ def predict(
     small = collect_bounded(renamed, [id_col, *inputs, target], id_col)
     if small is not None:
         model = model_from_pandas(small, inputs, target, k, classify, id_col)
-        scored = _broadcast_predict(data, model, out)
+        scored = _broadcast_predict(data, model, out, on_error)
     else:
         scored = _blocked_predict(data, renamed, inputs, target, k, classify, id_col, out, row_groups)
     return scored.drop(*inputs)

@@ -31,6 +31,11 @@ def column_statistics(df: DataFrame, columns=CHANNELS, key: str | None = "well")
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
+def clean_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its clean name: lower case, spaces as '_'."""
+    return df.toDF(*[c.lower().replace(" ", "_") for c in df.columns])
+
+
 def zscores(readings: DataFrame, columns: list[str]) -> DataFrame:
     """z_<c> = (c - well mean) / well sample deviation; a deviation of 0 reads as 1.
 

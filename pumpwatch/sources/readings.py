@@ -77,7 +77,12 @@ def quarantined(raw: DataFrame) -> DataFrame:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, *partition_cols: str, mode: str = "overwrite", replace_only_written: bool = False
+    df: DataFrame,
+    path: str,
+    *partition_cols: str,
+    mode: str = "overwrite",
+    replace_only_written: bool = False,
+    sort_by: tuple[str, ...] = (),
 ) -> None:
     """Write Parquet partitioned by ``partition_cols``.
 
@@ -85,9 +90,14 @@ def write_partitioned(
     (one well can hold a large share of the rows) over several tasks and
     merge small ones, so files stay evenly sized. With
     ``replace_only_written`` an overwrite replaces only the partitions the
-    data holds and leaves the others as they are.
+    data holds and leaves the others as they are. ``sort_by`` orders rows
+    within each file (time order keeps min/max statistics tight for later
+    range filters).
     """
-    writer = df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols)
+    data = df.hint("rebalance", *partition_cols)
+    if sort_by:
+        data = data.sortWithinPartitions(*partition_cols, *sort_by)
+    writer = data.write.mode(mode).partitionBy(*partition_cols)
     if replace_only_written:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -95,7 +105,7 @@ def write_partitioned(
 
 def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write the clean readings table partitioned by well, and the quarantine table."""
-    write_partitioned(clean_readings(raw), clean_path, "well")
+    write_partitioned(clean_readings(raw), clean_path, "well", sort_by=("reading_time", "reading_id"))
     quarantined(raw).write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from pumpwatch.plans import cleaning, exports, ingest, models, quality, reports, status, validation, windows
+from pumpwatch.plans import cleaning, exports, ingest, models, quality, reports, status, summary, validation, windows
 from tests.oracle import compare, duckdb_result
 
 KEYS = {
@@ -84,9 +84,10 @@ KEYS = {
     "production_quality_report": "source_file",
     "data_coverage_by_day": "well,day",
     "unregistered_wells": "well",
+    "well_daily_summary": "well,day",
 }
 
-MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality]
+MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality, summary]
 
 
 def job_and_statement(name):
