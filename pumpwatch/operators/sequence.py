@@ -4,14 +4,18 @@ Each well's readings are ordered by (reading_time, reading_id). A window
 partitioned by well alone would send a whole well to one task, and one well
 may hold a large share of all readings, so the operations here split wells:
 
-* Look-back by one row and forward fill run in (well, calendar day)
-  partitions. Each day's last row is carried into the next day through a
-  small per-(well, day) table, so a value can come from any earlier day.
+* Look-back by one row and forward fill run in (well, hour) segments. Each
+  segment's last row is carried into the next segment through a small
+  per-(well, hour) table, so a value can come from any earlier segment.
 * Fixed-size frames (rolling statistics, rolling slopes, centred sums) give
-  each reading a position in its well (day counts summed over earlier days
-  plus the row number within the day) and run in chunks of ``chunk_rows``
-  positions. The few rows a frame needs from a neighbouring chunk are copied
-  into it as halo rows and dropped after the frame is evaluated.
+  each reading a position in its well (row counts summed over earlier
+  segments plus the row number within the segment) and run in chunks of
+  ``chunk_rows`` positions. The few rows a frame needs from a neighbouring
+  chunk are copied into it as halo rows and dropped after the frame is
+  evaluated.
+
+A segment holds at most an hour of one well's readings, so its size is
+bounded by the sensor's cadence whatever the share of the well.
 """
 
 from __future__ import annotations
@@ -24,11 +28,13 @@ from pumpwatch.functions.time import minutes_between, seconds_between
 
 ORDER = ("reading_time", "reading_id")
 CHUNK_ROWS = 1_000_000
+SEGMENT = "1 hour"
 MAX_GAP_MINUTES = 1440.0
 
 
 def _day(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("_day", F.to_date("reading_time"))
+    """Add the ordering segment ``_day`` (the hour of the reading)."""
+    return readings.withColumn("_day", F.window("reading_time", SEGMENT).start)
 
 
 def _day_window() -> Window:
