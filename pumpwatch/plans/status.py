@@ -129,17 +129,22 @@ _MEANS = ", ".join(f"avg({c}) AS mean_{c}" for c in CHANNELS)
 _SLOPES = ", ".join(f"{slope_sql(c, 'x')} AS {name}" for name, c in SLOPES.items())
 _VARIES = " OR ".join(f"coalesce(count(DISTINCT {c}) >= 2, false)" for c in VARIATION_CHANNELS)
 
-# Window features with the variation flag.
-WINDOW_FEATURES_VARIES_SQL = f"""
+def window_features_sql(readings_sql: str) -> str:
+    """Window features with the variation flag over the readings of ``readings_sql``."""
+    return f"""
 SELECT well, window_start, count(*) AS n_readings, {_MEANS}, {_SLOPES}, ({_VARIES}) AS varies
 FROM (
     SELECT *, {seconds_sql('window_start', 'reading_time')} AS x FROM (
-        SELECT *, {bucket_sql('30 minutes')} AS window_start FROM ({CLEAN_READINGS_SQL})
+        SELECT *, {bucket_sql('30 minutes')} AS window_start FROM ({readings_sql})
     )
 )
 GROUP BY well, window_start
 """
 
+
+# Window features with the variation flag.
+WINDOW_FEATURES_VARIES_SQL = window_features_sql(CLEAN_READINGS_SQL)
+
 _FIVE = ["discharge_pressure", "intake_temp", "motor_temp", "vibration", "rate"]
 _FIVE_SLOPES = ["slope_dp", "slope_it", "slope_mt", "slope_v", "slope_r"]
 
@@ -173,27 +178,36 @@ SHUTIN_RULE_SQL = f"SELECT well, window_start, {_APP_SHUT_IN} AS shut_in FROM ({
 SHUTIN_VARIATION_RULE_SQL = f"SELECT well, window_start, {_VARIATION_SHUT_IN} AS shut_in FROM ({WINDOW_FEATURES_VARIES_SQL})"
 ELECTRICAL_FAULT_RULE_SQL = f"SELECT well, window_start, {_ELECTRICAL} AS electrical_fault FROM ({WINDOW_FEATURES_VARIES_SQL})"
 
-_WITH_WATERCUT = f"""
-SELECT f.*, d.watercut FROM ({WINDOW_FEATURES_VARIES_SQL}) f
+def with_watercut_sql(features_sql: str) -> str:
+    return f"""
+SELECT f.*, d.watercut FROM ({features_sql}) f
 LEFT JOIN ({DAY_WATERCUT_SQL}) d ON d.well = f.well AND d.prod_date = f.window_start::DATE
 """
 
+
+_WITH_WATERCUT = with_watercut_sql(WINDOW_FEATURES_VARIES_SQL)
+
 WATERCUT_LOOKUP_SQL = f"SELECT well, window_start, watercut FROM ({_WITH_WATERCUT})"
 _FULL_WC = "coalesce(abs(watercut - 100.0) <= 1e-8 + 1e-5 * 100.0, false)"
 WATERCUT_RULE_SQL = f"SELECT well, window_start, {_FULL_WC} AS full_watercut FROM ({_WITH_WATERCUT})"
 
-# Rule-only window status: code and label.
-RULE_WINDOW_STATUS_SQL = f"""
+def rule_status_sql(features_with_watercut_sql: str) -> str:
+    """Rule-only window status (code and label) over window features with their water cut."""
+    return f"""
 SELECT well, window_start, code::INTEGER AS code,
     CASE code WHEN 12 THEN '100% Watercut' WHEN 11 THEN 'Shut-in'
               WHEN 10 THEN 'Electrical Downhole Problem' ELSE 'Running' END AS status
 FROM (
     SELECT well, window_start,
         CASE WHEN {_FULL_WC} THEN 12 WHEN {_VARIATION_SHUT_IN} THEN 11 WHEN {_ELECTRICAL} THEN 10 ELSE 0 END AS code
-    FROM ({_WITH_WATERCUT})
+    FROM ({features_with_watercut_sql})
 )
 """
 
+
+# Rule-only window status: code and label.
+RULE_WINDOW_STATUS_SQL = rule_status_sql(_WITH_WATERCUT)
+
 IMPUTE_WINDOW_SLOPES_SQL = f"""
 WITH s AS (SELECT well, window_start, {', '.join(n for n in SLOPES)} FROM ({WINDOW_FEATURES_VARIES_SQL}))
 SELECT well, window_start,
