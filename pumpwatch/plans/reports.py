@@ -115,7 +115,15 @@ def bands_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = windows.window_features(readings(spark, tables_dir))
     statuses = rules.rule_status(rules.with_watercut(feats, day_watercut(table(spark, tables_dir, "production"))))
     ev = rollup.events(rollup.dominant_status(statuses))
-    bands = requests.join(ev, "well").where((F.col("block_end") >= F.col("lo")) & (F.col("block_start") <= F.col("hi")))
+    # Each request meets only the events of the days its range can touch: a
+    # block ending at or after lo starts no earlier than lo - 3 hours.
+    first_day = F.to_date(F.col("lo") - F.expr(f"INTERVAL {rollup.BLOCK_HOURS} HOURS"))
+    request_days = requests.withColumn("_day", F.explode(F.sequence(first_day, F.to_date("hi"))))
+    bands = (
+        request_days.join(ev.withColumnRenamed("day", "_day"), ["well", "_day"])
+        .where((F.col("block_end") >= F.col("lo")) & (F.col("block_start") <= F.col("hi")))
+        .drop("_day")
+    )
     slopes = feats.select("well", "window_start", F.greatest(*SLOPE_COLUMNS).alias("_top"))
     top = (
         reports.windows_in_range(requests.withColumn("valid", F.col("lo") <= F.col("hi")), slopes, whole_well_when_unranged=False)
