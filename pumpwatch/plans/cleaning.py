@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.numeric import is_zero
 from pumpwatch.functions.time import calendar_features as calendar_columns
 from pumpwatch.operators import sequence, stats
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings
 from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS, DP_FEATURES
 from pumpwatch.session import checkpointed
 

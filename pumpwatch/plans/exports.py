@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.status import REASON_SHUT_IN, SHUT_IN
 from pumpwatch.operators import rules, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, table
-from pumpwatch.plans.reports import STATUS_PREVIEW_SQL
 from pumpwatch.plans.status import RULE_WINDOW_STATUS_SQL, WINDOW_FEATURES_VARIES_SQL, rule_statuses
 from pumpwatch.schema import SLOPE_SHORT_CODES, SLOPES
 from pumpwatch.session import work_dir

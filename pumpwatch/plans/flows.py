@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.numeric import format_fixed, is_zero
-from pumpwatch.functions.status import status_label
 from pumpwatch.functions.time import format_timestamp
 from pumpwatch.operators import rollup, rules, windows
 from pumpwatch.plans.common import readings, table
-from pumpwatch.plans.models import classify, predict_discharge_pressure, predict_virtual_rate
+from pumpwatch.plans.models import classify, predict_discharge_pressure, predict_virtual_rate, with_label
 from pumpwatch.schema import CHANNELS, SLOPE_SHORT_CODES, SLOPES
 from pumpwatch.session import work_dir
 from pumpwatch.sources.exports import write_status_csv
@@ -119,9 +118,7 @@ def notebook_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = rules.with_watercut(feats, day_watercut(table(spark, tables_dir, "production")))
     coded = classify(spark, tables_dir, feats)
     code = F.coalesce(rules.rule_code(coded), F.col("model_code")).cast("int")
-    statuses = _stage(
-        coded.select("well", "window_start", "model_code", code.alias("code")).withColumn("status", status_label(F.col("code"))),
-        f"{out}/window_status",
-    )
+    chosen = coded.select("well", "window_start", "model_code", code.alias("code"))
+    statuses = _stage(with_label(chosen, table(spark, tables_dir, "status_codes"), "code", "status"), f"{out}/window_status")
     blocks = rollup.majority_status(statuses)
     return _stage(blocks, f"{out}/blocks")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.text import clean_column_name
 from pumpwatch.operators import windows
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, PRODUCTION_LINES_SQL, raw_readings, readings, table
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings, table
 from pumpwatch.schema import CHANNELS, PRODUCTION_TEXT_FIELDS, READINGS_SCHEMA
 from pumpwatch.session import work_dir
 from pumpwatch.sources import formats

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.numeric import format_fixed, is_zero
-from pumpwatch.functions.status import status_label
 from pumpwatch.functions.time import format_timestamp
 from pumpwatch.operators import knn, rules, sequence, stats, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, table
@@ -35,7 +34,13 @@ def classify(spark: SparkSession, tables_dir: str, slopes: DataFrame) -> DataFra
     coded = knn.predict(
         slopes, table(spark, tables_dir, "failure_examples"), SLOPE_COLUMNS, "label", "model_code", k=K, classify=True
     )
-    return coded.withColumn("model_status", status_label(F.col("model_code")))
+    return with_label(coded, table(spark, tables_dir, "status_codes"), "model_code", "model_status")
+
+
+def with_label(df: DataFrame, vocabulary: DataFrame, code_col: str, out: str) -> DataFrame:
+    """Attach the status code table's label of ``code_col`` as ``out``."""
+    labels = vocabulary.select(F.col("code").alias("_label_code"), F.col("label").alias(out))
+    return df.join(labels, df[code_col] == labels["_label_code"], "left").drop("_label_code")
 
 
 def build_model_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +191,8 @@ def notebook_window_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = features_with_watercut(spark, tables_dir).where(F.col("n_readings") >= 2)
     coded = classify(spark, tables_dir, feats)
     code = F.coalesce(rules.rule_code(coded), F.col("model_code")).cast("int")
-    return coded.select("well", "window_start", "model_code", code.alias("code")).withColumn("status", status_label(F.col("code")))
+    chosen = coded.select("well", "window_start", "model_code", code.alias("code"))
+    return with_label(chosen, table(spark, tables_dir, "status_codes"), "code", "status")
 
 
 # --- DuckDB statements -----------------------------------------------------------
@@ -274,19 +280,12 @@ def _classified_sql(windows_sql: str) -> str:
     """
 
 
-_LABELS = (
-    "CASE {c} WHEN 0 THEN 'Running' WHEN 1 THEN 'Low PI' WHEN 2 THEN 'Pump Wear' WHEN 3 THEN 'Tubing Leak' "
-    "WHEN 4 THEN 'Higher PI' WHEN 5 THEN 'Increase in Frequency' WHEN 6 THEN 'Open Choke' "
-    "WHEN 7 THEN 'Increase in Watercut' WHEN 8 THEN 'Sand Ingestion' WHEN 9 THEN 'Closed Valve' "
-    "WHEN 10 THEN 'Electrical Downhole Problem' WHEN 11 THEN 'Shut-in' WHEN 12 THEN '100% Watercut' "
-    "ELSE 'Unidentified' END"
-)
-
 _KEYED_WINDOWS = f"SELECT *, well || '|' || window_start::VARCHAR AS _wkey FROM ({WINDOW_FEATURES_VARIES_SQL})"
 
 CLASSIFY_WINDOWS_SQL = f"""
-SELECT w.well, w.window_start, c.model_code::INTEGER AS model_code, {_LABELS.format(c='c.model_code')} AS model_status
+SELECT w.well, w.window_start, c.model_code::INTEGER AS model_code, s.label AS model_status
 FROM ({_KEYED_WINDOWS}) w JOIN ({_classified_sql(_KEYED_WINDOWS)}) c USING (_wkey)
+LEFT JOIN status_codes s ON s.code = c.model_code
 """
 
 WINDOW_STATUS_APP_SQL = f"""
@@ -309,10 +308,11 @@ WHERE f.n_readings >= 2
 """
 
 NOTEBOOK_WINDOW_STATUS_SQL = f"""
-SELECT well, window_start, model_code::INTEGER AS model_code, code::INTEGER AS code, {_LABELS.format(c='code')} AS status
+SELECT x.well, x.window_start, x.model_code::INTEGER AS model_code, x.code::INTEGER AS code, s.label AS status
 FROM (
     SELECT w.well, w.window_start, c.model_code,
         CASE WHEN {_FULL_WC} THEN 12 WHEN {_VARIATION_SHUT_IN} THEN 11 WHEN {_ELECTRICAL} THEN 10 ELSE c.model_code END AS code
     FROM ({_NOTEBOOK_WINDOWS}) w JOIN ({_classified_sql(_NOTEBOOK_WINDOWS)}) c USING (_wkey)
-)
+) x
+LEFT JOIN status_codes s ON s.code = x.code
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pumpwatch.operators import stats, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, bucket_sql, readings, seconds_sql, slope_sql
