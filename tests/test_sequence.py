@@ -3,7 +3,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pumpwatch.operators import sequence, stats
 from pumpwatch.schema import CHANNELS, DP_FEATURES

@@ -3,7 +3,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from pumpwatch.schema import READINGS_SCHEMA
 from pumpwatch.sources import formats
