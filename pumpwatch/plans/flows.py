@@ -1,7 +1,8 @@
 """End-to-end runs: the app's analysis and the notebook chain, for the whole fleet in one job.
 
-Both runs stage the scored readings once as a table in the run's folder and
-read it back, which cuts the lineage before the several outputs that share it.
+Both runs materialise the scored readings (and the app run its window
+features) once in the shared checkpoint folder, which cuts the lineage before
+the several outputs that share them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pumpwatch.operators import rollup, rules, windows
 from pumpwatch.plans.common import readings, table
 from pumpwatch.plans.models import classify, predict_discharge_pressure, predict_virtual_rate, with_label
 from pumpwatch.schema import CHANNELS, SLOPE_SHORT_CODES, SLOPES
-from pumpwatch.session import work_dir
+from pumpwatch.session import checkpointed, work_dir
 from pumpwatch.sources.exports import write_status_csv
 from pumpwatch.sources.production import day_watercut
 from pumpwatch.sources.readings import write_partitioned
@@ -51,7 +52,7 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``status_csv``. Returns the status table with the window means.
     """
     out = work_dir(spark, "full_analysis")
-    scored = _stage(score_readings_app(spark, tables_dir, readings(spark, tables_dir)), f"{out}/scored_readings")
+    scored = checkpointed(score_readings_app(spark, tables_dir, readings(spark, tables_dir)))
 
     predictions = scored.select(
         "well",
@@ -66,7 +67,7 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("_p.model", "well", "reading_id", "timestamp", format_fixed(F.col("_p.v"), 4).alias("prediction"))
     predictions.write.mode("overwrite").partitionBy("model", "well").option("header", True).csv(f"{out}/predictions")
 
-    feats = _stage(windows.window_features(scored), f"{out}/window_features")
+    feats = checkpointed(windows.window_features(scored))
     means = windows.dense_grid(feats.select("well", "window_start", "n_readings", *windows.mean_columns()), "30 minutes", "window_start")
     means.select(
         "well", "window_start", F.col("mean_discharge_pressure").alias("discharge_pressure"), F.col("mean_rate").alias("virtual_rate")
