@@ -85,6 +85,7 @@ KEYS = {
     "data_coverage_by_day": "well,day",
     "unregistered_wells": "well",
     "well_daily_summary": "well,day",
+    "pump_run_episodes": "well,run_start",
 }
 
 MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality, summary]
