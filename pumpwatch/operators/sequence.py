@@ -32,57 +32,57 @@ SEGMENT = "1 hour"
 MAX_GAP_MINUTES = 1440.0
 
 
-def _day(readings: DataFrame) -> DataFrame:
-    """Add the ordering segment ``_day`` (the hour of the reading)."""
-    return readings.withColumn("_day", F.window("reading_time", SEGMENT).start)
+def _segment(readings: DataFrame) -> DataFrame:
+    """Add the ordering segment ``_seg`` (the hour of the reading)."""
+    return readings.withColumn("_seg", F.window("reading_time", SEGMENT).start)
 
 
-def _day_window() -> Window:
-    return Window.partitionBy("well", "_day").orderBy(*ORDER)
+def _segment_window() -> Window:
+    return Window.partitionBy("well", "_seg").orderBy(*ORDER)
 
 
-def _carry_from_earlier_days(last_rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Per (well, day): ``values`` taken from the latest earlier day's last row."""
-    earlier = Window.partitionBy("well").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+def _carry_from_earlier_segments(last_rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per (well, segment): ``values`` taken from the latest earlier segment's last row."""
+    earlier = Window.partitionBy("well").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     return last_rows.select(
-        "well", "_day", *[F.last(expr, ignorenulls=True).over(earlier).alias(name) for name, expr in values.items()]
+        "well", "_seg", *[F.last(expr, ignorenulls=True).over(earlier).alias(name) for name, expr in values.items()]
     )
 
 
 def ordered(readings: DataFrame, lag_columns: list[str] | None = None, positions: bool = False) -> DataFrame:
-    """One ordered pass over (well, day) partitions adding previous values and positions.
+    """One ordered pass over (well, segment) partitions adding previous values and positions.
 
     With ``lag_columns`` it adds ``prev_reading_time`` and ``prev_<c>``, the
     values of the well's preceding reading (nulls for the first reading); with
     ``positions`` it adds ``pos``, the 0-based index of the reading in its
-    well. Both come from one sort of the rows by (well, day, time, id) plus a
-    small per-(well, day) table of row counts and last rows, carried across
-    days with a window over days.
+    well. Both come from one sort of the rows by (well, segment, time, id) plus
+    a small per-(well, segment) table of row counts and last rows, carried
+    across segments with a window over segments.
     """
     wanted = ["reading_time", *(lag_columns or [])]
-    by_day = _day(readings)
-    w = _day_window()
-    rows = by_day.withColumn("_rn", F.row_number().over(w)).withColumn("_is_last", F.lead("reading_id").over(w).isNull())
+    by_segment = _segment(readings)
+    w = _segment_window()
+    rows = by_segment.withColumn("_rn", F.row_number().over(w)).withColumn("_is_last", F.lead("reading_id").over(w).isNull())
     if lag_columns is not None:
         rows = rows.withColumns({f"_lag_{c}": F.lag(c).over(w) for c in wanted})
-    per_day = rows.where("_is_last").select("well", "_day", F.col("_rn").alias("_n"), F.struct(*wanted).alias("_row"))
-    earlier = Window.partitionBy("well").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    info = per_day.select(
+    per_segment = rows.where("_is_last").select("well", "_seg", F.col("_rn").alias("_n"), F.struct(*wanted).alias("_row"))
+    earlier = Window.partitionBy("well").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    info = per_segment.select(
         "well",
-        "_day",
+        "_seg",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         F.last("_row", ignorenulls=True).over(earlier).alias("_carry"),
     )
-    joined = rows.join(info, ["well", "_day"], "left")
+    joined = rows.join(info, ["well", "_seg"], "left")
     extra = {}
     if lag_columns is not None:
-        first_of_day = F.col("_lag_reading_time").isNull()
+        first_of_segment = F.col("_lag_reading_time").isNull()
         extra.update(
-            {f"prev_{c}": F.when(first_of_day, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")) for c in wanted}
+            {f"prev_{c}": F.when(first_of_segment, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")) for c in wanted}
         )
     if positions:
         extra["pos"] = (F.col("_offset") + F.col("_rn") - 1).cast("long")
-    drop = ["_day", "_rn", "_is_last", "_offset", "_carry"] + ([f"_lag_{c}" for c in wanted] if lag_columns is not None else [])
+    drop = ["_seg", "_rn", "_is_last", "_offset", "_carry"] + ([f"_lag_{c}" for c in wanted] if lag_columns is not None else [])
     return joined.withColumns(extra).drop(*drop)
 
 
@@ -93,18 +93,18 @@ def with_previous(readings: DataFrame, columns: list[str]) -> DataFrame:
 
 def forward_fill(readings: DataFrame, columns: list[str]) -> DataFrame:
     """Each null in ``columns`` takes the well's latest earlier non-null value, however old."""
-    by_day = _day(readings)
-    w = _day_window()
+    by_segment = _segment(readings)
+    w = _segment_window()
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = by_day.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in columns}).withColumn(
+    filled = by_segment.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in columns}).withColumn(
         "_is_last", F.lead("reading_id").over(w).isNull()
     )
     last_rows = filled.where("_is_last")
-    carry = _carry_from_earlier_days(last_rows, {f"_carry_{c}": F.col(f"_ff_{c}") for c in columns})
-    joined = filled.join(carry, ["well", "_day"], "left")
+    carry = _carry_from_earlier_segments(last_rows, {f"_carry_{c}": F.col(f"_ff_{c}") for c in columns})
+    joined = filled.join(carry, ["well", "_seg"], "left")
     return joined.withColumns(
         {c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_carry_{c}")) for c in columns}
-    ).drop("_day", "_is_last", *[f"_ff_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
+    ).drop("_seg", "_is_last", *[f"_ff_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
 
 
 def with_positions(readings: DataFrame) -> DataFrame:
