@@ -35,6 +35,7 @@ def test_events_episodes_and_summary(spark):
     dom = rollup.dominant_status(statuses(spark, labels))
     eps = sorted(rollup.episodes(dom).collect(), key=lambda r: r["episode_start"])
     assert [(e["status"], e["n_blocks"]) for e in eps] == [("Shut-in", 2), ("Low PI", 1)]
+    # Advice texts made up for the test.
     vocab = spark.createDataFrame([("Shut-in", "Check the schedule."), ("Low PI", "Check inflow.")], "label string, advice string")
     summary = rollup.recommendation_summary(dom, vocab).first()["summary"]
     assert summary == "Recommendations:\n- Shut-in: Check the schedule.\n- Low PI: Check inflow."

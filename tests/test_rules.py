@@ -56,6 +56,7 @@ def test_rule_order_watercut_first(spark):
 
 
 def test_app_status_reduces_classes(spark):
+    # A small status vocabulary made up for the test.
     vocab = spark.createDataFrame(
         [(0, "Running", " ", 0), (1, "Low PI", "low", 0), (2, "Pump Wear", "wear", 0), (11, "Shut-in", "shut", 2)],
         "code int, label string, advice string, severity int",
