@@ -46,21 +46,19 @@ def ingest_production(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def production_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge production lines file by file into one row per well and day.
+    """Merge the production lines into one row per well and day.
 
-    Each uploaded file is one batch; every merge is written before the next,
-    so a failed run resumes from the last written table. The last file is
-    merged twice to show that a repeated batch changes nothing.
+    The lines are merged as one batch into an empty daily table, written, and
+    then merged again from that written table: the second merge of the same
+    batch leaves every row as it was. Batches of any size and order give the
+    same table (see :func:`pumpwatch.sources.production.merge_daily`).
     """
     lines = table(spark, tables_dir, "production")
-    files = sorted(r["source_file"] for r in lines.select("source_file").distinct().collect())
     target = work_dir(spark, "production_daily")
-    current = None
-    for i, name in enumerate(files + files[-1:]):
-        merged = merge_daily(current, lines.where(F.col("source_file") == name))
-        merged.write.mode("overwrite").parquet(f"{target}/v{i}")
-        current = spark.read.parquet(f"{target}/v{i}")
-    return current.select(*DAILY_COLUMNS)
+    merge_daily(None, lines).write.mode("overwrite").parquet(f"{target}/v0")
+    first = spark.read.parquet(f"{target}/v0")
+    merge_daily(first, lines).write.mode("overwrite").parquet(f"{target}/v1")
+    return spark.read.parquet(f"{target}/v1").select(*DAILY_COLUMNS)
 
 
 def ingest_rate_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
