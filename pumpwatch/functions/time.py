@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,8 @@ def parse_zoom_bound(text: Column) -> Column:
     """Report bound typed as 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM'; null otherwise."""
     well_formed = text.rlike(_ZOOM_SECONDS) | text.rlike(_ZOOM_MINUTES)
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
+
+
+def ntz(value: dt.datetime) -> Column:
+    """A naive time as a timestamp_ntz literal, built from its text so no time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpwatch.functions.time import ntz
 from pumpwatch.operators import reports, rollup, rules, windows
 from pumpwatch.plans.common import readings, table
 from pumpwatch.plans.status import (
@@ -95,7 +96,7 @@ def statuses_on_day(spark: SparkSession, tables_dir: str, day: dt.date = REPORT_
     """
     lo = dt.datetime.combine(day, dt.time())
     hi = lo + dt.timedelta(days=1)
-    rows = readings(spark, tables_dir).where((F.col("reading_time") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("reading_time") < F.lit(hi).cast("timestamp_ntz")))
+    rows = readings(spark, tables_dir).where((F.col("reading_time") >= ntz(lo)) & (F.col("reading_time") < ntz(hi)))
     feats = rules.with_watercut(windows.window_features(rows), day_watercut(table(spark, tables_dir, "production")))
     return rules.rule_status(feats)
 

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pumpwatch.functions.time import ntz
 from pumpwatch.operators import rollup, rules, windows
 from pumpwatch.schema import READINGS_SCHEMA
 from pumpwatch.sources.production import day_watercut
@@ -85,7 +86,7 @@ class ReadingsStreamJob:
             earlier = _read_batches(spark, self.path("clean"), batch_id)
             if earlier is not None and loads["lo"] is not None:
                 horizon = loads["lo"] - dt.timedelta(days=self.redelivery_days)
-                seen = earlier.where(F.col("loaded_at") >= F.lit(horizon).cast("timestamp_ntz")).select("reading_id")
+                seen = earlier.where(F.col("loaded_at") >= ntz(horizon)).select("reading_id")
                 fresh = fresh.join(seen, "reading_id", "left_anti")
             fresh.write.mode("overwrite").parquet(self.path(f"clean/batch={batch_id}"))
 
@@ -113,13 +114,13 @@ class ReadingsStreamJob:
         limit = self.lateness + WINDOW
         start = F.window("reading_time", "30 minutes").start
         closes = start + F.lit(limit)
-        due = closes <= F.lit(upto).cast("timestamp_ntz")
+        due = closes <= ntz(upto)
         if after is not None:
-            due = due & (closes > F.lit(after).cast("timestamp_ntz"))
+            due = due & (closes > ntz(after))
         lo = (after - limit - WINDOW) if after is not None else None
-        rows = clean.where(F.col("reading_time") <= F.lit(upto - self.lateness).cast("timestamp_ntz"))
+        rows = clean.where(F.col("reading_time") <= ntz(upto - self.lateness))
         if lo is not None:
-            rows = rows.where(F.col("reading_time") >= F.lit(lo).cast("timestamp_ntz"))
+            rows = rows.where(F.col("reading_time") >= ntz(lo))
         counted = rows.where(due & (F.col("loaded_at") <= closes))
         if self.windows or self.production is not None:
             stats = windows.window_aggregates(counted, variation=True).persist()
@@ -138,11 +139,11 @@ class ReadingsStreamJob:
         """Dominant statuses of the blocks of every day whose last window closed in (after, upto]."""
         closed = spark.read.parquet(self.path("windows")).drop("batch")
         if after is not None:
-            closed = closed.where(F.col("window_start") >= F.lit(after - DAY - self.lateness - DAY).cast("timestamp_ntz"))
+            closed = closed.where(F.col("window_start") >= ntz(after - DAY - self.lateness - DAY))
         day_closes = F.to_date("window_start").cast("timestamp_ntz") + F.lit(DAY + self.lateness)
-        due = day_closes <= F.lit(upto).cast("timestamp_ntz")
+        due = day_closes <= ntz(upto)
         if after is not None:
-            due = due & (day_closes > F.lit(after).cast("timestamp_ntz"))
+            due = due & (day_closes > ntz(after))
         statuses = rules.rule_status(rules.with_watercut(closed.where(due), day_watercut(self.production)))
         rollup.dominant_status(statuses).write.mode("overwrite").parquet(self.path(f"blocks/batch={tag}"))
 
