@@ -94,3 +94,12 @@ def test_slope_series_document_matches_window_slopes(spark, small_tables):
         assert doc["times"] == [r["window_start"].strftime("%Y-%m-%d %H:%M:%S") for r in rows]
         assert doc["dp"] == [r["slope_dp"] for r in rows]
         assert all(b["label"] != "Running" for b in doc["bands"])
+
+
+def test_register_mismatch_both_sides(spark):
+    from pumpwatch.operators.quality import register_mismatch
+
+    raw = spark.createDataFrame([("A", 1), ("A", 1), ("A", 2), ("B", 3)], "well string, reading_id long")
+    register = spark.createDataFrame([("B",), ("C",)], "well string")
+    got = {r["well"]: (r["side"], r["n_readings"]) for r in register_mismatch(raw, register).collect()}
+    assert got == {"A": ("readings_only", 2), "C": ("register_only", 0)}
