@@ -103,3 +103,15 @@ def test_register_mismatch_both_sides(spark):
     register = spark.createDataFrame([("B",), ("C",)], "well string")
     got = {r["well"]: (r["side"], r["n_readings"]) for r in register_mismatch(raw, register).collect()}
     assert got == {"A": ("readings_only", 2), "C": ("register_only", 0)}
+
+
+def test_full_analysis_writes_every_output(spark, small_tables):
+    import os
+
+    out = flows.full_analysis(spark, small_tables)
+    root = out.inputFiles()[0].split("/statuses/")[0].replace("file://", "").replace("file:", "")
+    for name in ("predictions", "window_series", "slope_features/with_times", "slope_features/features_only", "statuses", "status_csv"):
+        assert os.path.isdir(os.path.join(root, name)), name
+    predictions = spark.read.option("header", True).csv(os.path.join(root, "predictions"))
+    assert {r["model"] for r in predictions.select("model").distinct().collect()} == {"discharge_pressure", "virtual_rate"}
+    assert predictions.count() == 2 * readings(spark, small_tables).count()
