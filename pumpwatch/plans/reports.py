@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.time import ntz
 from pumpwatch.operators import reports, rollup, rules, windows
-from pumpwatch.plans.common import readings, table
+from pumpwatch.plans.common import raw_readings, readings, table
+from pumpwatch.sources.readings import analysis_readings
 from pumpwatch.plans.status import (
     RULE_WINDOW_STATUS_SQL,
     WINDOW_FEATURES_VARIES_SQL,
@@ -91,12 +92,14 @@ def status_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statuses_on_day(spark: SparkSession, tables_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
     """Window statuses of every well on one calendar day.
 
-    The day bounds are applied to the readings themselves, so the scan skips
-    everything else (windows never straddle midnight).
+    The day bounds are applied to the raw deliveries, before de-duplication,
+    so they reach the Parquet scan and everything else is skipped (windows
+    never straddle midnight, and copies of a reading share its time).
     """
     lo = dt.datetime.combine(day, dt.time())
     hi = lo + dt.timedelta(days=1)
-    rows = readings(spark, tables_dir).where((F.col("reading_time") >= ntz(lo)) & (F.col("reading_time") < ntz(hi)))
+    in_day = (F.col("reading_time") >= ntz(lo)) & (F.col("reading_time") < ntz(hi))
+    rows = analysis_readings(raw_readings(spark, tables_dir).where(in_day))
     feats = rules.with_watercut(windows.window_features(rows), day_watercut(table(spark, tables_dir, "production")))
     return rules.rule_status(feats)
 

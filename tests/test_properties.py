@@ -80,3 +80,11 @@ def test_no_row_at_a_time_python_and_no_unpartitioned_window(spark, small_tables
             if "Window [" in line and "windowspecdefinition(" in line:
                 spec = line.split("windowspecdefinition(", 1)[1]
                 assert not spec.startswith(("specifiedwindowframe", "reading_time", "window_start")), (job.__name__, line)
+
+
+def test_day_report_pushes_its_bounds_to_the_scan(spark, small_tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(reports.statuses_on_day(spark, small_tables))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "readings.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(reading_time" in line and "LessThan(reading_time" in line for line in scans)
