@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpwatch.llm import decontamination, packing, secret_scan, simhash, toxicity
-from pumpwatch.llm.text import in_fold
+from pumpwatch.llm import decontamination, language_model, packing, secret_scan, sharding, simhash, toxicity
+from pumpwatch.llm.text import in_fold, text_bytes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,9 +22,8 @@ TOXIC_FROM = 0.3  # a text with this score or more is taken as toxic
 
 def fit_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """Model of the labelled texts outside the held-out fold, a quarter of all ids."""
-    labels = _table(spark, tables_dir, "labels").where(~in_fold("doc_id", 4, 2)).select("doc_id", "toxic")
-    texts = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.fit(texts.join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").where(~in_fold("doc_id", 4, 2))
+    return toxicity.fit(_table(spark, tables_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +77,30 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join("found", ",").alias("spans"),
     )
+
+
+SHARDS = 40
+ROW_BYTES = 16  # that a row takes besides its text
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document: nearly equal bytes, equal texts together."""
+    docs = _table(spark, tables_dir, "documents")
+    content = text_bytes("text")
+    rows = docs.select(
+        "doc_id",
+        (F.octet_length(content) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("content"),
+    )
+    placed = sharding.shard(rows, F.col("content"), F.col("size"), F.col("doc_id"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = in_fold("doc_id", 7, 2)
+    scored = language_model.score(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

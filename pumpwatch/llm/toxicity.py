@@ -156,18 +156,18 @@ class ToxicityModel:
         self.slope, self.intercept = _logistic(evidence, truth) if len(unseen) else (1.0, 0.0)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
-    """Fit on labelled texts: all of them, or ``rows_per_class`` of each class picked by a hash of their key.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
+    """Fit on the texts of ``docs`` that ``labels`` marks as toxic (above 0) or ordinary.
 
-    Rows without a label are left out; a null text counts as empty.
+    Takes all of them, or ``rows_per_class`` of each class picked by a hash of their
+    key. Rows without a label are left out; a null text counts as empty.
     """
-    rows = []
-    for positive in (True, False):
-        of_class = labelled.where((F.col(label) > 0) if positive else (F.col(label) <= 0))
-        picked = of_class.select(text, F.xxhash64(F.col(key)).alias("_pick")).orderBy("_pick").limit(rows_per_class)
-        rows += [(r["_pick"], r[0], int(positive)) for r in picked.collect()]
-    rows.sort(key=lambda r: (r[0], r[2]))
-    return ToxicityModel([r[1] for r in rows], [r[2] for r in rows])
+    marked = labels.select(F.col(key).alias("key"), (F.col(label) > 0).alias("positive"), F.xxhash64(key).alias("pick"))
+    picked = [marked.where(c).orderBy("pick", "key").limit(rows_per_class) for c in (F.col("positive"), ~F.col("positive"))]
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "key").select("pick", "positive", "text").collect()
+    rows.sort(key=lambda r: (r["pick"], r["positive"], r["text"] or ""))
+    return ToxicityModel([r["text"] for r in rows], [int(r["positive"]) for r in rows])
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text"):

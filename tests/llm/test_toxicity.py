@@ -26,7 +26,8 @@ def _texts(n, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = _texts(400, 1) + [(900, None, 0), (901, "", 0), (902, "unlabelled zorgling", None)]
-    return toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
 
 
 def _scores(spark, model, rows):
@@ -56,4 +57,4 @@ def test_odd_texts_get_low_scores(spark, model):
 
 def test_fit_on_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert 0 <= _scores(spark, toxicity.fit(empty), [(1, "river", None)])[1] <= 1
+    assert 0 <= _scores(spark, toxicity.fit(empty, empty), [(1, "river", None)])[1] <= 1
