@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpwatch.llm import decontamination, language_model, packing, secret_scan, sharding, simhash, toxicity
+from pumpwatch.llm import (
+    decontamination,
+    importance_sampling,
+    inner_product_search,
+    language_model,
+    main_text,
+    packing,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 from pumpwatch.llm.text import in_fold, text_bytes
 
 
@@ -104,3 +115,23 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     scored = language_model.score(_table(spark, tables_dir, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled as good, as many as the labels' share of good ones suggests."""
+    labels = _table(spark, tables_dir, "labels")
+    share = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0] or 0.0
+    return importance_sampling.resample(_table(spark, tables_dir, "documents"), labels.where("quality = 1"), share)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    text = main_text.main_text(pages, main_text.fit(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten highest inner products of every hundredth vector with all others."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return inner_product_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0)
