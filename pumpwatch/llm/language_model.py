@@ -8,10 +8,11 @@ Tokens are words and one end of text. The model is a smoothed backoff model:
   ``KEPT_SHARE`` of the training tokens. Shares add up to one, so there are at most
   1 / ``KEPT_SHARE`` of each, however large the corpus, and they fit in any worker.
 
-States of the automaton are the contexts of kept n-grams. An arc carries the n-gram's
-log-probability to the longest state that its words end in; a failure arc carries the
-backoff weight to the next shorter context, and at the root every word has an arc.
-One left-to-right pass over a text carries the state and adds up the weights.
+States of the automaton are the contexts of kept n-grams. An arc leads to the longest
+state that its words end in; a failure arc carries the backoff weight to the next
+shorter context, and at the root every word has an arc. Weights count from the
+word's log-probability at the root, so one left-to-right pass carries the state and
+adds up only what the contexts change.
 
 The vocabulary grows with the corpus and is never sent whole to one place: texts
 are dealt into blocks of bounded size, and a block meets only the counts of the words
@@ -24,6 +25,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -69,8 +71,8 @@ def _kept_grams(texts: DataFrame, ids: dict[bytes, int], least: float) -> dict[i
             parts = [found]
             weights = [numbers]
             for text in batch["text"]:
-                row = [known[END], *(known.get(t, 0) for t in tokens(text))]
-                w = np.array(row, np.int64)
+                words = [END, *tokens(text)]
+                w = np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words))
                 pairs = (w[:-1] << ID_BITS | w[1:])[(w[:-1] > 0) & (w[1:] > 0)]
                 triples = (w[:-2] << 2 * ID_BITS | w[1:-1] << ID_BITS | w[2:])[(w[:-2] > 0) & (w[1:-1] > 0) & (w[2:] > 0)]
                 parts += [pairs, triples]
@@ -92,7 +94,7 @@ class Automaton:
     ids: dict[bytes, int]
     arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
     failure: list[tuple[int, float]] = field(default_factory=lambda: [(0, 0.0)])
-    after: dict[int, int] = field(default_factory=dict)  # state that a word alone leads to
+    after: list[int] = field(default_factory=lambda: [0])  # state that a word alone leads to
 
     @classmethod
     def build(cls, ids: dict[bytes, int], unigram: dict[int, float], grams: dict[int, int], counts: dict[int, int]) -> Automaton:
@@ -119,11 +121,11 @@ class Automaton:
                 weight = max(1.0 - mass, 1e-9) / max(1.0 - covered, 1e-9)
                 states[context] = len(self.failure)
                 self.failure.append((states.get(shorter, 0) if triple else 0, math.log10(weight)))
-        self.after = {word: states[word] for word in ids.values() if word in states}
+        self.after = [states.get(word, 0) for word in range(len(ids) + 1)]
         for gram, p in probability.items():
             context, word = gram >> ID_BITS, gram & mask
             ends_in = states.get(gram) if context <= mask else states.get((context & mask) << ID_BITS | word)
-            self.arcs[states[context] << ID_BITS | word] = (ends_in or states.get(word, 0), math.log10(p))
+            self.arcs[states[context] << ID_BITS | word] = (ends_in or states.get(word, 0), math.log10(p / unigram[word]))
         return self
 
     def _lower(self, probability: dict, unigram: dict, context: int, word: int, states: dict) -> float:
@@ -132,23 +134,25 @@ class Automaton:
             return known
         return unigram[word] * (10 ** self.failure[states[context]][1] if context in states else 1.0)
 
-    def score(self, words: list[tuple[int, float]]) -> float:
-        """log10 probability of tokens given as (id or 0, log10 probability at the root), from the start of a text."""
-        arcs, failure, after = self.arcs, self.failure, self.after
-        total, state = 0.0, after.get(self.ids.get(END, 0), 0)
-        for word, alone in words:
-            while state:
-                arc = arcs.get(state << ID_BITS | word)
-                if arc is not None:
-                    break
+    def gain(self, words: list[int]) -> float:
+        """log10 probability of a text's tokens, by id or 0, beyond what they have at the root."""
+        step, failure, after = self.arcs.get, self.failure, self.after
+        total, state = 0.0, after[self.ids.get(END, 0)]
+        for word in words:
+            if not state:
+                state = after[word]
+                continue
+            arc = step(state << ID_BITS | word) if word else None
+            while arc is None:
                 state, weight = failure[state]
                 total += weight
+                if not state:
+                    state = after[word]
+                    break
+                arc = step(state << ID_BITS | word) if word else None
             else:
-                total += alone
-                state = after.get(word, 0)
-                continue
-            state, weight = arc
-            total += weight
+                state, weight = arc
+                total += weight
         return total
 
 
@@ -184,16 +188,22 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text
 
     def score_block(_: tuple, block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         automaton = model.value
-        c = known["c"].to_numpy(np.float64)
-        words = [automaton.ids.get(token, 0) for token in known["token"]]
-        values = dict(zip(known["token"], zip(words, np.log10((c - discount) / max(total, 1)).tolist(), strict=True), strict=True))
-        base = dict(zip(known["token"], np.log10(c + 1).tolist(), strict=True))
-        norm, other = math.log10(total + distinct + 1), (0, unseen)
+        c = np.concatenate([[0.0], known["c"].to_numpy(np.float64)])
+        index = dict(zip(known["token"], range(1, len(c)), strict=True))
+        ids = np.zeros(len(c), np.int64)
+        for token, i in automaton.ids.items():
+            ids[index.get(token, 0)] = i
+        ids[0] = 0
+        alone = np.log10(np.maximum(c - discount, 1e-300) / max(total, 1))
+        alone[0] = unseen
+        base = np.log10(c + 1)
+        norm = math.log10(total + distinct + 1)
         rows = []
         for text in block["text"]:
             found = tokens(text)
-            gains = [base[t] for t in found if t in base]
-            rows.append((len(found), len(gains), math.fsum(gains) - len(found) * norm, automaton.score([values.get(t, other) for t in found])))
+            at = np.fromiter(map(index.get, found, repeat(0)), np.int64, len(found))
+            score = float(alone[at].sum()) + automaton.gain(ids[at].tolist())
+            rows.append((len(found), int(np.count_nonzero(at)), float(base[at].sum()) - len(found) * norm, score))
         scored = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
         return pd.concat([block[["key", "train"]].reset_index(drop=True), scored], axis=1)
 

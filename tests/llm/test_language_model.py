@@ -62,7 +62,7 @@ def test_every_state_spreads_a_mass_of_one():
             while at and (at << bits | word) not in automaton.arcs:
                 at, step = automaton.failure[at]
                 weight += step
-            mass += 10 ** (weight + (automaton.arcs[at << bits | word][1] if at else math.log10(p)))
+            mass += 10 ** (weight + math.log10(p) + (automaton.arcs[at << bits | word][1] if at else 0.0))
         assert math.isclose(mass, 1.0, abs_tol=1e-6)
 
 
