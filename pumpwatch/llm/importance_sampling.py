@@ -23,6 +23,7 @@ from pumpwatch.llm.text import text_bytes
 BUCKETS = 1 << 16
 SHARPNESS = 50.0  # n-grams of evidence that a text's mean log-ratio stands for
 WORDS_KEPT = 500_000
+TARGET_ROWS = 50_000  # texts that the target model is counted from, at most
 
 
 class _WordHashes(dict):
@@ -88,10 +89,13 @@ def _kth_highest(keys: DataFrame, k: int, enough: int = 10_000) -> tuple[float,
 def resample(docs: DataFrame, target: DataFrame, share: float, key: str = "doc_id", text: str = "text", seed: int = 7) -> DataFrame:
     """(key, log_ratio, value) of the ``share`` of ``docs`` drawn by importance; ``target`` lists the keys to resemble.
 
+    The target model is counted from all of them, or ``TARGET_ROWS`` picked by a hash of
+    their key; the other model from every text.
     The draw depends on the keys and ``seed`` alone, so a repeated run gives the same
     rows. Null and empty texts have a log-ratio of 0. Rows with a null key aren't drawn.
     """
-    wanted = target.select(F.col(key).alias("id")).where("id is not null").distinct().withColumn("target", F.lit(True))
+    listed = target.select(F.col(key).alias("id")).where("id is not null").distinct()
+    wanted = F.broadcast(listed.orderBy(F.xxhash64("id"), "id").limit(TARGET_ROWS).withColumn("target", F.lit(True)))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(texts.join(wanted, "id", "left"), "target", "text"))
 
