@@ -31,26 +31,22 @@ def column_statistics(df: DataFrame, columns=CHANNELS, key: str | None = "well")
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-def clean_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to its clean name: lower case, spaces as '_'."""
-    return df.toDF(*[c.lower().replace(" ", "_") for c in df.columns])
-
-
 def zscores(readings: DataFrame, columns: list[str]) -> DataFrame:
-    """z_<c> = (c - well mean) / well sample deviation; a deviation of 0 reads as 1.
+    """z_<c> = (c - well mean) / well sample deviation; 0 where all values of the well are equal.
 
     Null when c is null or the well has fewer than two values of c.
     """
     moments = readings.groupBy("well").agg(
         *[F.avg(c).alias(f"_mu_{c}") for c in columns],
         *[F.stddev_samp(c).alias(f"_sd_{c}") for c in columns],
+        *[(F.min(c) == F.max(c)).alias(f"_flat_{c}") for c in columns],
     )
     joined = readings.join(moments, "well", "left")
     scores = {}
     for c in columns:
         sd = F.col(f"_sd_{c}")
-        scores[f"z_{c}"] = F.when(sd.isNotNull(), (F.col(c) - F.col(f"_mu_{c}")) / F.when(sd == 0, 1.0).otherwise(sd))
-    return joined.withColumns(scores).drop(*[f"_mu_{c}" for c in columns], *[f"_sd_{c}" for c in columns])
+        scores[f"z_{c}"] = F.when(sd.isNotNull(), F.when(F.col(f"_flat_{c}"), F.col(c) * 0.0).otherwise((F.col(c) - F.col(f"_mu_{c}")) / sd))
+    return joined.withColumns(scores).drop(*[f"_mu_{c}" for c in columns], *[f"_sd_{c}" for c in columns], *[f"_flat_{c}" for c in columns])
 
 
 def fill_absent(readings: DataFrame, defaults: dict[str, float] = CHANNEL_DEFAULTS) -> DataFrame:

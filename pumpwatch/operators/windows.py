@@ -8,7 +8,7 @@ spine of window starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.time import floor_time, seconds_between
@@ -22,6 +22,15 @@ def mean_columns(channels=CHANNELS) -> list[str]:
     return [f"mean_{c}" for c in channels]
 
 
+def slope(y: str, x: str) -> Column:
+    """Aggregate: least-squares slope of ``y`` against ``x``, null unless its non-null values span two values of ``x``.
+
+    The guard is exact; merged partial sums of equal ``x`` would leave a tiny spread and a huge slope.
+    """
+    seen = F.when(F.col(y).isNotNull(), F.col(x))
+    return F.when(F.min(seen) < F.max(seen), F.regr_slope(F.col(y), F.col(x)))
+
+
 def window_aggregates(
     readings: DataFrame,
     width: str = HALF_HOUR,
@@ -44,7 +53,7 @@ def window_aggregates(
     if means:
         aggs += [F.avg(c).alias(f"mean_{c}") for c in CHANNELS]
     if slopes:
-        aggs += [F.regr_slope(F.col(c), F.col("_x")).alias(name) for name, c in SLOPES.items()]
+        aggs += [slope(c, "_x").alias(name) for name, c in SLOPES.items()]
     if variation:
         flags = [F.coalesce(F.min(c) < F.max(c), F.lit(False)) for c in VARIATION_CHANNELS]
         varies = flags[0]
@@ -126,7 +135,7 @@ def daily_trend(readings: DataFrame, channel: str = "rate") -> DataFrame:
     with_x = readings.withColumn("day", day).withColumn("_x", x)
     agg = with_x.groupBy("well", "day").agg(
         F.count(channel).alias("n_points"),
-        F.regr_slope(F.col(channel), F.col("_x")).alias("_slope"),
+        slope(channel, "_x").alias("_slope"),
     )
     return agg.select(
         "well",

@@ -12,6 +12,7 @@ from pumpwatch.plans.status import RULE_WINDOW_STATUS_SQL, WINDOW_FEATURES_VARIE
 from pumpwatch.schema import SLOPE_SHORT_CODES, SLOPES
 from pumpwatch.session import work_dir
 from pumpwatch.sources.exports import read_status_csv, write_status_csv
+from pumpwatch.sources.readings import read_declared, write_partitioned
 
 
 def status_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def write_window_series(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("mean_rate").alias("virtual_rate"),
     )
     target = work_dir(spark, "window_series")
-    series.write.mode("overwrite").partitionBy("well").parquet(target)
-    return spark.read.parquet(target).select("well", "window_start", "discharge_pressure", "virtual_rate")
+    write_partitioned(series, target, "well")
+    return read_declared(spark, target, series.schema)
 
 
 def write_slope_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +58,9 @@ def write_slope_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     slopes = windows.window_slopes(readings(spark, tables_dir))
     matrix = slopes.select("well", "window_start", *[F.col(s).alias(SLOPE_SHORT_CODES[s]) for s in SLOPES])
     target = work_dir(spark, "slope_features")
-    matrix.write.mode("overwrite").partitionBy("well").parquet(f"{target}/with_times")
-    matrix.drop("window_start").write.mode("overwrite").partitionBy("well").parquet(f"{target}/features_only")
-    return spark.read.parquet(f"{target}/with_times").select("well", "window_start", *SLOPE_SHORT_CODES.values())
+    write_partitioned(matrix, f"{target}/with_times", "well")
+    write_partitioned(matrix.drop("window_start"), f"{target}/features_only", "well")
+    return read_declared(spark, f"{target}/with_times", matrix.schema)
 
 
 # --- DuckDB statements -----------------------------------------------------------

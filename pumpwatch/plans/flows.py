@@ -19,7 +19,7 @@ from pumpwatch.schema import CHANNELS, SLOPE_SHORT_CODES, SLOPES
 from pumpwatch.session import checkpointed, work_dir
 from pumpwatch.sources.exports import write_status_csv
 from pumpwatch.sources.production import day_watercut
-from pumpwatch.sources.readings import write_partitioned
+from pumpwatch.sources.readings import read_declared, write_partitioned
 
 
 def _idle_reading() -> F.Column:
@@ -28,7 +28,7 @@ def _idle_reading() -> F.Column:
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
     write_partitioned(df, path, "well")
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return read_declared(df.sparkSession, path, df.schema)
 
 
 def score_readings_app(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     the shut-in rule and reduced to the app's statuses. Outputs under the
     run's folder: ``predictions`` (text, by model and well), ``window_series``,
     ``slope_features`` (with and without times), ``statuses`` (Parquet) and
-    ``status_csv``. Returns the status table with the window means.
+    ``status_csv``. Returns the status table with the window means and the day's water cut.
     """
     out = work_dir(spark, "full_analysis")
     scored = checkpointed(score_readings_app(spark, tables_dir, readings(spark, tables_dir)))
@@ -65,16 +65,17 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         ).alias("_p"),
     ).select("_p.model", "well", "reading_id", "timestamp", format_fixed(F.col("_p.v"), 4).alias("prediction"))
-    predictions.write.mode("overwrite").partitionBy("model", "well").option("header", True).csv(f"{out}/predictions")
+    write_partitioned(predictions, f"{out}/predictions", "model", "well", csv={"header": True})
 
     feats = checkpointed(windows.window_features(scored))
     means = windows.dense_grid(feats.select("well", "window_start", "n_readings", *windows.mean_columns()), "30 minutes", "window_start")
-    means.select(
+    series = means.select(
         "well", "window_start", F.col("mean_discharge_pressure").alias("discharge_pressure"), F.col("mean_rate").alias("virtual_rate")
-    ).write.mode("overwrite").partitionBy("well").parquet(f"{out}/window_series")
+    )
+    write_partitioned(series, f"{out}/window_series", "well")
     matrix = feats.select("well", "window_start", *[F.col(s).alias(SLOPE_SHORT_CODES[s]) for s in SLOPES])
-    matrix.write.mode("overwrite").partitionBy("well").parquet(f"{out}/slope_features/with_times")
-    matrix.drop("window_start").write.mode("overwrite").partitionBy("well").parquet(f"{out}/slope_features/features_only")
+    write_partitioned(matrix, f"{out}/slope_features/with_times", "well")
+    write_partitioned(matrix.drop("window_start"), f"{out}/slope_features/features_only", "well")
 
     statuses = rules.app_status(classify(spark, tables_dir, feats), table(spark, tables_dir, "status_codes"))
     staged = _stage(statuses, f"{out}/statuses")
@@ -90,7 +91,8 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out}/status_csv",
     )
     window_means = feats.select("well", "window_start", "n_readings", *windows.mean_columns())
-    return staged.join(window_means, ["well", "window_start"], "left")
+    joined = staged.join(window_means, ["well", "window_start"], "left")
+    return rules.with_watercut(joined, day_watercut(table(spark, tables_dir, "production")))
 
 
 def notebook_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:

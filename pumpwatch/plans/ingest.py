@@ -17,6 +17,7 @@ from pumpwatch.sources.readings import (
     ingest_readings as write_clean_readings,
     load_in_batches,
     read_clean,
+    read_declared,
     write_partitioned,
 )
 
@@ -42,7 +43,7 @@ def ingest_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = parse_production(table(spark, tables_dir, "production"))
     target = work_dir(spark, "production")
     write_partitioned(typed, target, "well")
-    return spark.read.parquet(target).select(*typed.columns)
+    return read_declared(spark, target, typed.schema)
 
 
 def production_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,9 @@ def ingest_rate_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def well_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct wells of the sensor readings with their number of distinct readings."""
     raw = raw_readings(spark, tables_dir)
-    return raw.groupBy(F.col("well").alias("well_identity")).agg(F.count_distinct("reading_id").alias("n_readings"))
+    target = work_dir(spark, "well_identities")
+    raw.groupBy(F.col("well").alias("well_identity")).agg(F.count_distinct("reading_id").alias("n_readings")).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def clean_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +145,7 @@ def stage_intermediates(spark: SparkSession, tables_dir: str) -> DataFrame:
     run(all_rows)
     run(all_rows.where(F.col("well").rlike("[02468]$")))
     counts = [
-        spark.read.parquet(f"{target}/{name}").groupBy("well").count().select(
+        spark.read.schema("well string").parquet(f"{target}/{name}").groupBy("well").count().select(
             F.lit(name).alias("stage"), "well", F.col("count").alias("n_rows")
         )
         for name in STAGES

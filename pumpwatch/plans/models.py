@@ -13,6 +13,7 @@ from pumpwatch.plans.status import WINDOW_FEATURES_VARIES_SQL, _APP_SHUT_IN, _EL
 from pumpwatch.plans.common import DAY_WATERCUT_SQL
 from pumpwatch.schema import CHANNELS, DP_FEATURES, RATE_FEATURES, SLOPE_COLUMNS
 from pumpwatch.session import work_dir
+from pumpwatch.sources.readings import read_declared, write_partitioned
 
 K = 5
 
@@ -126,8 +127,8 @@ def window_status_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = classify(spark, tables_dir, feats)
     result = rules.app_status(coded, table(spark, tables_dir, "status_codes"))
     target = work_dir(spark, "window_status")
-    result.write.mode("overwrite").partitionBy("well").parquet(target)
-    return spark.read.parquet(target).select(
+    write_partitioned(result, target, "well")
+    return read_declared(spark, target, result.schema).select(
         "well", "window_start", "model_code", "code", "status", "recommendation", "reason"
     )
 
@@ -160,7 +161,7 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("_p"),
     ).select("_p.model", "well", "reading_id", "timestamp", format_fixed(F.col("_p.v"), 4).alias("prediction"))
     target = work_dir(spark, "predictions")
-    text.where(F.col("prediction").isNotNull()).write.mode("overwrite").partitionBy("model", "well").option("header", True).csv(target)
+    write_partitioned(text.where(F.col("prediction").isNotNull()), target, "model", "well", csv={"header": True})
     back = spark.read.schema("reading_id long, timestamp string, prediction string, model string, well string").option(
         "header", True
     ).csv(target)

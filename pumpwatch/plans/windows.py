@@ -8,12 +8,15 @@ from pumpwatch.operators import stats, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, bucket_sql, readings, seconds_sql, slope_sql
 from pumpwatch.schema import CHANNELS, SLOPES, VARIATION_CHANNELS
 from pumpwatch.plans.common import raw_readings
+from pumpwatch.session import work_dir
 from pumpwatch.sources.readings import first_deliveries
 
 
 def window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 30-minute grid of channel means per well, empty windows included."""
-    return windows.window_means(readings(spark, tables_dir))
+    target = work_dir(spark, "window_means")
+    windows.window_means(readings(spark, tables_dir)).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def window_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:

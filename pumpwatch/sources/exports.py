@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pumpwatch.sources.readings import write_partitioned
+
 # Export columns as the report pages read them.
 STATUS_CSV_SCHEMA = (
     "Window_Start_Time timestamp_ntz, Prediction int, Status string, Recommendation string, Reason string, well string"
@@ -25,7 +27,7 @@ _CSV_OPTIONS = {
 
 def write_status_csv(statuses: DataFrame, path: str) -> None:
     """Write statuses as one CSV folder per well (``well=...``), every field quoted."""
-    statuses.write.mode("overwrite").partitionBy("well").options(**_CSV_OPTIONS).csv(path)
+    write_partitioned(statuses, path, "well", csv=_CSV_OPTIONS)
 
 
 def read_status_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,15 +8,20 @@ first-loaded copy so that lineage stays exact.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from pumpwatch.functions.numeric import nan_to_null
+from pumpwatch.functions.time import ntz
 from pumpwatch.schema import CHANNELS, READINGS_SCHEMA
 
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def check_schema(actual: StructType, declared: StructType = READINGS_SCHEMA) -> None:
@@ -83,8 +88,9 @@ def write_partitioned(
     mode: str = "overwrite",
     replace_only_written: bool = False,
     sort_by: tuple[str, ...] = (),
+    csv: dict[str, object] | None = None,
 ) -> None:
-    """Write Parquet partitioned by ``partition_cols``.
+    """Write Parquet, or CSV with the options ``csv``, partitioned by ``partition_cols``.
 
     The rebalance hint lets adaptive execution split a hot partition value
     (one well can hold a large share of the rows) over several tasks and
@@ -100,7 +106,10 @@ def write_partitioned(
     writer = data.write.mode(mode).partitionBy(*partition_cols)
     if replace_only_written:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    if csv is None:
+        writer.parquet(path)
+    else:
+        writer.options(**csv).csv(path)
 
 
 def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -111,7 +120,12 @@ def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> No
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Clean readings as written by :func:`ingest_readings` or :func:`load_in_batches`."""
-    return spark.read.parquet(clean_path).select(*READING_COLUMNS)
+    return read_declared(spark, clean_path, READINGS_SCHEMA)
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table partitioned by some of its columns, read with its declared types: a well named 007 stays text."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def batch_of(loaded_at: Column, batch_days: int) -> Column:
@@ -120,14 +134,27 @@ def batch_of(loaded_at: Column, batch_days: int) -> Column:
     return F.floor(days / F.lit(batch_days)).cast("long")
 
 
-def _committed(spark: SparkSession, log_path: str) -> set[int]:
+def _committed(spark: SparkSession, log_path: str) -> set[tuple[int, str]]:
     try:
-        rows = spark.read.parquet(log_path).collect()
+        rows = spark.read.parquet(log_path).select("batch", "digest").collect()
     except Exception as exc:  # the log does not exist before the first commit
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc).lower():
             return set()
         raise
-    return {r["batch"] for r in rows}
+    return {(r["batch"], r["digest"]) for r in rows}
+
+
+def _arrivals(raw: DataFrame, batch_days: int) -> list[tuple[int, str]]:
+    """Each arrival batch with a digest of its deliveries and of those of every batch before it."""
+    delivery = F.xxhash64("reading_id", "source_file", F.col("loaded_at").cast("string"))
+    rows = raw.groupBy(batch_of(F.col("loaded_at"), batch_days).alias("batch")).agg(
+        F.count("*").alias("n"), F.max("loaded_at").alias("last"), F.bit_xor(delivery).alias("content")
+    )
+    batches, digest = [], ""
+    for r in rows.orderBy("batch").collect():
+        digest = hashlib.sha256(f"{digest}/{r['batch']}/{r['n']}/{r['last']}/{r['content']}".encode()).hexdigest()
+        batches.append((r["batch"], digest))
+    return batches
 
 
 def load_in_batches(
@@ -139,36 +166,34 @@ def load_in_batches(
     """Upsert readings into ``target_path`` one arrival batch at a time.
 
     Batches are taken in ascending ``loaded_at``. Each batch keeps its first
-    deliveries whose reading id is not yet in the table and writes them as its
+    deliveries whose reading id is not in an earlier batch and writes them as its
     own partition (``load_batch``), replacing that partition only, then records
-    the batch in ``_commits``. A rerun therefore skips committed batches, and a
-    batch stopped before its commit is redone from scratch, so a stopped load
-    neither loses nor double counts rows. Rows without a time go to
-    ``quarantine``. Returns the batches committed by this call; ``stop_after``
-    ends the run after that many batches.
+    the batch in ``_commits`` with a digest of all deliveries up to it. A rerun
+    skips the batches whose digest is on record. When more readings have arrived
+    in a batch since, that batch and all after it are redone, and so is a batch
+    stopped before its commit; a stopped or repeated load neither loses nor
+    double counts rows. Rows without a time go to ``quarantine``. Returns the
+    batches committed by this call; ``stop_after`` ends the run after that many.
     """
     spark = raw.sparkSession
     clean_path = f"{target_path}/clean"
     quarantine_path = f"{target_path}/quarantine"
     log_path = f"{target_path}/_commits"
-    tagged = raw.withColumn("load_batch", batch_of(F.col("loaded_at"), batch_days))
-    pending = sorted(
-        r["load_batch"] for r in tagged.select("load_batch").distinct().collect()
-    )
     done = _committed(spark, log_path)
     committed_now: list[int] = []
-    for batch in pending:
-        if batch in done:
+    for position, (batch, digest) in enumerate(_arrivals(raw, batch_days)):
+        if (batch, digest) in done:
             continue
-        rows = tagged.where(F.col("load_batch") == batch).drop("load_batch")
+        start = EPOCH + dt.timedelta(days=batch * batch_days)
+        loaded = F.col("loaded_at")
+        rows = raw.where((loaded >= ntz(start)) & (loaded < ntz(start + dt.timedelta(days=batch_days))))
         fresh = clean_readings(rows)
-        if done:
-            earlier = spark.read.parquet(clean_path).where(F.col("load_batch") != batch).select("reading_id")
+        if position:
+            earlier = spark.read.parquet(clean_path).where(F.col("load_batch") < batch).select("reading_id")
             fresh = fresh.join(earlier, "reading_id", "left_anti")
         fresh.write.mode("overwrite").parquet(f"{clean_path}/load_batch={batch}")
         quarantined(rows).write.mode("overwrite").parquet(f"{quarantine_path}/load_batch={batch}")
-        spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(log_path)
-        done.add(batch)
+        spark.createDataFrame([(batch, digest)], "batch long, digest string").write.mode("append").parquet(log_path)
         committed_now.append(batch)
         if stop_after is not None and len(committed_now) >= stop_after:
             break

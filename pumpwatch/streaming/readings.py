@@ -109,14 +109,14 @@ class ReadingsStreamJob:
     # -- closing windows and days ----------------------------------------------------
 
     def _close(self, spark: SparkSession, after: dt.datetime | None, upto: dt.datetime, tag: str) -> None:
-        """Close the windows (and days) whose lateness limit falls in (after, upto]."""
+        """Close the windows (and days) whose lateness limit falls in [after, upto)."""
         clean = spark.read.parquet(self.path("clean")).select(*READING_COLUMNS)
         limit = self.lateness + WINDOW
         start = F.window("reading_time", "30 minutes").start
         closes = start + F.lit(limit)
-        due = closes <= ntz(upto)
+        due = closes < ntz(upto)  # readings loaded at the clock's own time may still follow
         if after is not None:
-            due = due & (closes > ntz(after))
+            due = due & (closes >= ntz(after))
         lo = (after - limit - WINDOW) if after is not None else None
         rows = clean.where(F.col("reading_time") <= ntz(upto - self.lateness))
         if lo is not None:
@@ -136,14 +136,14 @@ class ReadingsStreamJob:
             self._close_days(spark, after, upto, tag)
 
     def _close_days(self, spark: SparkSession, after: dt.datetime | None, upto: dt.datetime, tag: str) -> None:
-        """Dominant statuses of the blocks of every day whose last window closed in (after, upto]."""
+        """Dominant statuses of the blocks of every day whose last window closed in [after, upto)."""
         closed = spark.read.parquet(self.path("windows")).drop("batch")
         if after is not None:
             closed = closed.where(F.col("window_start") >= ntz(after - DAY - self.lateness - DAY))
         day_closes = F.to_date("window_start").cast("timestamp_ntz") + F.lit(DAY + self.lateness)
-        due = day_closes <= ntz(upto)
+        due = day_closes < ntz(upto)
         if after is not None:
-            due = due & (day_closes > ntz(after))
+            due = due & (day_closes >= ntz(after))
         statuses = rules.rule_status(rules.with_watercut(closed.where(due), day_watercut(self.production)))
         rollup.dominant_status(statuses).write.mode("overwrite").parquet(self.path(f"blocks/batch={tag}"))
 

@@ -9,7 +9,7 @@ from pumpwatch.sources import formats
 from pumpwatch.sources.exports import read_status_csv, write_status_csv
 from pumpwatch.sources.production import merge_daily, parse_production
 from pumpwatch.sources.readings import clean_readings, load_in_batches, read_clean, read_readings
-from tests.helpers import BASE, readings_df
+from tests.helpers import BASE, at, readings_df
 
 NB = " "
 PRODUCTION_COLUMNS = (
@@ -130,3 +130,15 @@ def test_jobs_read_a_prepared_clean_table(spark, small_tables):
     assert len(before) == len(after)
     for a, b in zip(before, after):
         assert a[:3] == b[:3]
+
+
+def test_readings_that_arrive_later_in_a_loaded_batch_are_loaded(spark):
+    target = tempfile.mkdtemp(prefix="late-")
+    rows = [{"reading_id": i, "reading_time": at(i), "loaded_at": at(86400 * i)} for i in range(6)]
+    resent = {"reading_id": 5, "reading_time": at(5), "loaded_at": at(86400 * 9), "source_file": "again.csv"}
+    ids = lambda: sorted(r["reading_id"] for r in spark.read.parquet(f"{target}/clean").collect())
+    load_in_batches(readings_df(spark, [*rows[:2], resent]), target, batch_days=3)
+    assert ids() == [0, 1, 5]
+    redone = load_in_batches(readings_df(spark, [*rows, resent]), target, batch_days=3)
+    assert len(redone) == 3 and ids() == [0, 1, 2, 3, 4, 5]
+    assert load_in_batches(readings_df(spark, [*rows, resent]), target, batch_days=3) == []

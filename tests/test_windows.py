@@ -1,7 +1,7 @@
 import datetime as dt
 import math
 
-from pumpwatch.operators import windows
+from pumpwatch.operators import stats, windows
 from pumpwatch.sources.readings import analysis_readings
 from tests.helpers import at, readings_df
 
@@ -113,3 +113,12 @@ def test_resample_functions_and_origin(spark):
     assert last[0]["amps"] == 1.0 and last[-1]["amps"] == 2.0 and last[1]["amps"] is None
     with _pytest.raises(ValueError):
         windows.resample_channels(clean, "1 hour", "median")
+
+
+def test_equal_inputs_over_several_partitions(spark):
+    rows = [{"reading_id": i, "reading_time": at(61.7), "amps": 0.1 * i} for i in range(50)]
+    slopes = windows.window_slopes(readings_df(spark, rows).repartition(5)).first()
+    assert slopes["slope_a"] is None
+    flat = [{"reading_id": i, "reading_time": at(i), "amps": 49.4} for i in range(196)]
+    scores = stats.zscores(readings_df(spark, flat).repartition(4), ["amps"]).select("z_amps").distinct().collect()
+    assert [r[0] for r in scores] == [0.0]
