@@ -36,21 +36,22 @@ END_ID = 1
 LARGE_SHARES = (1 / 8, 1 / 4, 1 / 2)  # of the capacity: longer pieces are grouped, shorter ones fitted; the best plan wins
 GROUPS = 40
 RANKED_TOGETHER = 1_000  # pieces of one length that are numbered in one window
-WORDS_KEPT = 400_000  # encodings of distinct words a worker remembers before it starts afresh
+WORDS_KEPT = 800_000  # encodings of distinct words a worker remembers (about 150 MB) before it starts afresh
 CLOSING_MARKS = ".,;:!?"
+UNUSUAL = "\0"  # stands for a letter that isn't one unit to the tokenizer
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"  # split() parts words at these, the tokenizer doesn't
 
 
 class _Spellings(dict):
-    """Each letter as the tokenizer's model gets it: in lower case and in the model's byte alphabet; None if unusual."""
+    """Translation of letters to what the tokenizer's model gets: lower case, in its byte alphabet."""
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
         self.tokenizer = tokenizer
 
-    def __missing__(self, letter: str) -> str | None:
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
-        self[letter] = spelled = parts[0][0] if len(parts) == 1 else None
+    def __missing__(self, code: int) -> str:
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = spelled = parts[0][0] if len(parts) == 1 else UNUSUAL
         return spelled
 
 
@@ -77,8 +78,15 @@ class WordEncoder(dict):
         letters = word.rstrip(CLOSING_MARKS)
         if letters != word and letters[-1:].isalpha():
             ids = self[letters] + self[word[len(letters) :]]
-        elif word.isalpha() and is_normalized("NFC", word) and None not in (spelled := [self.spellings[c] for c in word]):
-            ids = array("I", [token.id for token in self.model.tokenize("".join(spelled))]).tobytes()
+        elif (
+            word.isalpha()
+            and (word.isascii() or is_normalized("NFC", word))
+            and UNUSUAL not in (spelled := word.translate(self.spellings))
+        ):
+            # A capitalised word shares the ids of its lower-case form where that is known.
+            ids = self.get(spelled) if spelled != word and word.isascii() else None
+            if ids is None:
+                ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
         else:
             ids = self._encode(word)
         self[word] = ids
