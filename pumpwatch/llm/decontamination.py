@@ -26,6 +26,11 @@ def words(text: str | Column) -> Column:
     return F.array_remove(split, "")
 
 
+def word_count(text: str) -> Column:
+    """Number of ``words``, without making them lower case."""
+    return F.size(F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), BETWEEN_WORDS), ""))
+
+
 def _windows(tokens: str, width: int) -> Column:
     """(at, gram) for each run of ``width`` words, ``at`` counted from 1."""
     starts = F.sequence(F.lit(1), F.size(tokens) - (width - 1))

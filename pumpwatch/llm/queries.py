@@ -55,7 +55,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of benchmark passages in every document, and the items they come from."""
     docs = _table(spark, tables_dir, "documents")
     found = decontamination.hits(docs, _table(spark, tables_dir, "benchmark"))
-    counted = docs.select("doc_id", F.size(decontamination.words("text")).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", decontamination.word_count("text").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items = F.coalesce("items", F.array().cast("array<string>"))
     return counted.join(found, "doc_id", "left").select(

@@ -73,3 +73,9 @@ def test_empty_tables(spark):
     assert decontamination.hits(docs, benchmark.limit(0)).count() == 0
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == len(texts)
     assert decontamination.hits(docs.limit(0), benchmark).count() == 0
+
+
+def test_word_count(spark):
+    docs, texts, _, _ = _tables(spark)
+    counts = {r[0]: r[1] for r in docs.select("doc_id", decontamination.word_count("text")).collect()}
+    assert counts == {i: len(_words(t)) for i, t in enumerate(texts)}
