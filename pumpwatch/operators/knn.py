@@ -1,18 +1,23 @@
 """Exact k-nearest-neighbour estimates over labelled example tables.
 
 A model is a table of labelled examples plus its feature order and ``k``.
-Scoring compares every row with every example by unscaled Euclidean distance,
-in the feature order given, with distance ties going to the smaller example id.
+Scoring compares rows with examples by unscaled Euclidean distance, in the
+feature order given, with distance ties going to the smaller example id.
 
 Two physical strategies give the same answer:
 
 * **Broadcast** (model tables up to ``BROADCAST_LIMIT`` examples, the usual
-  case): the examples are shipped once to every executor and each partition
-  of rows is scored in Arrow batches with NumPy, with no shuffle of the rows.
-* **Blocked** (larger model tables): examples are split into blocks; each
-  row is paired with every block by an equi-join on the block number, each
-  (block, row group) pair is scored by ``cogroup().applyInPandas`` into k
-  candidates, and the k best of all candidates of a row win.
+  case): the examples are shipped once to every executor and scored in Arrow
+  batches with NumPy. Only the feature columns travel to Python, the rows are
+  not shuffled, and several models are scored in the same pass.
+* **Blocked** (larger model tables): examples are split into blocks and rows
+  into groups, both of bounded size whatever the number of either; each pair of
+  them is scored by ``cogroup().applyInPandas`` into k candidates, and the k best
+  of all candidates of a row win.
+
+Long lists of examples are sorted along their widest feature. The distance in
+that feature alone already bounds the whole distance, so only the stretch around
+a row that can hold one of its k nearest examples is compared.
 
 Null features take the mean of that feature over the row's well, or 0.0 when
 the well has no value; the mean is a grouped aggregate joined back, not a
@@ -27,15 +32,17 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from pumpwatch.session import checkpointed
 
 BROADCAST_LIMIT = 1_000_000
-BLOCK_EXAMPLES = 4096
+BLOCK_EXAMPLES = 250_000  # of a model table that is too large to broadcast
+GROUP_ROWS = (10_000, 500_000)  # rows scored together against a block, at least and at most
+COMPARED_AT_ONCE = 4096
 ROW_BATCH = 256
+NEARBY_ROWS = 32  # rows that share one stretch of a sorted list of examples
 
 # Scoring functions travel to the Python workers by value, so executors need
 # only NumPy and pandas, not this package.
@@ -91,31 +98,49 @@ def k_smallest(d: np.ndarray, k: int) -> np.ndarray:
     return np.take_along_axis(idx, order, axis=1)
 
 
-def nearest(rows: np.ndarray, examples: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and distances of the k nearest examples of each row.
-
-    ``ids`` must be ascending, so taking the smaller position on equal
-    distance takes the smaller id. Examples are taken in blocks and merged,
-    bounding memory.
-    """
-    best_d = best_i = None
-    for lo in range(0, examples.shape[0], BLOCK_EXAMPLES):
-        d = squared_distances(rows, examples[lo : lo + BLOCK_EXAMPLES])
+def _scan(rows: np.ndarray, examples: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and squared distances of the k nearest examples, compared one stretch after the other."""
+    best_d, best_i = np.empty((rows.shape[0], 0)), np.empty((rows.shape[0], 0), dtype=np.int64)
+    for lo in range(0, examples.shape[0], COMPARED_AT_ONCE):
+        d = squared_distances(rows, examples[lo : lo + COMPARED_AT_ONCE])
         idx = k_smallest(d, min(k, d.shape[1]))
-        cand_d = np.take_along_axis(d, idx, axis=1)
-        cand_i = idx + lo
-        if best_d is not None:
-            cand_d = np.concatenate([best_d, cand_d], axis=1)
-            cand_i = np.concatenate([best_i, cand_i], axis=1)
-            merged = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
-            cand_d = np.take_along_axis(cand_d, merged, axis=1)
-            cand_i = np.take_along_axis(cand_i, merged, axis=1)
-        best_d, best_i = cand_d, cand_i
-    if best_d is None:
-        return np.empty((rows.shape[0], 0), dtype=np.int64), np.empty((rows.shape[0], 0))
+        cand_d = np.concatenate([best_d, np.take_along_axis(d, idx, axis=1)], axis=1)
+        cand_i = np.concatenate([best_i, idx + lo], axis=1)
+        merged = np.lexsort((cand_i, cand_d), axis=1)[:, :k]
+        best_d, best_i = np.take_along_axis(cand_d, merged, axis=1), np.take_along_axis(cand_i, merged, axis=1)
     return best_i, best_d
 
 
+def nearest(rows: np.ndarray, examples: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and squared distances of the k nearest examples of each row, nearest first.
+
+    Examples come in ascending order of their ids, so taking the smaller position
+    on equal distance takes the smaller id.
+    """
+    if examples.shape[0] <= COMPARED_AT_ONCE or not np.isfinite(examples).all():
+        return _scan(rows, examples, k)
+    axis = int(examples.std(axis=0).argmax())
+    order = np.argsort(examples[:, axis], kind="stable")
+    along = examples[order, axis]
+    found_i, found_d = np.empty((rows.shape[0], k), np.int64), np.empty((rows.shape[0], k))
+    by_axis = np.argsort(rows[:, axis], kind="stable")
+    for at in range(0, len(by_axis), NEARBY_ROWS):
+        some = by_axis[at : at + NEARBY_ROWS]
+        values = rows[some, axis]
+        middle = int(np.searchsorted(along, values[len(values) // 2]))
+        first = min(max(middle - COMPARED_AT_ONCE // 8, 0), len(along) - COMPARED_AT_ONCE // 4)
+        _, near = _scan(rows[some], examples[order[first : first + COMPARED_AT_ONCE // 4]], k)
+        reach = np.sqrt(near[:, -1]) * (1 + 1e-9)  # no farther than this is the k-th nearest
+        low, high = np.min(values - reach), np.max(values + reach)
+        if np.isfinite(low) and np.isfinite(high):
+            stretch = np.sort(order[np.searchsorted(along, low) : np.searchsorted(along, high, side="right")])
+        else:
+            stretch = np.arange(len(order))
+        idx, found_d[some] = _scan(rows[some], examples[stretch], k)
+        found_i[some] = stretch[idx]
+    return found_i, found_d
+
+
 def vote(labels: np.ndarray) -> np.ndarray:
     """Most frequent label per row; ties to the smaller label."""
     counts = (labels[:, :, None] == labels[:, None, :]).sum(axis=2)
@@ -125,180 +150,147 @@ def vote(labels: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class NeighbourModel:
-    """Labelled examples of one model, sorted by example id."""
+class Model:
+    """A table of labelled examples and the column, ``out``, that its estimates go to.
 
-    features: tuple[str, ...]
-    ids: np.ndarray
-    points: np.ndarray
-    targets: np.ndarray
+    Regression averages the neighbours' targets; classification takes their most
+    frequent label (ties to the smaller label).
+    """
+
+    examples: DataFrame
+    features: list[str]
+    target: str
+    out: str
     k: int = 5
     classify: bool = False
+    id_col: str = "example_id"
+
+    @property
+    def type(self) -> str:
+        return "int" if self.classify else "double"
 
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        return predict_arrays(self.as_arrays(), rows)
+    def collected(self) -> tuple[np.ndarray, np.ndarray] | None:
+        """Points and targets in order of the example ids, or None above ``BROADCAST_LIMIT`` examples.
 
-    def as_arrays(self) -> tuple:
-        """The model as plain arrays, the form it is broadcast in."""
-        return (self.ids, self.points, self.targets, self.k, self.classify)
+        One job reads at most ``BROADCAST_LIMIT + 1`` rows, so an oversized table
+        is recognised without being collected.
+        """
+        pdf = self.examples.select(self.id_col, *self.features, self.target).limit(BROADCAST_LIMIT + 1).toPandas()
+        if len(pdf) > BROADCAST_LIMIT:
+            return None
+        pdf = pdf.sort_values(self.id_col, kind="stable")
+        return pdf[self.features].to_numpy(np.float64), pdf[self.target].to_numpy(np.int64 if self.classify else np.float64)
 
 
-def predict_arrays(model: tuple, rows: np.ndarray) -> np.ndarray:
-    """Estimates for ``rows`` from a model given as (ids, points, targets, k, classify)."""
-    ids, points, targets, k, classify = model
-    out = []
+def _estimate(points: np.ndarray, targets: np.ndarray, k: int, classify: bool, rows: np.ndarray) -> np.ndarray:
+    out = [np.empty(0, np.int64 if classify else np.float64)]
     for lo in range(0, rows.shape[0], ROW_BATCH):
-        idx, _ = nearest(rows[lo : lo + ROW_BATCH], points, ids, k)
-        picked = targets[idx]
+        picked = targets[nearest(rows[lo : lo + ROW_BATCH], points, k)[0]]
         out.append(vote(picked) if classify else picked.mean(axis=1))
-    if not out:
-        return np.empty(0, dtype=np.int64 if classify else np.float64)
     return np.concatenate(out)
 
 
-def example_count(examples: DataFrame) -> int:
-    return examples.count()
-
-
-def collect_bounded(examples: DataFrame, columns: list[str], id_col: str) -> pd.DataFrame | None:
-    """The example table on the driver when it has at most ``BROADCAST_LIMIT`` rows, else None.
-
-    One job reads at most ``BROADCAST_LIMIT + 1`` rows, so an oversized table
-    is recognised without being collected.
-    """
-    pdf = examples.select(*columns).limit(BROADCAST_LIMIT + 1).toPandas()
-    if len(pdf) > BROADCAST_LIMIT:
-        return None
-    return pdf.sort_values(id_col, kind="stable").reset_index(drop=True)
-
-
-def model_from_pandas(
-    pdf: pd.DataFrame, features: list[str], target: str, k: int, classify: bool, id_col: str
-) -> NeighbourModel:
-    return NeighbourModel(
-        features=tuple(features),
-        ids=pdf[id_col].to_numpy(np.int64),
-        points=pdf[list(features)].to_numpy(np.float64),
-        targets=pdf[target].to_numpy(np.int64 if classify else np.float64),
-        k=k,
-        classify=classify,
-    )
-
-
-def load_model(
-    examples: DataFrame,
-    features: list[str],
-    target: str,
-    k: int = 5,
-    classify: bool = False,
-    id_col: str = "example_id",
-) -> NeighbourModel:
-    """Collect a size-checked example table into a model; raises above ``BROADCAST_LIMIT`` rows."""
-    pdf = collect_bounded(examples, [id_col, *features, target], id_col)
-    if pdf is None:
-        raise ValueError(f"more than {BROADCAST_LIMIT} examples: score with the blocked strategy")
-    return model_from_pandas(pdf, features, target, k, classify, id_col)
-
-
-def _out_type(classify: bool):
-    return IntegerType() if classify else DoubleType()
+def _broadcast_estimate(df: DataFrame, model: Model, example_table: tuple[np.ndarray, np.ndarray], inputs: list[str], on_error: str) -> Column:
+    shared = df.sparkSession.sparkContext.broadcast(example_table)
+    k, classify = model.k, model.classify
 
+    def score(*columns: pd.Series) -> pd.Series:
+        points, targets = shared.value
+        try:
+            values = _estimate(points, targets, k, classify, np.column_stack([c.to_numpy(np.float64) for c in columns]))
+        except Exception:
+            if on_error != "zero":
+                raise
+            values = np.zeros(len(columns[0]))
+        return pd.Series(values.astype(np.int32) if classify else values)
 
-def _broadcast_predict(df: DataFrame, model: NeighbourModel, out: str, on_error: str = "raise") -> DataFrame:
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(model.as_arrays())
-    features = list(model.features)
-    classify = model.classify
-    schema = StructType(df.schema.fields + [StructField(out, _out_type(classify))])
+    return F.pandas_udf(score, model.type)(*inputs)
 
-    def score(batches):
-        arrays = shared.value
-        for pdf in batches:
-            try:
-                values = predict_arrays(arrays, pdf[features].to_numpy(np.float64))
-            except Exception:
-                if on_error != "zero":
-                    raise
-                values = np.zeros(len(pdf), dtype=np.int64 if classify else np.float64)
-            pdf[out] = values.astype(np.int32) if classify else values
-            yield pdf
 
-    return df.mapInPandas(score, schema)
+def nearest_in_blocks(df: DataFrame, model: Model, inputs: list[str] | None = None, out: str = "neighbours", on_error: str = "raise") -> DataFrame:
+    """``df`` with ``out``: the k nearest examples of each row, nearest first, as (d, id, target).
 
-
-def _blocked_predict(
-    df: DataFrame,
-    examples: DataFrame,
-    features: list[str],
-    target: str,
-    k: int,
-    classify: bool,
-    id_col: str,
-    out: str,
-    row_groups: int,
-) -> DataFrame:
-    n_blocks = max(1, -(-example_count(examples) // BROADCAST_LIMIT))
+    ``d`` is the squared distance. Neither the model table nor the rows are ever held
+    in one place. ``inputs`` names the columns of ``df`` with the model's features.
+    """
+    inputs = inputs or model.features
+    k, n_features = model.k, len(inputs)
     # Row ids are fixed by materialising them once, so both uses below agree.
     rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
-    keyed = rows.select("_row", *features).withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(row_groups)))
-    paired = keyed.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    blocks = examples.select(id_col, *features, target).withColumn(
-        "_block", F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int")
-    )
-    groups = F.explode(F.sequence(F.lit(0), F.lit(row_groups - 1))).alias("_group")
-    ex = blocks.select("*", groups)
-    cand_schema = StructType(
-        [
-            StructField("_row", LongType()),
-            StructField("_d", DoubleType()),
-            StructField("_id", LongType()),
-            StructField("_t", DoubleType()),
-        ]
+    n_rows, n_blocks = rows.count(), max(1, -(-model.examples.count() // BLOCK_EXAMPLES))
+    together = min(max(n_rows // df.sparkSession.sparkContext.defaultParallelism, GROUP_ROWS[0]), GROUP_ROWS[1])
+    n_groups = max(1, -(-n_rows // together))
+    names = [f"f{i}" for i in range(n_features)]
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def dealt(key: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+    left = rows.select("_row", *[F.col(c).cast("double").alias(n) for c, n in zip(inputs, names)], dealt("_row", n_groups).alias("group"), every(n_blocks).alias("block"))
+    right = model.examples.select(
+        F.col(model.id_col).cast("long").alias("id"),
+        F.col(model.target).cast("double").alias("target"),
+        *[F.col(c).cast("double").alias(n) for c, n in zip(model.features, names)],
+        dealt(model.id_col, n_blocks).alias("block"),
+        every(n_groups).alias("group"),
     )
 
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({c: [] for c in ("_row", "_d", "_id", "_t")})
-        right = right.sort_values(id_col)
-        ids = right[id_col].to_numpy(np.int64)
-        idx, dist = nearest(
-            left[features].to_numpy(np.float64), right[features].to_numpy(np.float64), ids, k
-        )
-        take = idx.shape[1]
-        return pd.DataFrame(
-            {
-                "_row": np.repeat(left["_row"].to_numpy(np.int64), take),
-                "_d": dist.ravel(),
-                "_id": ids[idx].ravel(),
-                "_t": right[target].to_numpy(np.float64)[idx].ravel(),
-            }
-        )
-
-    candidates = (
-        paired.groupBy("_block", "_group")
-        .cogroup(ex.groupBy("_block", "_group"))
-        .applyInPandas(score, cand_schema)
+    def score(some: pd.DataFrame, examples: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or examples.empty:
+            return pd.DataFrame({"_row": [], "d": [], "id": [], "target": []})
+        examples = examples.sort_values("id")
+        try:
+            idx, d = nearest(some[names].to_numpy(np.float64), examples[names].to_numpy(np.float64), min(k, len(examples)))
+            ids, targets = examples["id"].to_numpy()[idx], examples["target"].to_numpy()[idx]
+        except Exception:
+            if on_error != "zero":
+                raise
+            # Nearer than any example, so that zeros win over what other blocks find.
+            d, ids, targets = np.full((len(some), k), -1.0), np.full((len(some), k), -1), np.zeros((len(some), k))
+        return pd.DataFrame({"_row": np.repeat(some["_row"].to_numpy(), d.shape[1]), "d": d.ravel(), "id": ids.ravel(), "target": targets.ravel()})
+
+    pairs = left.groupBy("block", "group").cogroup(right.groupBy("block", "group"))
+    candidates = pairs.applyInPandas(score, "_row long, d double, id long, target double")
+    best = candidates.groupBy("_row").agg(F.slice(F.array_sort(F.collect_list(F.struct("d", "id", "target"))), 1, k).alias(out))
+    return rows.join(best, "_row", "left").drop("_row")
+
+
+def neighbours_estimate(neighbours: str, classify: bool) -> Column:
+    """Estimate from the neighbours of ``nearest_in_blocks``: their most frequent label or mean target."""
+    targets = F.transform(neighbours, lambda x: x["target"])
+    if not classify:
+        return F.aggregate(targets, F.lit(0.0), lambda total, t: total + t) / F.size(targets)
+    votes = F.transform(
+        F.array_distinct(targets), lambda t: F.struct((-F.size(F.filter(targets, lambda other: other == t))).alias("n"), t.alias("label"))
     )
-    best = candidates.groupBy("_row").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("_d", "_id", "_t"))), 1, k).alias("_nn")
-    )
-    targets = F.transform("_nn", lambda x: x["_t"])
-    if classify:
-        counted = F.aggregate(
-            targets,
-            F.create_map().cast("map<double,int>"),
-            lambda acc, t: F.map_concat(
-                F.map_filter(acc, lambda key, _: key != t),
-                F.create_map(t, F.coalesce(F.element_at(acc, t), F.lit(0)) + 1),
-            ),
-        )
-        entries = F.array_sort(
-            F.transform(F.map_entries(counted), lambda e: F.struct((-e["value"]).alias("n"), e["key"].alias("label")))
-        )
-        value = F.element_at(entries, 1)["label"].cast("int")
-    else:
-        value = F.aggregate(targets, F.lit(0.0), lambda acc, t: acc + t) / F.size(targets)
-    return rows.join(best.select("_row", value.alias(out)), "_row", "left").drop("_row")
+    return F.array_min(votes)["label"].cast("int")
+
+
+def predict_all(df: DataFrame, models: list[Model], impute: bool = True, on_error: str = "raise") -> DataFrame:
+    """``df`` with the estimate of each of ``models``, all scored in one pass.
+
+    Feature values are read into working columns, so the input columns
+    themselves are returned unchanged. Without ``impute`` they must not be null.
+    A scoring failure raises; ``on_error="zero"`` instead scores the failed
+    batch as zeros (which read as Running), for callers that prefer a
+    complete table over a failed job.
+    """
+    inputs = {c: f"_in_{c}" for model in models for c in model.features}
+    data = df.withColumns({name: F.col(c).cast("double") for c, name in inputs.items()})
+    if impute:
+        data = impute_by_well(data, list(inputs.values()))
+    estimates = {}
+    for model in models:
+        features = [inputs[c] for c in model.features]
+        example_table = model.collected()
+        if example_table is None:
+            data = nearest_in_blocks(data, model, features, "_neighbours", on_error)
+            data = data.withColumn(model.out, neighbours_estimate("_neighbours", model.classify)).drop("_neighbours")
+        else:
+            estimates[model.out] = _broadcast_estimate(df, model, example_table, features, on_error)
+    return data.withColumns(estimates).drop(*inputs.values())
 
 
 def predict(
@@ -311,28 +303,7 @@ def predict(
     classify: bool = False,
     id_col: str = "example_id",
     impute: bool = True,
-    row_groups: int = 64,
     on_error: str = "raise",
 ) -> DataFrame:
-    """Add column ``out``: the k-nearest-neighbour estimate of ``target`` for every row.
-
-    Regression averages the neighbours' targets; classification takes their
-    most frequent label (ties to the smaller label). Feature values are read
-    from the columns named in ``features``, in that order, into working
-    columns, so the input columns themselves are returned unchanged.
-    A scoring failure raises; ``on_error="zero"`` instead scores the failed
-    batch as zeros (which read as Running), for callers that prefer a
-    complete table over a failed job.
-    """
-    inputs = [f"_in_{i}" for i in range(len(features))]
-    data = df.withColumns({name: F.col(c).cast("double") for name, c in zip(inputs, features)})
-    if impute:
-        data = impute_by_well(data, inputs)
-    renamed = examples.select(id_col, target, *[F.col(c).cast("double").alias(n) for n, c in zip(inputs, features)])
-    small = collect_bounded(renamed, [id_col, *inputs, target], id_col)
-    if small is not None:
-        model = model_from_pandas(small, inputs, target, k, classify, id_col)
-        scored = _broadcast_predict(data, model, out, on_error)
-    else:
-        scored = _blocked_predict(data, renamed, inputs, target, k, classify, id_col, out, row_groups)
-    return scored.drop(*inputs)
+    """``df`` with column ``out``, the estimate of a single model; see :func:`predict_all`."""
+    return predict_all(df, [Model(examples, features, target, out, k, classify, id_col)], impute, on_error)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pumpwatch.functions.text import well_key
 from pumpwatch.functions.time import format_timestamp, parse_zoom_bound
+from pumpwatch.operators import rollup
 from pumpwatch.schema import SLOPE_COLUMNS
 
 BAND_HALF_WIDTH = "90 minutes"
@@ -33,26 +34,29 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         lo.alias("lo"),
         hi.alias("hi"),
         given.alias("ranged"),
+        "requested_at",
     ).withColumn("valid", F.col("ranged") & F.coalesce(F.col("lo") <= F.col("hi"), F.lit(False)))
 
 
-def _range_days(lo: str, hi: str):
-    return F.explode(F.sequence(F.to_date(lo), F.to_date(hi)))
+def _on_days(requests: DataFrame, dated: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Pairs of a request and a row of ``dated`` (well, _day) on a day from ``first`` to ``last``.
+
+    Requests meet rows by an equi-join on well and day. The days are cut to those on
+    which the well has rows, so a mistyped year costs nothing.
+    """
+    spans = dated.groupBy("well").agg(F.min("_day").alias("_from"), F.max("_day").alias("_to"))
+    inside = requests.join(spans, "well").withColumns({"_from": F.greatest("_from", first), "_to": F.least("_to", last)}).where("_from <= _to")
+    return inside.withColumn("_day", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to").join(dated, ["well", "_day"]).drop("_day")
 
 
 def windows_in_range(requests: DataFrame, windows: DataFrame, whole_well_when_unranged: bool = True) -> DataFrame:
     """Pairs of a request and a window of its well inside the request's range.
 
-    Ranged requests join windows on (well, day) over the days their range
-    covers, so a request only meets the windows of its own days; requests
-    without a range take every window of the well.
+    Requests without a range take every window of the well.
     """
-    ranged = requests.where(F.col("valid")).withColumn("_day", _range_days("lo", "hi"))
     days = windows.withColumn("_day", F.to_date("window_start"))
-    inside = (
-        ranged.join(days, ["well", "_day"])
-        .where((F.col("window_start") >= F.col("lo")) & (F.col("window_start") <= F.col("hi")))
-        .drop("_day")
+    inside = _on_days(requests.where(F.col("valid")), days, F.to_date("lo"), F.to_date("hi")).where(
+        (F.col("window_start") >= F.col("lo")) & (F.col("window_start") <= F.col("hi"))
     )
     if not whole_well_when_unranged:
         return inside
@@ -60,6 +64,21 @@ def windows_in_range(requests: DataFrame, windows: DataFrame, whole_well_when_un
     return inside.unionByName(whole)
 
 
+def bands_in_range(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Pairs of a request and an event band of its well that overlaps the request's range."""
+    # A block ending at or after lo starts no earlier than lo less its length.
+    first = F.to_date(F.col("lo") - F.expr(f"INTERVAL {rollup.BLOCK_HOURS} HOURS"))
+    return _on_days(requests, events.withColumnRenamed("day", "_day"), first, F.to_date("hi")).where(
+        (F.col("block_end") >= F.col("lo")) & (F.col("block_start") <= F.col("hi"))
+    )
+
+
+def latest_ranges(requests: DataFrame) -> DataFrame:
+    """Each well's last request with a valid range."""
+    last = F.max_by(F.struct("request_id", "lo", "hi", "ranged", "valid"), F.struct("requested_at", "request_id"))
+    return requests.where("valid").groupBy("well").agg(last.alias("_r")).select("well", "_r.*")
+
+
 def slope_series_document(slopes: DataFrame, dominant: DataFrame) -> DataFrame:
     """One chart document per well: window times, the seven slope series and event bands.
 

@@ -20,8 +20,12 @@ bounded by the sensor's cadence whatever the share of the well.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pumpwatch.functions.time import minutes_between, seconds_between
@@ -112,7 +116,7 @@ def with_positions(readings: DataFrame) -> DataFrame:
     return ordered(readings, None, positions=True)
 
 
-def with_chunks(positioned: DataFrame, before: int, after: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def with_chunks(positioned: DataFrame, before: int | Column, after: int | Column, chunk_rows: int | Column = CHUNK_ROWS) -> DataFrame:
     """Assign ``_chunk`` and copy the rows a frame of (before, after) rows needs as ``_halo`` rows.
 
     A row at position p is read by frames of chunks floor((p - after) / C)
@@ -220,12 +224,17 @@ def gaps(readings: DataFrame) -> DataFrame:
 def smoothing_width(gaps_min: DataFrame, minutes: float = 30.0) -> DataFrame:
     """Per well: width n = max(1, floor(minutes / m)), m the exact median of ``gap_min`` (0 read as 1).
 
-    The exact median keeps a count per distinct gap and merges those counts
-    across partitions, so its memory follows the distinct gaps of a well.
+    The median is found among the counts of the distinct gaps, in a sort that can
+    spill, so a well with very many distinct gaps needs no more memory.
     """
-    med = gaps_min.where(F.col("gap_min").isNotNull()).groupBy("well").agg(F.median("gap_min").alias("m"))
+    counts = gaps_min.where(F.col("gap_min").isNotNull()).groupBy("well", "gap_min").agg(F.count("*").alias("times"))
+    well = Window.partitionBy("well")
+    ranked = counts.withColumns({"seen": F.sum("times").over(well.orderBy("gap_min")), "total": F.sum("times").over(well)})
+    lower = F.min(F.when(F.col("seen") * 2 >= F.col("total"), F.col("gap_min")))
+    upper = F.min(F.when(F.col("seen") * 2 > F.col("total"), F.col("gap_min")))
+    medians = ranked.groupBy("well").agg(((lower + upper) / 2).alias("m"))
     m = F.when(F.col("m") == 0, F.lit(1.0)).otherwise(F.col("m"))
-    return med.select("well", F.greatest(F.lit(1), F.floor(F.lit(minutes) / m)).cast("int").alias("n"))
+    return medians.select("well", F.greatest(F.lit(1), F.floor(F.lit(minutes) / m)).cast("int").alias("n"))
 
 
 def centred_mean(
@@ -233,19 +242,25 @@ def centred_mean(
 ) -> DataFrame:
     """Centred moving sum over n positions divided by n, n per well; outside the well counts 0.
 
-    Position i sums i - n//2 to i + (n-1)//2. Frame bounds must be literals, so
-    one frame is evaluated per distinct width in use and each row takes its
-    own well's.
+    Position i sums i - n//2 to i + (n-1)//2, as the difference of two running
+    totals of its chunk, so the cost doesn't depend on the width. Chunks are at least
+    as long as the well's width, which bounds the copied rows.
     """
-    with_n = positioned.join(widths, "well", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(1)))
-    sizes = sorted(r["n"] for r in widths.select("n").distinct().collect()) or [1]
-    before, after = max(sizes) // 2, (max(sizes) - 1) // 2
-    chunks = with_chunks(with_n, before, after, chunk_rows)
-    w = _chunk_window()
-    total = F.lit(None).cast("double")
-    for n in sizes:
-        frame_sum = F.sum(column).over(w.rowsBetween(-(n // 2), (n - 1) // 2))
-        total = F.when(F.col("n") == n, frame_sum).otherwise(total)
-    if 1 not in sizes:
-        total = F.when(F.col("n") == 1, F.col(column)).otherwise(total)
-    return chunks.withColumn(out, total / F.col("n")).where(~F.col("_halo")).drop("_chunk", "_halo", "n")
+    n = F.coalesce(F.col("_n"), F.lit(1))
+    with_n = positioned.join(widths.select("well", F.col("n").alias("_n")), "well", "left").withColumn("_n", n.cast("long"))
+    before, after = F.floor(F.col("_n") / 2), F.floor((F.col("_n") - 1) / 2)
+    chunks = with_chunks(with_n, before, after, F.greatest(F.lit(chunk_rows), F.col("_n")))
+    kept = positioned.columns
+
+    def smooth(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("pos")
+        width = chunk["_n"][0].as_py()
+        # Extended precision keeps the difference of two long totals exact to a double.
+        totals = np.concatenate([[0], np.cumsum(chunk[column].to_numpy().astype(np.longdouble))])
+        at = np.arange(len(chunk))
+        sums = totals[np.minimum(at + (width - 1) // 2 + 1, len(chunk))] - totals[np.maximum(at - width // 2, 0)]
+        smoothed = chunk.select(kept).append_column(out, pa.array((sums / width).astype(np.float64)))
+        return smoothed.filter(pa.compute.invert(chunk["_halo"]))
+
+    schema = StructType([*positioned.schema.fields, StructField(out, DoubleType())])
+    return chunks.groupBy("well", "_chunk").applyInArrow(smooth, schema)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.numeric import is_zero
 from pumpwatch.functions.time import calendar_features as calendar_columns
 from pumpwatch.operators import sequence, stats
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, readings_once
 from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS, DP_FEATURES
-from pumpwatch.session import checkpointed
+from pumpwatch.session import staged
 
 ID = ["reading_id", "well", "reading_time"]
 ZSCORE_CHANNELS = ["amps", "freq", "intake_pressure", "motor_temp", "vibration"]
@@ -18,7 +18,7 @@ ZSCORE_CHANNELS = ["amps", "freq", "intake_pressure", "motor_temp", "vibration"]
 
 def fill_absent_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channels a well never reports take their default value on all its readings."""
-    return stats.fill_absent(readings(spark, tables_dir)).select(*ID, *CHANNELS)
+    return stats.fill_absent(readings_once(spark, tables_dir, *ID, *CHANNELS)).select(*ID, *CHANNELS)
 
 
 def drop_incomplete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,13 +28,13 @@ def drop_incomplete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps take the well's last earlier value; pressure-model inputs still missing take the well mean."""
-    filled = sequence.forward_fill(readings(spark, tables_dir), CHANNELS)
+    filled = staged(sequence.forward_fill(readings_once(spark, tables_dir, *ID, *CHANNELS), CHANNELS), "filled-readings")
     return stats.fill_with_well_mean(filled, DP_FEATURES).select(*ID, *CHANNELS)
 
 
 def rolling_stats_24(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling mean and deviation over the last 24 readings of each pressure-model input."""
-    out = sequence.rolling_stats(readings(spark, tables_dir), DP_FEATURES, 24)
+    out = sequence.rolling_stats(readings_once(spark, tables_dir, *ID, *DP_FEATURES), DP_FEATURES, 24)
     cols = [f"{c}_rolling_{s}_24" for c in DP_FEATURES for s in ("mean", "std")]
     return out.select(*ID, *cols)
 
@@ -46,26 +46,26 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_slope_3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slope per second of intake pressure over each reading and the two before it."""
-    return sequence.rolling_slope3(readings(spark, tables_dir), "intake_pressure").select(*ID, "slope_3")
+    return sequence.rolling_slope3(readings_once(spark, tables_dir, *ID, "intake_pressure"), "intake_pressure").select(*ID, "slope_3")
 
 
 def rate_of_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of virtual rate per minute since the well's previous reading."""
-    return sequence.rate_of_change(readings(spark, tables_dir), "rate", "roc").select(*ID, "roc")
+    return sequence.rate_of_change(readings_once(spark, tables_dir, *ID, "rate"), "rate", "roc").select(*ID, "roc")
 
 
 def smoothed_rate_of_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centred moving average of the rate change, over a width set by the well's median gap."""
-    roc = sequence.rate_of_change(readings(spark, tables_dir), "rate", "roc", positions=True)
-    roc = checkpointed(roc.select(*ID, "pos", "gap_min", "roc"))
+    roc = sequence.rate_of_change(readings_once(spark, tables_dir, *ID, "rate"), "rate", "roc", positions=True)
+    roc = staged(roc.select(*ID, "pos", "gap_min", "roc"), "rate-changes")
     widths = sequence.smoothing_width(roc, 30.0)
-    smoothed = sequence.centred_mean(roc, "roc", widths, "smoothed")
+    smoothed = sequence.centred_mean(roc.drop("gap_min"), "roc", widths, "smoothed")
     return smoothed.select(*ID, "smoothed")
 
 
 def channel_zscores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard scores of five channels against the well's own mean and deviation."""
-    return stats.zscores(readings(spark, tables_dir), ZSCORE_CHANNELS).select(*ID, *[f"z_{c}" for c in ZSCORE_CHANNELS])
+    return stats.zscores(readings_once(spark, tables_dir, *ID, *ZSCORE_CHANNELS), ZSCORE_CHANNELS).select(*ID, *[f"z_{c}" for c in ZSCORE_CHANNELS])
 
 
 def zero_rate_when_idle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def approx_channel_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_median_reading_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median seconds between consecutive readings of each well."""
-    g = sequence.gaps(readings(spark, tables_dir))
+    g = sequence.gaps(readings_once(spark, tables_dir, *ID))
     return g.groupBy("well").agg(
         F.count(F.lit(1)).alias("n_gaps"),
         F.percentile_approx("gap_s", 0.5, stats.QUANTILE_ACCURACY).alias("median_gap_s"),
@@ -90,7 +90,7 @@ def approx_median_reading_gap(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reading_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communication gaps longer than one hour between consecutive readings."""
-    g = sequence.gaps(readings(spark, tables_dir))
+    g = sequence.gaps(readings_once(spark, tables_dir, *ID))
     return g.where(F.col("gap_s") > 3600).select("well", "gap_start", "gap_end", (F.col("gap_s") / 3600.0).alias("gap_hours"))
 
 

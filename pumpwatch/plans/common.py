@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pumpwatch.sources.readings import READING_COLUMNS, analysis_readings, read_readings
+from pumpwatch.session import staged
+from pumpwatch.sources.readings import analysis_readings, read_readings
 from pumpwatch.sources.tables import load_table
 from pumpwatch.schema import CHANNELS
 
@@ -13,26 +14,18 @@ def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings(spark, f"{tables_dir.rstrip('/')}/readings.parquet")
 
 
-CLEAN_TABLE = "clean_readings"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings for analytics: usable time, NaN as null, one row per reading id."""
+    return analysis_readings(raw_readings(spark, tables_dir))
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings for analytics: usable time, NaN as null, one row per reading id.
+def readings_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``readings``, or the named columns of them, staged for jobs that use them more than once.
 
-    When the folder holds a clean readings table (``clean_readings``, as the
-    ingest job writes it, partitioned by well), it is read directly and the
-    de-duplication of raw deliveries, a full sort, is skipped.
+    The raw deliveries are then scanned and de-duplicated a single time.
     """
-    clean_path = f"{tables_dir.rstrip('/')}/{CLEAN_TABLE}"
-    if _exists(spark, clean_path):
-        values = [c for c in READING_COLUMNS if c not in ("source_file", "loaded_at")]
-        return spark.read.parquet(clean_path).select(*values)
-    return analysis_readings(raw_readings(spark, tables_dir))
+    rows = readings(spark, tables_dir)
+    return staged(rows.select(*columns) if columns else rows, "readings")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

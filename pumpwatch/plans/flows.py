@@ -1,7 +1,7 @@
 """End-to-end runs: the app's analysis and the notebook chain, for the whole fleet in one job.
 
 Both runs materialise the scored readings (and the app run its window
-features) once in the shared checkpoint folder, which cuts the lineage before
+features) once in the shared working folder, which cuts the lineage before
 the several outputs that share them.
 """
 
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.numeric import format_fixed, is_zero
 from pumpwatch.functions.time import format_timestamp
-from pumpwatch.operators import rollup, rules, windows
-from pumpwatch.plans.common import readings, table
-from pumpwatch.plans.models import classify, predict_discharge_pressure, predict_virtual_rate, with_label
+from pumpwatch.operators import knn, rollup, rules, windows
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings_once, table
+from pumpwatch.plans.models import KNN_VIRTUAL_RATE_SQL, app_status_sql, classify, pressure_model, rate_model, with_label
+from pumpwatch.plans.status import window_features_sql
 from pumpwatch.schema import CHANNELS, SLOPE_SHORT_CODES, SLOPES
-from pumpwatch.session import checkpointed, work_dir
+from pumpwatch.session import staged, work_dir
 from pumpwatch.sources.exports import write_status_csv
 from pumpwatch.sources.production import day_watercut
 from pumpwatch.sources.readings import read_declared, write_partitioned
@@ -34,9 +35,7 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 def score_readings_app(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
     """The app's scoring: predicted discharge pressure beside the gauge; rate predicted where a well has none."""
     no_rate = rows.groupBy("well").agg((F.count("rate") == 0).alias("_no_rate"))
-    scored = predict_virtual_rate(
-        spark, tables_dir, predict_discharge_pressure(spark, tables_dir, rows.join(no_rate, "well", "left"))
-    )
+    scored = knn.predict_all(rows.join(no_rate, "well", "left"), [pressure_model(spark, tables_dir), rate_model(spark, tables_dir)])
     filled = F.when(F.col("_no_rate"), F.when(_idle_reading(), F.lit(0.0)).otherwise(F.col("predicted_virtual_rate")))
     return scored.withColumn("rate", F.coalesce(filled, F.col("rate"))).drop("_no_rate")
 
@@ -52,7 +51,7 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``status_csv``. Returns the status table with the window means and the day's water cut.
     """
     out = work_dir(spark, "full_analysis")
-    scored = checkpointed(score_readings_app(spark, tables_dir, readings(spark, tables_dir)))
+    scored = staged(score_readings_app(spark, tables_dir, readings_once(spark, tables_dir)), "scored-readings")
 
     predictions = scored.select(
         "well",
@@ -67,7 +66,7 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("_p.model", "well", "reading_id", "timestamp", format_fixed(F.col("_p.v"), 4).alias("prediction"))
     write_partitioned(predictions, f"{out}/predictions", "model", "well", csv={"header": True})
 
-    feats = checkpointed(windows.window_features(scored))
+    feats = staged(windows.window_features(scored), "window-features")
     means = windows.dense_grid(feats.select("well", "window_start", "n_readings", *windows.mean_columns()), "30 minutes", "window_start")
     series = means.select(
         "well", "window_start", F.col("mean_discharge_pressure").alias("discharge_pressure"), F.col("mean_rate").alias("virtual_rate")
@@ -78,9 +77,9 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_partitioned(matrix.drop("window_start"), f"{out}/slope_features/features_only", "well")
 
     statuses = rules.app_status(classify(spark, tables_dir, feats), table(spark, tables_dir, "status_codes"))
-    staged = _stage(statuses, f"{out}/statuses")
+    written = _stage(statuses, f"{out}/statuses")
     write_status_csv(
-        staged.select(
+        written.select(
             "well",
             F.col("window_start").alias("Window_Start_Time"),
             F.col("code").alias("Prediction"),
@@ -91,7 +90,7 @@ def full_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{out}/status_csv",
     )
     window_means = feats.select("well", "window_start", "n_readings", *windows.mean_columns())
-    joined = staged.join(window_means, ["well", "window_start"], "left")
+    joined = written.join(window_means, ["well", "window_start"], "left")
     return rules.with_watercut(joined, day_watercut(table(spark, tables_dir, "production")))
 
 
@@ -106,14 +105,14 @@ def notebook_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     the run's folder; returns the blocks.
     """
     out = work_dir(spark, "notebook_analysis")
-    rows = readings(spark, tables_dir)
+    rows = readings_once(spark, tables_dir)
     gauged = rows.groupBy("well").agg((F.count("discharge_pressure") == 0).alias("_no_gauge"))
-    with_dp = predict_discharge_pressure(spark, tables_dir, rows.join(gauged, "well", "left"), "_dp_estimate")
+    with_dp = knn.predict_all(rows.join(gauged, "well", "left"), [pressure_model(spark, tables_dir, "_dp_estimate")])
     backfilled = with_dp.withColumn(
         "discharge_pressure", F.when(F.col("_no_gauge"), F.col("_dp_estimate")).otherwise(F.col("discharge_pressure"))
     ).drop("_no_gauge", "_dp_estimate")
     complete = backfilled.na.drop(subset=["uwi", *[c for c in CHANNELS if c != "rate"]])
-    rated = predict_virtual_rate(spark, tables_dir, complete, "_rate_estimate")
+    rated = knn.predict_all(complete, [rate_model(spark, tables_dir, "_rate_estimate")], impute=False)
     rated = rated.withColumn("rate", F.when(_idle_reading(), F.lit(0.0)).otherwise(F.col("_rate_estimate"))).drop("_rate_estimate")
     scored = _stage(rated, f"{out}/scored_readings")
 
@@ -125,3 +124,15 @@ def notebook_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     statuses = _stage(with_label(chosen, table(spark, tables_dir, "status_codes"), "code", "status"), f"{out}/window_status")
     blocks = rollup.majority_status(statuses)
     return _stage(blocks, f"{out}/blocks")
+
+
+# --- DuckDB statements -----------------------------------------------------------
+
+_RATED_READINGS = f"""
+SELECT r.* REPLACE (v.virtual_rate AS rate) FROM ({CLEAN_READINGS_SQL}) r JOIN ({KNN_VIRTUAL_RATE_SQL}) v USING (reading_id)
+"""
+
+# Window statuses of the app's whole run.
+FULL_ANALYSIS_STATUSES_SQL = app_status_sql(
+    f"SELECT *, well || '|' || window_start::VARCHAR AS _wkey FROM ({window_features_sql(_RATED_READINGS)})"
+)

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.numeric import format_fixed, is_zero
 from pumpwatch.functions.time import format_timestamp
 from pumpwatch.operators import knn, rules, sequence, stats, windows
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, table
-from pumpwatch.plans.status import WINDOW_FEATURES_VARIES_SQL, _APP_SHUT_IN, _ELECTRICAL, _FULL_WC, _VARIATION_SHUT_IN, features_with_watercut
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, readings_once, table
+from pumpwatch.plans.status import WINDOW_FEATURES_VARIES_SQL, _APP_SHUT_IN, _ELECTRICAL, _FULL_WC, _VARIATION_SHUT_IN, IMPUTE_WINDOW_SLOPES_SQL, features_with_watercut, impute_window_slopes
 from pumpwatch.plans.common import DAY_WATERCUT_SQL
-from pumpwatch.schema import CHANNELS, DP_FEATURES, RATE_FEATURES, SLOPE_COLUMNS
-from pumpwatch.session import work_dir
+from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS, DP_FEATURES, RATE_FEATURES, SLOPE_COLUMNS
+from pumpwatch.session import staged, work_dir
 from pumpwatch.sources.readings import read_declared, write_partitioned
 
 K = 5
+ID = ["reading_id", "well", "reading_time"]
 
 
-def predict_discharge_pressure(spark: SparkSession, tables_dir: str, rows: DataFrame, out: str = "predicted_discharge_pressure") -> DataFrame:
-    return knn.predict(rows, table(spark, tables_dir, "dp_examples"), DP_FEATURES, "discharge_pressure", out, k=K)
+def pressure_model(spark: SparkSession, tables_dir: str, out: str = "predicted_discharge_pressure") -> knn.Model:
+    return knn.Model(table(spark, tables_dir, "dp_examples"), DP_FEATURES, "discharge_pressure", out, K)
 
 
-def predict_virtual_rate(spark: SparkSession, tables_dir: str, rows: DataFrame, out: str = "predicted_virtual_rate") -> DataFrame:
-    return knn.predict(rows, table(spark, tables_dir, "rate_examples"), RATE_FEATURES, "rate", out, k=K)
+def rate_model(spark: SparkSession, tables_dir: str, out: str = "predicted_virtual_rate") -> knn.Model:
+    return knn.Model(table(spark, tables_dir, "rate_examples"), RATE_FEATURES, "rate", out, K)
 
 
 def classify(spark: SparkSession, tables_dir: str, slopes: DataFrame) -> DataFrame:
@@ -77,17 +78,17 @@ def build_model_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def knn_discharge_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-nearest-neighbour discharge pressure for every reading; the measured value stays."""
-    rows = readings(spark, tables_dir)
-    return predict_discharge_pressure(spark, tables_dir, rows).select(
+    rows = readings_once(spark, tables_dir, *ID, *DP_FEATURES, "discharge_pressure")
+    return knn.predict_all(rows, [pressure_model(spark, tables_dir)]).select(
         "reading_id", "well", "reading_time", "discharge_pressure", "predicted_discharge_pressure"
     )
 
 
 def backfill_discharge_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wells without any discharge reading take the model estimate on all rows."""
-    rows = readings(spark, tables_dir)
+    rows = readings_once(spark, tables_dir, *ID, *DP_FEATURES, "discharge_pressure")
     gauged = rows.groupBy("well").agg((F.count("discharge_pressure") == 0).alias("backfilled"))
-    scored = predict_discharge_pressure(spark, tables_dir, rows.join(gauged, "well", "left"), "_estimate")
+    scored = knn.predict_all(rows.join(gauged, "well", "left"), [pressure_model(spark, tables_dir, "_estimate")])
     return scored.select(
         "reading_id",
         "well",
@@ -103,9 +104,9 @@ def _idle_reading() -> F.Column:
 
 def knn_virtual_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rate per reading, used as the rate of wells that report none (0 while idle)."""
-    rows = readings(spark, tables_dir)
+    rows = readings_once(spark, tables_dir, *ID, *RATE_FEATURES, "rate")
     tagged = rows.join(rows.groupBy("well").agg((F.count("rate") == 0).alias("_no_rate")), "well", "left")
-    scored = predict_virtual_rate(spark, tables_dir, tagged)
+    scored = knn.predict_all(tagged, [rate_model(spark, tables_dir)])
     virtual = F.when(
         F.col("_no_rate"), F.when(_idle_reading(), F.lit(0.0)).otherwise(F.col("predicted_virtual_rate"))
     ).otherwise(F.col("rate"))
@@ -118,14 +119,18 @@ def classify_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify(spark, tables_dir, slopes).select("well", "window_start", "model_code", "model_status")
 
 
+def app_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The app's final status per window: the model class unless the shut-in rule applies, in the reduced vocabulary."""
+    feats = windows.window_features(readings(spark, tables_dir))
+    return rules.app_status(classify(spark, tables_dir, feats), table(spark, tables_dir, "status_codes"))
+
+
 def window_status_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The app's final status per window with advice and reason.
 
     Writes the status table partitioned by well and returns it read back.
     """
-    feats = windows.window_features(readings(spark, tables_dir))
-    coded = classify(spark, tables_dir, feats)
-    result = rules.app_status(coded, table(spark, tables_dir, "status_codes"))
+    result = app_statuses(spark, tables_dir)
     target = work_dir(spark, "window_status")
     write_partitioned(result, target, "well")
     return read_declared(spark, target, result.schema).select(
@@ -135,13 +140,70 @@ def window_status_app(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measured discharge pressure and rate beside both model estimates, per reading."""
-    rows = readings(spark, tables_dir)
-    both = predict_virtual_rate(spark, tables_dir, predict_discharge_pressure(spark, tables_dir, rows))
+    rows = readings_once(spark, tables_dir, *ID, *CHANNELS)
+    both = knn.predict_all(rows, [pressure_model(spark, tables_dir), rate_model(spark, tables_dir)])
     return both.select(
         "reading_id", "well", "reading_time", "discharge_pressure", "predicted_discharge_pressure", "rate", "predicted_virtual_rate"
     )
 
 
+def model_error_by_well(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bias, mean absolute and root mean squared error and r2 of both regression models in each well."""
+    both = actual_vs_predicted(spark, tables_dir)
+    pair = lambda model, measured, estimate: F.struct(F.lit(model).alias("model"), F.col(measured).alias("measured"), F.col(estimate).alias("estimate"))
+    pairs = F.array(pair("discharge_pressure", "discharge_pressure", "predicted_discharge_pressure"), pair("virtual_rate", "rate", "predicted_virtual_rate"))
+    measured = both.select("well", F.explode(pairs).alias("p")).select("well", "p.*").where(F.col("measured").isNotNull())
+    error = F.col("estimate") - F.col("measured")
+    varies = F.min("measured") < F.max("measured")
+    return measured.groupBy("model", "well").agg(
+        F.count("*").alias("n"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.when(varies, 1 - F.avg(error * error) / F.var_pop("measured")).alias("r2"),
+    )
+
+
+def rate_with_input_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Virtual rate of every reading, also in wells that lack an input of the model.
+
+    Estimated discharge pressure stands in for a gauge that a well doesn't have, and
+    0.0 for any other input it never reports; single gaps take the well's mean. Wells
+    without any of the four inputs get no estimate.
+    """
+    channels = list(dict.fromkeys([*DP_FEATURES, *RATE_FEATURES]))
+    rows = readings_once(spark, tables_dir, *ID, *channels)
+    means = rows.groupBy("well").agg(*[F.avg(c).alias(f"_mean_{c}") for c in channels])
+    known = rows.join(means, "well")
+    others = {c: F.coalesce(c, f"_mean_{c}", F.lit(0.0)) for c in channels if c != "discharge_pressure"}
+    estimated = knn.predict_all(known.withColumns(others), [pressure_model(spark, tables_dir, "_pressure")], impute=False)
+    used = estimated.withColumn("discharge_pressure", F.coalesce("discharge_pressure", "_mean_discharge_pressure", "_pressure"))
+    rated = knn.predict_all(used, [rate_model(spark, tables_dir)], impute=False)
+    has_input = F.coalesce(*[f"_mean_{c}" for c in RATE_FEATURES]).isNotNull()
+    return rated.select(
+        *ID, F.col("discharge_pressure").alias("discharge_pressure_used"), F.when(has_input, F.col("predicted_virtual_rate")).alias("predicted_virtual_rate")
+    )
+
+
+def knn_blocked_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of every window by its nearest labelled windows in the fleet's archive, with the nearest one.
+
+    The archive is divided into blocks and never copied whole to a worker.
+    """
+    archive = knn.Model(table(spark, tables_dir, "failure_archive"), SLOPE_COLUMNS, "label", "model_code", K, classify=True)
+    found = knn.nearest_in_blocks(impute_window_slopes(spark, tables_dir), archive)
+    nearest = F.col("neighbours")[0]
+    coded = found.select(
+        "well",
+        "window_start",
+        knn.neighbours_estimate("neighbours", classify=True).alias("model_code"),
+        nearest["id"].alias("nearest_id"),
+        F.sqrt(nearest["d"]).alias("nearest_distance"),
+    )
+    labelled = with_label(coded, table(spark, tables_dir, "status_codes"), "model_code", "model_status")
+    return labelled.select("well", "window_start", "model_code", "model_status", "nearest_id", "nearest_distance")
+
+
 def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both models' estimates as text tables partitioned by model and well, read back.
 
@@ -170,21 +232,21 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _single_model_inputs(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
     """Absent channels take defaults, gaps the last earlier value, the rest of the features the well mean."""
-    rows = stats.fill_absent(readings(spark, tables_dir))
-    filled = sequence.forward_fill(rows, CHANNELS)
+    rows = stats.fill_absent(readings_once(spark, tables_dir, *ID, *features), {c: CHANNEL_DEFAULTS[c] for c in features})
+    filled = staged(sequence.forward_fill(rows, features), "filled-readings")
     return stats.fill_with_well_mean(filled, features)
 
 
 def discharge_pressure_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-model run for discharge pressure over filled readings."""
     rows = _single_model_inputs(spark, tables_dir, DP_FEATURES)
-    return predict_discharge_pressure(spark, tables_dir, rows, "prediction").select("reading_id", "well", "reading_time", "prediction")
+    return knn.predict_all(rows, [pressure_model(spark, tables_dir, "prediction")], impute=False).select(*ID, "prediction")
 
 
 def virtual_rate_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-model run for virtual rate over filled readings."""
     rows = _single_model_inputs(spark, tables_dir, RATE_FEATURES)
-    return predict_virtual_rate(spark, tables_dir, rows, "prediction").select("reading_id", "well", "reading_time", "prediction")
+    return knn.predict_all(rows, [rate_model(spark, tables_dir, "prediction")], impute=False).select(*ID, "prediction")
 
 
 def notebook_window_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,18 +351,24 @@ FROM ({_KEYED_WINDOWS}) w JOIN ({_classified_sql(_KEYED_WINDOWS)}) c USING (_wke
 LEFT JOIN status_codes s ON s.code = c.model_code
 """
 
-WINDOW_STATUS_APP_SQL = f"""
+
+def app_status_sql(keyed_windows: str) -> str:
+    """The app's final status of windows given with their features and a key."""
+    return f"""
 SELECT x.well, x.window_start, x.model_code::INTEGER AS model_code, x.code::INTEGER AS code, s.label AS status,
     s.advice AS recommendation,
     CASE x.code WHEN 11 THEN 'Rule: Shut-in (Amps & Frequency ~ 0)' WHEN 1 THEN 'Model: Low PI' ELSE '' END AS reason
 FROM (
     SELECT w.well, w.window_start, c.model_code,
         CASE WHEN {_APP_SHUT_IN} THEN 11 WHEN c.model_code = 1 THEN 1 ELSE 0 END AS code
-    FROM ({_KEYED_WINDOWS}) w JOIN ({_classified_sql(_KEYED_WINDOWS)}) c USING (_wkey)
+    FROM ({keyed_windows}) w JOIN ({_classified_sql(keyed_windows)}) c USING (_wkey)
 ) x
 LEFT JOIN status_codes s ON s.code = x.code
 """
 
+
+WINDOW_STATUS_APP_SQL = app_status_sql(_KEYED_WINDOWS)
+
 _NOTEBOOK_WINDOWS = f"""
 SELECT f.*, d.watercut, f.well || '|' || f.window_start::VARCHAR AS _wkey
 FROM ({WINDOW_FEATURES_VARIES_SQL}) f
@@ -317,3 +385,43 @@ FROM (
 ) x
 LEFT JOIN status_codes s ON s.code = x.code
 """
+
+MODEL_ERROR_BY_WELL_SQL = f"""
+WITH p AS (
+    SELECT 'discharge_pressure' AS model, well, discharge_pressure AS y, predicted_discharge_pressure AS e FROM ({ACTUAL_VS_PREDICTED_SQL})
+    UNION ALL
+    SELECT 'virtual_rate', well, rate, predicted_virtual_rate FROM ({ACTUAL_VS_PREDICTED_SQL})
+), m AS (SELECT *, avg(y) OVER (PARTITION BY model, well) AS mean_y FROM p WHERE y IS NOT NULL)
+SELECT model, well, count(*) AS n, avg(e - y) AS bias, avg(abs(e - y)) AS mae, sqrt(avg((e - y) * (e - y))) AS rmse,
+    CASE WHEN min(y) < max(y) THEN 1 - sum((e - y) * (e - y)) / sum((y - mean_y) * (y - mean_y)) END AS r2
+FROM m GROUP BY model, well
+"""
+
+_FALLBACK_INPUTS = f"""
+SELECT r.reading_id, r.well, r.reading_time,
+    coalesce(amps, avg(amps) OVER w, 0.0) AS amps, coalesce(freq, avg(freq) OVER w, 0.0) AS freq,
+    coalesce(intake_pressure, avg(intake_pressure) OVER w, 0.0) AS intake_pressure,
+    CASE WHEN count(r.discharge_pressure) OVER w = 0 THEN p.predicted_discharge_pressure
+         ELSE coalesce(r.discharge_pressure, avg(r.discharge_pressure) OVER w) END AS discharge_pressure,
+    count(amps) OVER w + count(freq) OVER w + count(intake_pressure) OVER w + count(r.discharge_pressure) OVER w AS n_known
+FROM ({CLEAN_READINGS_SQL}) r JOIN ({KNN_DISCHARGE_PRESSURE_SQL}) p USING (reading_id)
+WINDOW w AS (PARTITION BY r.well)
+"""
+
+RATE_WITH_INPUT_FALLBACKS_SQL = f"""
+WITH i AS ({_FALLBACK_INPUTS}),
+p AS (SELECT _key AS reading_id, avg(_target) AS predicted FROM ({_knn_sql("SELECT * FROM i", "reading_id", "rate_examples", RATE_FEATURES, "rate")}) GROUP BY _key)
+SELECT i.reading_id, i.well, i.reading_time, i.discharge_pressure AS discharge_pressure_used,
+    CASE WHEN n_known > 0 THEN p.predicted END AS predicted_virtual_rate
+FROM i JOIN p USING (reading_id)
+"""
+
+KNN_BLOCKED_SCORING_SQL = f"""
+WITH w AS (SELECT *, well || '|' || window_start::VARCHAR AS _wkey FROM ({IMPUTE_WINDOW_SLOPES_SQL})),
+nn AS ({_knn_sql("SELECT * FROM w", "_wkey", "failure_archive", SLOPE_COLUMNS, "label")}),
+votes AS (SELECT _key, _target, count(*) AS n FROM nn GROUP BY ALL),
+best AS (SELECT _key, _target AS label FROM votes QUALIFY row_number() OVER (PARTITION BY _key ORDER BY n DESC, _target) = 1),
+closest AS (SELECT * FROM nn QUALIFY row_number() OVER (PARTITION BY _key ORDER BY _d, example_id) = 1)
+SELECT w.well, w.window_start, b.label::INTEGER AS model_code, s.label AS model_status, c.example_id AS nearest_id, sqrt(c._d) AS nearest_distance
+FROM w JOIN best b ON b._key = w._wkey JOIN closest c ON c._key = w._wkey LEFT JOIN status_codes s ON s.code = b.label
+"""

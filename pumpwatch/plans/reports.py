@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.time import ntz
 from pumpwatch.operators import reports, rollup, rules, windows
 from pumpwatch.plans.common import raw_readings, readings, table
+from pumpwatch.session import staged
 from pumpwatch.sources.readings import analysis_readings
 from pumpwatch.plans.status import (
     RULE_WINDOW_STATUS_SQL,
@@ -107,7 +108,7 @@ def statuses_on_day(spark: SparkSession, tables_dir: str, day: dt.date = REPORT_
 def slopes_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each report request, the window slopes of its well within its time range."""
     requests = reports.parse_requests(table(spark, tables_dir, "zoom_requests"))
-    slopes = windows.window_slopes(readings(spark, tables_dir)).drop("n_readings")
+    slopes = staged(windows.window_slopes(readings(spark, tables_dir)).drop("n_readings"), "window-slopes")
     return reports.windows_in_range(requests, slopes).select("request_id", "well", "window_start", *SLOPE_COLUMNS)
 
 
@@ -116,18 +117,8 @@ def bands_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = reports.parse_requests(table(spark, tables_dir, "zoom_requests")).where(
         F.col("lo").isNotNull() & F.col("hi").isNotNull()
     )
-    feats = windows.window_features(readings(spark, tables_dir))
-    statuses = rules.rule_status(rules.with_watercut(feats, day_watercut(table(spark, tables_dir, "production"))))
-    ev = rollup.events(rollup.dominant_status(statuses))
-    # Each request meets only the events of the days its range can touch: a
-    # block ending at or after lo starts no earlier than lo - 3 hours.
-    first_day = F.to_date(F.col("lo") - F.expr(f"INTERVAL {rollup.BLOCK_HOURS} HOURS"))
-    request_days = requests.withColumn("_day", F.explode(F.sequence(first_day, F.to_date("hi"))))
-    bands = (
-        request_days.join(ev.withColumnRenamed("day", "_day"), ["well", "_day"])
-        .where((F.col("block_end") >= F.col("lo")) & (F.col("block_start") <= F.col("hi")))
-        .drop("_day")
-    )
+    feats, dominant = _features_and_blocks(spark, tables_dir)
+    bands = reports.bands_in_range(requests, rollup.events(dominant))
     slopes = feats.select("well", "window_start", F.greatest(*SLOPE_COLUMNS).alias("_top"))
     top = (
         reports.windows_in_range(requests.withColumn("valid", F.col("lo") <= F.col("hi")), slopes, whole_well_when_unranged=False)
@@ -145,24 +136,30 @@ def bands_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _features_and_blocks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Window features and dominant rule statuses of the 3-hour blocks, each worked out once."""
+    feats = staged(windows.window_features(readings(spark, tables_dir)), "window-features")
+    statuses = rules.rule_status(rules.with_watercut(feats, day_watercut(table(spark, tables_dir, "production"))))
+    return feats, staged(rollup.dominant_status(statuses), "blocks")
+
+
 def slope_series_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One chart document per well: window times, slope series and event bands."""
-    feats = windows.window_features(readings(spark, tables_dir))
-    statuses = rules.rule_status(rules.with_watercut(feats, day_watercut(table(spark, tables_dir, "production"))))
-    return reports.slope_series_document(feats.select("well", "window_start", *SLOPE_COLUMNS), rollup.dominant_status(statuses))
+    feats, dominant = _features_and_blocks(spark, tables_dir)
+    return reports.slope_series_document(feats.select("well", "window_start", *SLOPE_COLUMNS), dominant)
 
 
 def well_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole report of each well in one row.
 
     Block and event counts, the status distribution, the recommendation text,
-    the chart document, daily event counts and the status preview, each
-    computed once from the same window statuses.
+    the chart document, daily event counts, the status preview and, where a time
+    range was requested for the well, the slopes and event bands of the last one.
+    All parts come from window features and blocks that are worked out once.
     """
-    feats = windows.window_features(readings(spark, tables_dir))
+    feats, dom = _features_and_blocks(spark, tables_dir)
     vocabulary = table(spark, tables_dir, "status_codes")
     statuses = rules.rule_status(rules.with_watercut(feats, day_watercut(table(spark, tables_dir, "production"))))
-    dom = rollup.dominant_status(statuses)
     blocks = dom.groupBy("well").agg(
         F.count(F.lit(1)).alias("n_blocks"),
         F.count(F.when(F.col("dominant_status") != rollup.RUNNING_LABEL, 1)).alias("n_event_blocks"),
@@ -181,7 +178,16 @@ def well_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("window_start", "code", "status", F.col("advice").alias("recommendation")))).alias("preview"))
     )
     summary = rollup.recommendation_summary(dom, vocabulary)
-    chart = reports.slope_series_document(feats.select("well", "window_start", *SLOPE_COLUMNS), dom)
+    slopes = feats.select("well", "window_start", *SLOPE_COLUMNS)
+    chart = reports.slope_series_document(slopes, dom)
+    asked = reports.latest_ranges(reports.parse_requests(table(spark, tables_dir, "zoom_requests")))
+    points = F.array_sort(F.collect_list(F.struct("window_start", *SLOPE_COLUMNS)))
+    bands = F.array_sort(F.collect_list(F.struct("block_start", "block_end", "status")))
+    zoom = (
+        asked.join(reports.windows_in_range(asked, slopes).groupBy("well").agg(points.alias("points")), "well", "left")
+        .join(reports.bands_in_range(asked, rollup.events(dom)).groupBy("well").agg(bands.alias("bands")), "well", "left")
+        .select("well", F.struct("request_id", "lo", "hi", "points", "bands").alias("requested_range"))
+    )
     return (
         blocks.join(distribution, "well", "left")
         .join(summary, "well", "left")
@@ -189,6 +195,7 @@ def well_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(daily, "well", "left")
         .join(chart, "well", "left")
         .join(preview, "well", "left")
+        .join(zoom, "well", "left")
         .withColumn("summary", F.coalesce(F.col("summary"), F.lit("")))
     )
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution with skew splitting and
 # partition coalescing, and no web UI.
@@ -79,3 +79,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="pumpwatch-")
         spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return f"{root.rstrip('/')}/pumpwatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared working folder and read back.
+
+    For a table that several branches of a job read: its lineage ends here, and each
+    branch scans only the columns it uses.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

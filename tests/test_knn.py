@@ -39,7 +39,9 @@ def test_scoring_matches_brute_force_with_ties(spark, classify, monkeypatch):
         assert got[rid] == pytest.approx(w)
     # The blocked strategy for model tables above the broadcast limit gives the same answer.
     monkeypatch.setattr(knn, "BROADCAST_LIMIT", 16)
-    blocked = {r["reading_id"]: r["p"] for r in knn.predict(df, examples, ["a", "b"], target, "p", k=5, classify=classify, row_groups=3).collect()}
+    monkeypatch.setattr(knn, "BLOCK_EXAMPLES", 16)
+    monkeypatch.setattr(knn, "GROUP_ROWS", (7, 7))
+    blocked = {r["reading_id"]: r["p"] for r in knn.predict(df, examples, ["a", "b"], target, "p", k=5, classify=classify).collect()}
     assert blocked.keys() == got.keys()
     for rid in got:
         assert blocked[rid] == pytest.approx(got[rid])
@@ -69,3 +71,35 @@ def test_model_table_round_trip(spark, small_tables):
     assert table.count() == examples.where("model = 'discharge_pressure'").count()
     rows = spark.createDataFrame([(1, "W", 40.0, 300.0, 150.0, 180.0, 0.5)], "reading_id long, well string, amps double, intake_pressure double, intake_temp double, motor_temp double, vibration double")
     assert knn.predict(rows, table, order, "target", "p", k=k).first()["p"] is not None
+
+
+def test_long_example_lists_give_the_same_neighbours():
+    rng = np.random.default_rng(5)
+    examples = np.round(rng.normal(0, [50, 1, 5], (20_000, 3)), 1)  # rounding makes ties
+    rows = np.vstack([np.round(rng.normal(0, [60, 2, 5], (70, 3)), 1), [[1e6, 0, 0], [np.nan, 0, 0]]])
+    idx, d = knn.nearest(rows, examples, 5)
+    every = knn.squared_distances(rows, examples)
+    want = np.argsort(every, axis=1, kind="stable")[:, :5]
+    assert idx[:-1].tolist() == want[:-1].tolist()
+    assert d[:-1].tolist() == np.take_along_axis(every, want, axis=1)[:-1].tolist()
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 1])
+def test_scoring_failures_raise_or_give_zeros(spark, monkeypatch, limit):
+    def broken(*_):
+        raise ArithmeticError("made to fail")
+
+    monkeypatch.setattr(knn, "BROADCAST_LIMIT", limit)
+    monkeypatch.setattr(knn, "squared_distances", broken)
+    examples = spark.createDataFrame([(1, 0.0, 1.0), (2, 1.0, 3.0)], "example_id long, a double, t double")
+    df = spark.createDataFrame([(1, "W", 1.0)], "reading_id long, well string, a double")
+    assert [r["p"] for r in knn.predict(df, examples, ["a"], "t", "p", k=1, on_error="zero").collect()] == [0.0]
+    with pytest.raises(Exception, match="made to fail"):
+        knn.predict(df, examples, ["a"], "t", "p", k=1).collect()
+
+
+def test_two_models_are_scored_in_one_pass(spark, small_tables):
+    from pumpwatch.plans import models
+
+    plan = models.actual_vs_predicted(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "MapInPandas" not in plan

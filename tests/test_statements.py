@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from pumpwatch.plans import cleaning, exports, ingest, models, quality, reports, status, summary, validation, windows
+from pumpwatch.plans import cleaning, exports, fleet, ingest, models, quality, reports, status, summary, validation, windows
 from tests.oracle import compare, duckdb_result
 
 KEYS = {
@@ -86,9 +86,15 @@ KEYS = {
     "unregistered_wells": "well",
     "well_daily_summary": "well,day",
     "pump_run_episodes": "well,run_start",
+    "model_error_by_well": "model,well",
+    "rate_with_input_fallbacks": "reading_id",
+    "late_reading_revisions": "well,day",
+    "fleet_status_board": "well",
+    "deferred_production": "well,day",
+    "vibration_rise_watch": "well,day",
 }
 
-MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality, summary]
+MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality, summary, fleet]
 
 
 def job_and_statement(name):

@@ -6,9 +6,10 @@ import math
 
 import numpy as np
 
-from pumpwatch.plans import cleaning, flows, ingest, quality, reports
+from pumpwatch.plans import cleaning, flows, ingest, models, quality, reports
 from pumpwatch.plans.common import readings
 from pumpwatch.schema import CHANNELS
+from tests.oracle import compare, duckdb_result
 
 
 def test_approx_percentiles_within_rank_bound(spark, odd_tables):
@@ -45,14 +46,15 @@ def test_unregistered_wells_on_odd(spark, odd_tables):
     assert set(got) == want
 
 
-def test_full_analysis_reports_every_window(spark, small_tables):
-    out = flows.full_analysis(spark, small_tables)
-    windows = reports.dominant_status_3h  # the report roll-up reads the same windows
-    rows = out.collect()
-    assert rows and {r["status"] for r in rows} <= {"Running", "Low PI", "Shut-in"}
-    assert len({(r["well"], r["window_start"]) for r in rows}) == len(rows)
-    assert all(r["n_readings"] >= 1 for r in rows)
-    assert windows is not None
+def test_full_analysis_statuses(spark, small_tables):
+    columns = ["well", "window_start", "model_code", "code", "status", "recommendation", "reason"]
+    got = flows.full_analysis(spark, small_tables).select(*columns).toPandas()
+    assert not compare(got, duckdb_result(flows.FULL_ANALYSIS_STATUSES_SQL, small_tables), ["well", "window_start"])
+
+
+def test_windows_classified_from_the_archive(spark, small_tables):
+    got = models.knn_blocked_scoring(spark, small_tables).toPandas()
+    assert not compare(got, duckdb_result(models.KNN_BLOCKED_SCORING_SQL, small_tables), ["well", "window_start"])
 
 
 def test_notebook_analysis_blocks(spark, small_tables):
@@ -70,6 +72,13 @@ def test_well_report_one_row_per_well(spark, small_tables):
     for r in rows:
         assert r["n_blocks"] >= r["n_event_blocks"] >= r["n_shut_in_blocks"]
         assert len(r["times"]) == len(r["a"]) == len(r["r"])
+    in_range = {}
+    for s in reports.slopes_in_range(spark, small_tables).collect():
+        in_range.setdefault(s["request_id"], []).append(s["window_start"])
+    ranges = [r["requested_range"] for r in rows if r["requested_range"]]
+    assert ranges
+    for asked in ranges:
+        assert [p["window_start"] for p in asked["points"] or []] == sorted(in_range.get(asked["request_id"], []))
 
 
 def test_stage_rerun_replaces_only_recomputed_wells(spark, small_tables):
