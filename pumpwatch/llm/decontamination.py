@@ -90,12 +90,15 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
 
     Rows with a null key are never matched and stay as they are.
     """
-    found = hits(docs, benchmark, key, text, **columns).select(F.col(key).alias("_hit"), F.col("spans").alias("_spans"))
+    found = hits(docs, benchmark, key, text, **columns).select(F.col(key).alias("hit"), "spans")
     if not spans_only:
-        return docs.join(found, docs[key] == found["_hit"], "left_anti")
-    pieces = F.regexp_extract_all(F.col(text), F.lit(WORD_WITH_TAIL), F.lit(0))
-    outside = lambda i: ~F.exists("_spans", lambda s: (i + 1 >= s["at"]) & (i + 1 < s["at"] + s["width"]))
-    head = F.regexp_extract(text, "^" + BETWEEN_WORDS, 0)
+        return docs.join(found, docs[key] == found["hit"], "left_anti")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))  # apart from the columns used here
+    content = F.col("doc")[text]
+    pieces = F.regexp_extract_all(content, F.lit(WORD_WITH_TAIL), F.lit(0))
+    outside = lambda i: ~F.exists("spans", lambda s: (i + 1 >= s["at"]) & (i + 1 < s["at"] + s["width"]))
+    head = F.regexp_extract(content, "^" + BETWEEN_WORDS, 0)
     cut = F.concat(head, F.array_join(F.filter(pieces, lambda piece, i: outside(i)), ""))
-    joined = docs.join(found, docs[key] == found["_hit"], "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNotNull(), cut).otherwise(F.col(text))).select(*docs.columns)
+    left = F.when(F.col("spans").isNotNull(), cut).otherwise(content).alias(text)
+    joined = whole.join(found, F.col("doc")[key] == F.col("hit"), "left")
+    return joined.select(*[left if c == text else F.col("doc")[c].alias(c) for c in docs.columns])

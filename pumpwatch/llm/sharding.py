@@ -132,17 +132,17 @@ def shard(rows: DataFrame, group: Column, size: Column, key: Column, shards: int
     Rows equal in ``group`` share a shard. ``size`` is above 0; ``key`` spreads the
     numbering of a large shard over tasks. With fewer groups than shards, some stay empty.
     """
-    placed = checkpointed(rows.withColumns({"_place": place_of(group), "_size": size}))
-    groups = checkpointed(placed.groupBy(F.col("_place").alias("place")).agg(F.sum("_size").alias("size")))
+    kept = F.struct(*[c for c in rows.columns if c not in ("shard", "slot")])  # apart from the columns used here
+    placed = checkpointed(rows.select(kept.alias("row"), place_of(group).alias("place"), size.alias("size"), key.alias("key")))
+    groups = checkpointed(placed.groupBy("place").agg(F.sum("size").alias("size")))
     starts = shard_starts(groups, shards)
-    number = sum(((F.col("_place") >= F.lit(start)).cast("int") for start in starts), F.lit(0))
+    number = sum(((F.col("place") >= F.lit(start)).cast("int") for start in starts), F.lit(0))
     dealt = placed.withColumn("shard", number)
-    counts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / NUMBERED_TOGETHER).alias("_parts"))
-    dealt = dealt.join(F.broadcast(counts), "shard").withColumn("_part", F.pmod(F.xxhash64(key), F.col("_parts")))
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    filled = dealt.groupBy("shard", "_part").agg(F.count("*").alias("_n"))
-    offsets = filled.select("shard", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_place", key))
-    numbered = dealt.withColumn("_within", within).join(offsets, ["shard", "_part"])
-    kept = [c for c in rows.columns if c not in ("shard", "slot")]
-    return numbered.select(*kept, "shard", (F.col("_before") + F.col("_within") - 1).alias("slot"))
+    counts = dealt.groupBy("shard").agg(F.ceil(F.count("*") / NUMBERED_TOGETHER).alias("parts"))
+    dealt = dealt.join(F.broadcast(counts), "shard").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    filled = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))
+    offsets = filled.select("shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("place", "key"))
+    numbered = dealt.withColumn("within", within).join(offsets, ["shard", "part"])
+    return numbered.select("row.*", "shard", (F.col("before") + F.col("within") - 1).alias("slot"))

@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from pumpwatch.llm import decontamination
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -68,6 +70,14 @@ def test_removal_of_texts_and_of_spans(spark):
         assert n_hit or cut[i] == text
 
 
+def test_columns_named_like_those_used_inside_stay(spark):
+    docs, texts, benchmark, _ = _tables(spark)
+    named = docs.withColumns({n: F.lit(n) for n in ("hit", "spans", "doc", "key", "gram")})
+    for spans_only in (False, True):
+        rows = decontamination.remove_contaminated(named, benchmark, spans_only=spans_only).collect()
+        assert rows and all((r["hit"], r["spans"], r["doc"]) == ("hit", "spans", "doc") for r in rows)
+
+
 def test_empty_tables(spark):
     docs, texts, benchmark, _ = _tables(spark)
     assert decontamination.hits(docs, benchmark.limit(0)).count() == 0

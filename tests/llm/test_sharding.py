@@ -48,3 +48,10 @@ def test_largest_shard_is_as_small_as_possible(spark, monkeypatch, n, shards, ho
 def test_empty_table(spark):
     table = spark.createDataFrame([], "id long, grp string, bytes long")
     assert sharding.shard(table, F.col("grp"), F.col("bytes"), F.col("id"), 4).count() == 0
+
+
+def test_columns_named_like_those_used_inside_stay(spark):
+    names = ["place", "size", "key", "part", "parts", "within", "row"]
+    table = spark.createDataFrame([(i, *names) for i in range(20)], "id long, " + ", ".join(f"{n} string" for n in names))
+    rows = sharding.shard(table, F.col("id"), F.lit(1), F.col("id"), 3).collect()
+    assert len(rows) == 20 and all([r[n] for n in names] == names for r in rows)
