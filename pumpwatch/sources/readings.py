@@ -48,7 +48,7 @@ def with_channels_cleaned(df: DataFrame) -> DataFrame:
     return df.withColumns({c: nan_to_null(F.col(c)) for c in CHANNELS})
 
 
-def analysis_readings(raw: DataFrame) -> DataFrame:
+def analysis_readings(raw: DataFrame, identity: tuple[str, ...] = ("reading_id",)) -> DataFrame:
     """Readings for analytics: usable time, NaN as null, each reading id once.
 
     A reading delivered more than once is taken from its first-loaded copy
@@ -56,24 +56,27 @@ def analysis_readings(raw: DataFrame) -> DataFrame:
     analytics agree with the clean table even where a resent copy differs.
     """
     values = [c for c in READING_COLUMNS if c not in ("source_file", "loaded_at")]
-    return clean_readings(raw).select(*values)
+    return clean_readings(raw, identity).select(*values)
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """One row per reading id: the copy loaded first (ties: smallest source_file).
+def first_deliveries(raw: DataFrame, identity: tuple[str, ...] = ("reading_id",)) -> DataFrame:
+    """One row per reading: the copy loaded first (ties: smallest source_file).
+
+    Rows that agree in ``identity`` are copies of one reading. The id alone tells
+    readings apart unless it was derived from a hash, as it is for uploaded files.
 
     A rank per reading id rather than an aggregate of whole rows: the planner
     limits each map partition to one row per id before the shuffle and prunes
     every column the caller does not use.
     """
-    first = Window.partitionBy("reading_id").orderBy("loaded_at", "source_file")
+    first = Window.partitionBy(*identity).orderBy("loaded_at", "source_file")
     ranked = raw.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
     return with_channels_cleaned(ranked).select(*READING_COLUMNS)
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def clean_readings(raw: DataFrame, identity: tuple[str, ...] = ("reading_id",)) -> DataFrame:
     """The clean readings table: first deliveries of readings with a usable time."""
-    return first_deliveries(raw.where(F.col("reading_time").isNotNull()))
+    return first_deliveries(raw.where(F.col("reading_time").isNotNull()), identity)
 
 
 def quarantined(raw: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """A restartable stream job over arriving sensor readings.
 
-Readings arrive as files in load order. Each micro-batch is handled by
+Readings arrive as files in load order: a micro-batch takes every file that is
+there, so an arrival of several files has to be complete before the stream is
+triggered for it. Each micro-batch is handled by
 ``foreachBatch`` with outputs written under the micro-batch id, replacing
 only that batch's partition, so a batch replayed after a restart rewrites
 the same rows and nothing is lost or counted twice. Spark's checkpoint
@@ -11,7 +13,8 @@ Per micro-batch the job
 * quarantines rows without a reading time;
 * keeps the first-loaded copy of each new reading and drops copies of
   readings already stored from the last ``redelivery_days`` of loads
-  (appending the rest to the clean table);
+  (appending the rest to the clean table, which is partitioned by micro-batch
+  and day of reading, so that later steps read only the batches and days they need);
 * advances the stream clock, the latest load time seen so far;
 * closes the 30-minute windows whose lateness limit has passed by the new
   clock, computing their means and slopes from the readings loaded no later
@@ -31,21 +34,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from pumpwatch.functions.time import ntz
 from pumpwatch.operators import rollup, rules, windows
 from pumpwatch.schema import READINGS_SCHEMA
 from pumpwatch.sources.production import day_watercut
-from pumpwatch.sources.readings import READING_COLUMNS, clean_readings, quarantined
+from pumpwatch.sources.readings import READING_COLUMNS, clean_readings, quarantined, write_partitioned
 
 WINDOW = dt.timedelta(minutes=30)
 DAY = dt.timedelta(days=1)
 FAR_FUTURE = dt.datetime(9999, 1, 1)
+CLEAN_SCHEMA = StructType([*READINGS_SCHEMA.fields, StructField("batch", LongType()), StructField("reading_day", DateType())])
 
 
-def readings_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def readings_stream(spark: SparkSession, source: str) -> DataFrame:
     """Stream of raw readings from the Parquet files arriving under ``source`` (a path or glob)."""
-    return spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    return spark.readStream.schema(READINGS_SCHEMA).parquet(source)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -83,12 +88,12 @@ class ReadingsStreamJob:
             quarantined(raw).write.mode("overwrite").parquet(self.path(f"quarantine/batch={batch_id}"))
             fresh = clean_readings(raw)
             loads = raw.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-            earlier = _read_batches(spark, self.path("clean"), batch_id)
-            if earlier is not None and loads["lo"] is not None:
-                horizon = loads["lo"] - dt.timedelta(days=self.redelivery_days)
-                seen = earlier.where(F.col("loaded_at") >= ntz(horizon)).select("reading_id")
-                fresh = fresh.join(seen, "reading_id", "left_anti")
-            fresh.write.mode("overwrite").parquet(self.path(f"clean/batch={batch_id}"))
+            if loads["lo"] is not None:
+                seen = self._loaded_since(spark, loads["lo"] - dt.timedelta(days=self.redelivery_days), batch_id)
+                if seen is not None:
+                    fresh = fresh.join(seen, "reading_id", "left_anti")
+            by_day = fresh.withColumn("reading_day", F.to_date("reading_time"))
+            write_partitioned(by_day, self.path(f"clean/batch={batch_id}"), "reading_day")
 
             previous = self._clock(spark, batch_id)
             clock = max([t for t in (previous, loads["hi"]) if t is not None], default=None)
@@ -100,6 +105,24 @@ class ReadingsStreamJob:
         finally:
             raw.unpersist()
 
+    def _clean(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(CLEAN_SCHEMA).parquet(self.path("clean"))
+
+    def _loaded_since(self, spark: SparkSession, horizon: dt.datetime, batch_id: int) -> DataFrame | None:
+        """Ids stored before this micro-batch from loads since ``horizon``, or None without any.
+
+        The clock never goes back, so the micro-batches before the first whose clock has
+        reached ``horizon`` hold only older loads and are not read.
+        """
+        clocks = _read_batches(spark, self.path("_clock"), batch_id)
+        if clocks is None:
+            return None
+        first = clocks.where(F.col("clock") >= ntz(horizon)).agg(F.min("batch")).first()[0]
+        if first is None:
+            return None
+        recent = F.col("batch").between(first, batch_id - 1) & (F.col("loaded_at") >= ntz(horizon))
+        return self._clean(spark).where(recent).select("reading_id")
+
     def _clock(self, spark: SparkSession, batch_id: int | None) -> dt.datetime | None:
         clocks = _read_batches(spark, self.path("_clock"), batch_id)
         if clocks is None:
@@ -110,17 +133,18 @@ class ReadingsStreamJob:
 
     def _close(self, spark: SparkSession, after: dt.datetime | None, upto: dt.datetime, tag: str) -> None:
         """Close the windows (and days) whose lateness limit falls in [after, upto)."""
-        clean = spark.read.parquet(self.path("clean")).select(*READING_COLUMNS)
         limit = self.lateness + WINDOW
         start = F.window("reading_time", "30 minutes").start
         closes = start + F.lit(limit)
         due = closes < ntz(upto)  # readings loaded at the clock's own time may still follow
         if after is not None:
             due = due & (closes >= ntz(after))
-        lo = (after - limit - WINDOW) if after is not None else None
-        rows = clean.where(F.col("reading_time") <= ntz(upto - self.lateness))
-        if lo is not None:
-            rows = rows.where(F.col("reading_time") >= ntz(lo))
+        last = upto - self.lateness
+        in_reach = (F.col("reading_time") <= ntz(last)) & (F.col("reading_day") <= F.lit(last.date()))
+        if after is not None:
+            first = after - limit - WINDOW
+            in_reach = in_reach & (F.col("reading_time") >= ntz(first)) & (F.col("reading_day") >= F.lit(first.date()))
+        rows = self._clean(spark).where(in_reach).select(*READING_COLUMNS)
         counted = rows.where(due & (F.col("loaded_at") <= closes))
         if self.windows or self.production is not None:
             stats = windows.window_aggregates(counted, variation=True).persist()
@@ -163,4 +187,5 @@ class ReadingsStreamJob:
     # -- results ---------------------------------------------------------------------
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name)).drop("batch")
+        rows = self._clean(spark) if name == "clean" else spark.read.parquet(self.path(name))
+        return rows.drop("batch", "reading_day")
