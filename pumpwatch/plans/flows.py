@@ -14,9 +14,20 @@ from pumpwatch.functions.numeric import format_fixed, is_zero
 from pumpwatch.functions.time import format_timestamp
 from pumpwatch.operators import knn, rollup, rules, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings_once, table
-from pumpwatch.plans.models import KNN_VIRTUAL_RATE_SQL, app_status_sql, classify, pressure_model, rate_model, with_label
+from pumpwatch.plans.models import (
+    BACKFILL_DISCHARGE_PRESSURE_SQL,
+    KNN_VIRTUAL_RATE_SQL,
+    app_status_sql,
+    classify,
+    knn_sql,
+    notebook_status_sql,
+    pressure_model,
+    rate_model,
+    with_label,
+)
+from pumpwatch.plans.reports import majority_sql
 from pumpwatch.plans.status import window_features_sql
-from pumpwatch.schema import CHANNELS, SLOPE_SHORT_CODES, SLOPES
+from pumpwatch.schema import CHANNELS, RATE_FEATURES, SLOPE_SHORT_CODES, SLOPES
 from pumpwatch.session import staged, work_dir
 from pumpwatch.sources.exports import write_status_csv
 from pumpwatch.sources.production import day_watercut
@@ -136,3 +147,23 @@ SELECT r.* REPLACE (v.virtual_rate AS rate) FROM ({CLEAN_READINGS_SQL}) r JOIN (
 FULL_ANALYSIS_STATUSES_SQL = app_status_sql(
     f"SELECT *, well || '|' || window_start::VARCHAR AS _wkey FROM ({window_features_sql(_RATED_READINGS)})"
 )
+
+# Complete readings of the notebook chain, discharge pressure back-filled.
+_COMPLETE_READINGS = f"""
+SELECT * FROM (
+    SELECT r.* REPLACE (b.discharge_pressure AS discharge_pressure)
+    FROM ({CLEAN_READINGS_SQL}) r JOIN ({BACKFILL_DISCHARGE_PRESSURE_SQL}) b USING (reading_id)
+)
+WHERE uwi IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in CHANNELS if c != 'rate')}
+"""
+
+_NOTEBOOK_READINGS = f"""
+SELECT r.* REPLACE (CASE WHEN amps = 0 AND freq = 0 THEN 0.0 ELSE p.rate END AS rate)
+FROM ({_COMPLETE_READINGS}) r JOIN (
+    SELECT _key AS reading_id, avg(_target) AS rate
+    FROM ({knn_sql(_COMPLETE_READINGS, 'reading_id', 'rate_examples', RATE_FEATURES, 'rate')}) GROUP BY _key
+) p USING (reading_id)
+"""
+
+# 3-hour statuses at the end of the notebook chain.
+NOTEBOOK_ANALYSIS_SQL = majority_sql(notebook_status_sql(window_features_sql(_NOTEBOOK_READINGS)))

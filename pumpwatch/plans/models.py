@@ -261,7 +261,7 @@ def notebook_window_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- DuckDB statements -----------------------------------------------------------
 
 
-def _knn_sql(rows_sql: str, key: str, examples: str, features: list[str], target: str, row_features: list[str] | None = None) -> str:
+def knn_sql(rows_sql: str, key: str, examples: str, features: list[str], target: str, row_features: list[str] | None = None) -> str:
     """k nearest examples of each row by squared distance summed in feature order, ties to the smaller id."""
     row_features = row_features or features
     dist = " + ".join(f"(r.{rf} - e.{f}) * (r.{rf} - e.{f})" for rf, f in zip(row_features, features))
@@ -277,8 +277,8 @@ def _imputed_sql(features: list[str]) -> str:
     return f"SELECT *, {cols} FROM ({CLEAN_READINGS_SQL})"
 
 
-_DP_NN = _knn_sql(_imputed_sql(DP_FEATURES), "reading_id", "dp_examples", DP_FEATURES, "discharge_pressure", [f"_in_{c}" for c in DP_FEATURES])
-_RATE_NN = _knn_sql(_imputed_sql(RATE_FEATURES), "reading_id", "rate_examples", RATE_FEATURES, "rate", [f"_in_{c}" for c in RATE_FEATURES])
+_DP_NN = knn_sql(_imputed_sql(DP_FEATURES), "reading_id", "dp_examples", DP_FEATURES, "discharge_pressure", [f"_in_{c}" for c in DP_FEATURES])
+_RATE_NN = knn_sql(_imputed_sql(RATE_FEATURES), "reading_id", "rate_examples", RATE_FEATURES, "rate", [f"_in_{c}" for c in RATE_FEATURES])
 
 KNN_DISCHARGE_PRESSURE_SQL = f"""
 WITH p AS (SELECT _key AS reading_id, avg(_target) AS predicted_discharge_pressure FROM ({_DP_NN}) GROUP BY _key)
@@ -326,7 +326,7 @@ _SLOPE_IMPUTED = ", ".join(f"coalesce({s}, avg({s}) OVER (PARTITION BY well), 0.
 
 
 def _classified_sql(windows_sql: str) -> str:
-    nn = _knn_sql(
+    nn = knn_sql(
         f"SELECT *, {_SLOPE_IMPUTED} FROM ({windows_sql})",
         "_wkey",
         "failure_examples",
@@ -369,23 +369,28 @@ LEFT JOIN status_codes s ON s.code = x.code
 
 WINDOW_STATUS_APP_SQL = app_status_sql(_KEYED_WINDOWS)
 
-_NOTEBOOK_WINDOWS = f"""
+
+def notebook_status_sql(features_sql: str) -> str:
+    """The notebook's status of every window of ``features_sql`` with at least two readings."""
+    windows = f"""
 SELECT f.*, d.watercut, f.well || '|' || f.window_start::VARCHAR AS _wkey
-FROM ({WINDOW_FEATURES_VARIES_SQL}) f
+FROM ({features_sql}) f
 LEFT JOIN ({DAY_WATERCUT_SQL}) d ON d.well = f.well AND d.prod_date = f.window_start::DATE
 WHERE f.n_readings >= 2
 """
-
-NOTEBOOK_WINDOW_STATUS_SQL = f"""
+    return f"""
 SELECT x.well, x.window_start, x.model_code::INTEGER AS model_code, x.code::INTEGER AS code, s.label AS status
 FROM (
     SELECT w.well, w.window_start, c.model_code,
         CASE WHEN {_FULL_WC} THEN 12 WHEN {_VARIATION_SHUT_IN} THEN 11 WHEN {_ELECTRICAL} THEN 10 ELSE c.model_code END AS code
-    FROM ({_NOTEBOOK_WINDOWS}) w JOIN ({_classified_sql(_NOTEBOOK_WINDOWS)}) c USING (_wkey)
+    FROM ({windows}) w JOIN ({_classified_sql(windows)}) c USING (_wkey)
 ) x
 LEFT JOIN status_codes s ON s.code = x.code
 """
 
+
+NOTEBOOK_WINDOW_STATUS_SQL = notebook_status_sql(WINDOW_FEATURES_VARIES_SQL)
+
 MODEL_ERROR_BY_WELL_SQL = f"""
 WITH p AS (
     SELECT 'discharge_pressure' AS model, well, discharge_pressure AS y, predicted_discharge_pressure AS e FROM ({ACTUAL_VS_PREDICTED_SQL})
@@ -410,7 +415,7 @@ WINDOW w AS (PARTITION BY r.well)
 
 RATE_WITH_INPUT_FALLBACKS_SQL = f"""
 WITH i AS ({_FALLBACK_INPUTS}),
-p AS (SELECT _key AS reading_id, avg(_target) AS predicted FROM ({_knn_sql("SELECT * FROM i", "reading_id", "rate_examples", RATE_FEATURES, "rate")}) GROUP BY _key)
+p AS (SELECT _key AS reading_id, avg(_target) AS predicted FROM ({knn_sql("SELECT * FROM i", "reading_id", "rate_examples", RATE_FEATURES, "rate")}) GROUP BY _key)
 SELECT i.reading_id, i.well, i.reading_time, i.discharge_pressure AS discharge_pressure_used,
     CASE WHEN n_known > 0 THEN p.predicted END AS predicted_virtual_rate
 FROM i JOIN p USING (reading_id)
@@ -418,7 +423,7 @@ FROM i JOIN p USING (reading_id)
 
 KNN_BLOCKED_SCORING_SQL = f"""
 WITH w AS (SELECT *, well || '|' || window_start::VARCHAR AS _wkey FROM ({IMPUTE_WINDOW_SLOPES_SQL})),
-nn AS ({_knn_sql("SELECT * FROM w", "_wkey", "failure_archive", SLOPE_COLUMNS, "label")}),
+nn AS ({knn_sql("SELECT * FROM w", "_wkey", "failure_archive", SLOPE_COLUMNS, "label")}),
 votes AS (SELECT _key, _target, count(*) AS n FROM nn GROUP BY ALL),
 best AS (SELECT _key, _target AS label FROM votes QUALIFY row_number() OVER (PARTITION BY _key ORDER BY n DESC, _target) = 1),
 closest AS (SELECT * FROM nn QUALIFY row_number() OVER (PARTITION BY _key ORDER BY _d, example_id) = 1)

@@ -218,11 +218,14 @@ FROM c
 QUALIFY row_number() OVER (PARTITION BY well, block_start ORDER BY n DESC, first_window) = 1
 """
 
-MAJORITY_STATUS_3H_SQL = f"""
+
+def majority_sql(statuses_sql: str) -> str:
+    """The notebook's status of 3-hour blocks over the window statuses of ``statuses_sql``."""
+    return f"""
 WITH c AS (
     SELECT well, time_bucket(INTERVAL '3 hours', window_start, TIMESTAMP '1970-01-01') AS block_start,
         status, count(*) AS n, min(window_start) AS first_window
-    FROM ({RULE_WINDOW_STATUS_SQL}) GROUP BY ALL
+    FROM ({statuses_sql}) GROUP BY ALL
 ), d AS (
     SELECT *, sum(n) OVER (PARTITION BY well, block_start::DATE, status) AS day_n FROM c
 ), b AS (
@@ -242,6 +245,9 @@ SELECT b.well, b.block_start, b.block_start + INTERVAL 3 HOUR AS block_end,
 FROM b LEFT JOIN lead USING (well, block_start)
 """
 
+
+MAJORITY_STATUS_3H_SQL = majority_sql(RULE_WINDOW_STATUS_SQL)
+
 DETECTED_EVENTS_SQL = f"""
 SELECT well, block_start, block_end, dominant_status AS status FROM ({_DOMINANT}) WHERE dominant_status <> 'Running'
 """

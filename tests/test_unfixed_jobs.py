@@ -58,10 +58,9 @@ def test_windows_classified_from_the_archive(spark, small_tables):
 
 
 def test_notebook_analysis_blocks(spark, small_tables):
-    blocks = flows.notebook_analysis(spark, small_tables).collect()
-    assert blocks
-    assert len({(b["well"], b["block_start"]) for b in blocks}) == len(blocks)
-    assert all(b["n_windows"] >= 1 for b in blocks)
+    blocks = flows.notebook_analysis(spark, small_tables).toPandas()
+    assert blocks["majority_status"].nunique() > 1
+    assert not compare(blocks, duckdb_result(flows.NOTEBOOK_ANALYSIS_SQL, small_tables), ["well", "block_start"])
 
 
 def test_well_report_one_row_per_well(spark, small_tables):
