@@ -114,22 +114,18 @@ def test_status_csv_keeps_text_exactly(spark):
         assert back[well]["Window_Start_Time"] == ts and back[well]["Prediction"] == code and back[well]["Reason"] == reason
 
 
-def test_jobs_read_a_prepared_clean_table(spark, small_tables):
+def test_jobs_read_the_readings_not_a_stale_clean_copy_beside_them(spark, small_tables):
     import shutil
 
-    from pumpwatch.plans import common, windows as window_jobs
+    from pumpwatch.plans import windows as window_jobs
     from pumpwatch.sources.readings import ingest_readings
 
-    folder = tempfile.mkdtemp(prefix="prepared-")
-    for name in ("readings", "production", "status_codes"):
-        shutil.copy(os.path.join(small_tables, f"{name}.parquet"), folder)
+    folder = tempfile.mkdtemp(prefix="stale-")
+    shutil.copy(os.path.join(small_tables, "readings.parquet"), folder)
     raw = read_readings(spark, os.path.join(folder, "readings.parquet"))
-    before = sorted(tuple(r) for r in window_jobs.window_slopes(spark, folder).collect())
-    ingest_readings(raw, os.path.join(folder, common.CLEAN_TABLE), os.path.join(folder, "quarantine"))
-    after = sorted(tuple(r) for r in window_jobs.window_slopes(spark, folder).collect())
-    assert len(before) == len(after)
-    for a, b in zip(before, after):
-        assert a[:3] == b[:3]
+    before = sorted(tuple(r)[:3] for r in window_jobs.window_slopes(spark, folder).collect())
+    ingest_readings(raw.where("reading_id % 2 = 0"), os.path.join(folder, "clean_readings"), os.path.join(folder, "quarantine"))
+    assert before and before == sorted(tuple(r)[:3] for r in window_jobs.window_slopes(spark, folder).collect())
 
 
 def test_readings_that_arrive_later_in_a_loaded_batch_are_loaded(spark):
