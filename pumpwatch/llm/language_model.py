@@ -1,46 +1,44 @@
 """Log-probabilities of texts under a word n-gram model run as a weighted backoff automaton.
 
-Tokens are words and one end of text. The model is a smoothed backoff model:
-
-* every training word has its discounted share; the discounted mass is the share of
-  the one token that stands for all unseen words;
-* pairs and triples of words get probabilities of their own if they make up at least
-  ``KEPT_SHARE`` of the training tokens. Shares add up to one, so there are at most
-  1 / ``KEPT_SHARE`` of each, however large the corpus, and they fit in any worker.
-
-States of the automaton are the contexts of kept n-grams. An arc leads to the longest
-state that its words end in; a failure arc carries the backoff weight to the next
-shorter context, and at the root every word has an arc. Weights count from the
-word's log-probability at the root, so one left-to-right pass carries the state and
-adds up only what the contexts change.
-
-The vocabulary grows with the corpus and is never sent whole to one place: texts
-are dealt into blocks of bounded size, and a block meets only the counts of the words
-that occur in it.
+Tokens are words and one end of text. Every word, pair and triple of words in the
+training texts is part of the model, however rare, so the model grows with the corpus.
+
+States of the automaton are the last two words, the last word alone, and the root. A
+state that was seen ``t`` times has an arc for each word that followed it, and a failure
+arc of weight ``spare(t)`` to the next shorter state. An arc's weight is the word's share
+among the followers times the rest of the mass, plus what the failure arc gives the
+word, so the weights of a state add up to one. At the root every word has its
+discounted count; the discounted mass is that of the one token that stands for all
+unseen words. A state depends on two words only, so all tokens of a block of texts take
+their step at once.
+
+No place gets the whole model. Texts are dealt into blocks of bounded size. A block
+sends the codes of its n-grams, dealt by code into ranges, with their counts in its
+training texts; each range adds up the counts of all blocks and answers every block for
+the n-grams that it holds. A code is the order of the n-gram and a 54-bit hash.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+import zlib
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pumpwatch.llm.staging import staged
 from pumpwatch.llm.text import text_bytes
 
 BLOCK_BYTES = 16 << 20
-KEPT_SHARE = 1e-5
-DISCOUNT = 0.5  # of the counts of kept pairs and triples
-ID_BITS = 20  # 1 / KEPT_SHARE words fit
+HASH_BITS = 54
+LEAST_RANGES = 64  # of the n-grams of each order
 END = b""  # no word is empty
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+SPARE_SCALE = 0.2  # this and the power give held-out texts the highest probability
+SPARE_POWER = 0.2
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -48,112 +46,87 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def _block_counts(block: pd.DataFrame) -> pd.DataFrame:
-    """Count of each token of a block in its training texts; 0 for tokens of the other texts alone."""
-    counts: Counter = Counter()
-    for text in block["text"][block["train"]]:
-        counts.update(tokens(text))
-    for text in block["text"][~block["train"]]:
-        for token in tokens(text):
-            if token not in counts:
-                counts[token] = 0
-    return pd.DataFrame({"block": block["block"].iloc[0], "token": list(counts), "n": list(counts.values())})
-
-
-def _kept_grams(texts: DataFrame, ids: dict[bytes, int], least: float) -> dict[int, int]:
-    """Counts of the pairs and triples of known words, by their ids side by side; a pair has a 0 in front."""
-    shared = texts.sparkSession.sparkContext.broadcast(ids)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        found, numbers = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            parts = [found]
-            weights = [numbers]
-            for text in batch["text"]:
-                words = [END, *tokens(text)]
-                w = np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words))
-                pairs = (w[:-1] << ID_BITS | w[1:])[(w[:-1] > 0) & (w[1:] > 0)]
-                triples = (w[:-2] << 2 * ID_BITS | w[1:-1] << ID_BITS | w[2:])[(w[:-2] > 0) & (w[1:-1] > 0) & (w[2:] > 0)]
-                parts += [pairs, triples]
-                weights += [np.ones(len(pairs) + len(triples), np.int64)]
-            every, weight = np.concatenate(parts), np.concatenate(weights)
-            found, where = np.unique(every, return_inverse=True)
-            numbers = np.bincount(where, weight, len(found)).astype(np.int64)
-        yield pd.DataFrame({"gram": found, "n": numbers})
-
-    counted = texts.where("train").select("text").mapInPandas(count, "gram long, n long")
-    rows = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
-    return {r["gram"]: r["n"] for r in rows}
-
-
-@dataclass
-class Automaton:
-    """States and arcs of the kept n-grams; state 0 is the root."""
-
-    ids: dict[bytes, int]
-    arcs: dict[int, tuple[int, float]] = field(default_factory=dict)
-    failure: list[tuple[int, float]] = field(default_factory=lambda: [(0, 0.0)])
-    after: list[int] = field(default_factory=lambda: [0])  # state that a word alone leads to
-
-    @classmethod
-    def build(cls, ids: dict[bytes, int], unigram: dict[int, float], grams: dict[int, int], counts: dict[int, int]) -> Automaton:
-        """``unigram`` and ``counts`` are by word id; ``grams`` as counted above."""
-        self, mask = cls(ids), (1 << ID_BITS) - 1
-        states: dict[int, int] = {}
-        probability: dict[int, float] = {}
-        for triple in (False, True):
-            followers: dict[int, list[int]] = {}
-            for gram in grams:
-                if (gram >> 2 * ID_BITS > 0) == triple:
-                    followers.setdefault(gram >> ID_BITS, []).append(gram & mask)
-            for context, words in followers.items():
-                total = grams.get(context) if triple else counts[context]
-                if not total:
-                    continue  # a triple is at most as frequent as its first pair, so this doesn't happen
-                shorter = context & mask
-                mass = covered = 0.0
-                for word in words:
-                    gram = context << ID_BITS | word
-                    probability[gram] = p = max(grams[gram] - DISCOUNT, 0.0) / total
-                    mass += p
-                    covered += self._lower(probability, unigram, shorter, word, states) if triple else unigram[word]
-                weight = max(1.0 - mass, 1e-9) / max(1.0 - covered, 1e-9)
-                states[context] = len(self.failure)
-                self.failure.append((states.get(shorter, 0) if triple else 0, math.log10(weight)))
-        self.after = [states.get(word, 0) for word in range(len(ids) + 1)]
-        for gram, p in probability.items():
-            context, word = gram >> ID_BITS, gram & mask
-            ends_in = states.get(gram) if context <= mask else states.get((context & mask) << ID_BITS | word)
-            self.arcs[states[context] << ID_BITS | word] = (ends_in or states.get(word, 0), math.log10(p / unigram[word]))
-        return self
-
-    def _lower(self, probability: dict, unigram: dict, context: int, word: int, states: dict) -> float:
-        known = probability.get(context << ID_BITS | word)
-        if known is not None:
-            return known
-        return unigram[word] * (10 ** self.failure[states[context]][1] if context in states else 1.0)
-
-    def gain(self, words: list[int]) -> float:
-        """log10 probability of a text's tokens, by id or 0, beyond what they have at the root."""
-        step, failure, after = self.arcs.get, self.failure, self.after
-        total, state = 0.0, after[self.ids.get(END, 0)]
-        for word in words:
-            if not state:
-                state = after[word]
-                continue
-            arc = step(state << ID_BITS | word) if word else None
-            while arc is None:
-                state, weight = failure[state]
-                total += weight
-                if not state:
-                    state = after[word]
-                    break
-                arc = step(state << ID_BITS | word) if word else None
-            else:
-                state, weight = arc
-                total += weight
-        return total
+def spare(times: np.ndarray) -> np.ndarray:
+    """Share of its mass that a state seen so many times leaves to the next shorter one."""
+    return 1 / (1 + SPARE_SCALE * times**SPARE_POWER)
+
+
+class _Numbers(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _gram_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the word, pair and triple that end at each token, and where texts start.
+
+    An end of text also stands before each first word, where the triple has hash 0.
+    """
+    numbers = _Numbers()
+    parts = []
+    for text in texts:
+        words = tokens(text)
+        parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    starts = np.cumsum([0, *map(len, parts[:-1])])
+    word = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))[np.concatenate(parts)]
+    codes = np.empty((3, len(word)), np.uint64)
+    codes[0] = word
+    codes[1] = np.roll(word, 1) * FACTOR + word  # the last token is an end
+    codes[2] = np.roll(codes[1], 1) * FACTOR + word
+    codes[2, starts] = 0
+    codes >>= np.uint64(64 - HASH_BITS)
+    codes |= np.array([[1], [2], [3]], np.uint64) << np.uint64(HASH_BITS)
+    return codes, starts
+
+
+def steps(alone: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Probability of each token after the two before it, from that at the root and the counts of the n-grams ending there."""
+    before = np.roll(pair, 1)
+    before[starts] = 0  # an end of text alone stands before a first word
+    p = alone
+    for seen, times in ((pair, np.roll(word, 1)), (np.where(before > 0, triple, 0), before)):
+        left = np.where(times > 0, spare(times), 1.0)
+        p = (1 - left) * seen / np.maximum(times, 1) + left * p
+    return p
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with bytes of equal weight side by side."""
+    press = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return press.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()) + press.flush()
+
+
+def _unpacked(content: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(content), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _sorted_counts(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of a block, in order, and their counts in its training texts."""
+    train = block["train"].to_numpy(bool)
+    codes = [(_gram_codes(list(block["text"][rows]))[0], n) for rows, n in ((train, 1), (~train, 0)) if rows.any()]
+    found, counts = [], []
+    for order in range(3):
+        met = [(*np.unique(c[order], return_counts=True), n) for c, n in codes]
+        found.append(np.unique(np.concatenate([seen for seen, _, _ in met])))
+        counts.append(np.zeros(len(found[-1]), np.int64))
+        for seen, times, n in met:
+            counts[-1][np.searchsorted(found[-1], seen)] += n * times
+    return np.concatenate(found), np.concatenate(counts)
+
+
+def _sum_range(sent: pd.DataFrame) -> pd.DataFrame:
+    """Answers each block with the counts over all blocks; the first row also describes the range's single words."""
+    parts = [_unpacked(c).cumsum(dtype=np.uint64) for c in sent["codes"]]
+    found, where = np.unique(np.concatenate(parts), return_inverse=True)
+    counts = np.bincount(where, np.concatenate([_unpacked(n) for n in sent["counts"]]), len(found)).astype(np.int64)
+    ends = np.cumsum([len(p) for p in parts])
+    answers = [_packed(counts[part]) for part in np.split(where, ends[:-1])]
+    words = counts[(found >> np.uint64(HASH_BITS) == 1) & (counts > 0)]
+    of_words = [words.sum(), len(words), (words == 1).sum(), (words == 2).sum()]
+    answered = pd.DataFrame({"block": sent["block"], "range": sent["range"], "counts": answers})
+    for name, n in zip(["total", "distinct", "ones", "twos"], of_words, strict=True):
+        answered[name] = [int(n)] + [0] * (len(sent) - 1)
+    return answered
 
 
 def score(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,48 +139,46 @@ def score(docs: DataFrame, train: Column, key: str = "doc_id", text: str = "text
     """
     texts = docs.select(F.col(key).alias("key"), text_bytes(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(-(-size // BLOCK_BYTES))).cast("int"))
-    counted = blocks.groupBy("block").applyInPandas(_block_counts, "block int, token binary, n long")
-    same = Window.partitionBy("token")
-    totals = counted.withColumns({"c": F.sum("n").over(same), "first": F.row_number().over(same.orderBy("block")) == 1})
-    seen = staged(totals.where("c > 0").select("block", "token", "c", "first"), "token-counts")
-
-    once = seen.where("first")
-    total, distinct, ones, twos = once.agg(
-        F.coalesce(F.sum("c"), F.lit(0)), F.count("*"), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)
-    ).first()
+    n_blocks = -(-size // BLOCK_BYTES)
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
+    range_bits = (max(LEAST_RANGES, n_blocks) - 1).bit_length()
+
+    def send(block: pd.DataFrame) -> pd.DataFrame:
+        found, counts = _sorted_counts(block)
+        ranges = (found >> np.uint64(HASH_BITS - range_bits)).astype(np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ranges)) + 1), len(found)]
+        rows = [(ranges[a], _packed(np.diff(found[a:b], prepend=np.uint64(0))), _packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+        return pd.DataFrame(rows, columns=["range", "codes", "counts"]).assign(block=block["block"].iloc[0])
+
+    sent = blocks.groupBy("block").applyInPandas(send, "range int, codes binary, counts binary, block int")
+    fields = "block int, range int, counts binary, total long, distinct long, ones long, twos long"
+    answers = staged(sent.groupBy("range").applyInPandas(_sum_range, fields), "gram-counts")
+    total, distinct, ones, twos = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct", "ones", "twos"))).first()
     discount = min(max(ones / (ones + 2 * twos), 0.1), 0.9) if ones else 0.5
-    least = max(2.0, KEPT_SHARE * total)
-    frequent = {bytes(r["token"]): r["c"] for r in once.where((F.col("c") >= least) | (F.col("token") == END)).collect()}
-    ids = {token: i + 1 for i, token in enumerate(sorted(frequent))}
-    counts = {ids[token]: c for token, c in frequent.items()}
-    alone = {i: (c - discount) / total for i, c in counts.items()}
-    grams = _kept_grams(texts, ids, least) if ids else {}
-    model = docs.sparkSession.sparkContext.broadcast(Automaton.build(ids, alone, grams, counts))
-    unseen = math.log10(discount * distinct / total) if total else 0.0
-
-    def score_block(_: tuple, block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        automaton = model.value
-        c = np.concatenate([[0.0], known["c"].to_numpy(np.float64)])
-        index = dict(zip(known["token"], range(1, len(c)), strict=True))
-        ids = np.zeros(len(c), np.int64)
-        for token, i in automaton.ids.items():
-            ids[index.get(token, 0)] = i
-        ids[0] = 0
-        alone = np.log10(np.maximum(c - discount, 1e-300) / max(total, 1))
-        alone[0] = unseen
-        base = np.log10(c + 1)
-        norm = math.log10(total + distinct + 1)
-        rows = []
-        for text in block["text"]:
-            found = tokens(text)
-            at = np.fromiter(map(index.get, found, repeat(0)), np.int64, len(found))
-            score = float(alone[at].sum()) + automaton.gain(ids[at].tolist())
-            rows.append((len(found), int(np.count_nonzero(at)), float(base[at].sum()) - len(found) * norm, score))
-        scored = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-        return pd.concat([block[["key", "train"]].reset_index(drop=True), scored], axis=1)
+    unseen = discount * distinct / total if total else 1.0
+
+    def score_block(_: tuple, block: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
+        codes, starts = _gram_codes(list(block["text"]))
+        counts = np.concatenate([_unpacked(c) for c in answered.sort_values("range")["counts"]])
+        of_order = []
+        for order in codes:
+            found, where = np.unique(order, return_inverse=True)
+            of_order.append(counts[: len(found)][where].astype(np.float64))
+            counts = counts[len(found) :]
+        word, pair, triple = of_order
+        alone = np.where(word > 0, (word - discount) / max(total, 1), unseen)
+        base = np.log10(word + 1) - math.log10(total + distinct + 1)
+        added = lambda values: np.add.reduceat(values, starts)
+        return pd.DataFrame({
+            "key": block["key"],
+            "train": block["train"],
+            "n_tokens": np.diff(starts, append=len(word)),
+            "n_known": added((word > 0).astype(np.int64)),
+            "base_score": added(base),
+            "score": added(np.log10(steps(alone, word, pair, triple, starts))),
+        })
 
     fields = f"key {docs.schema[key].dataType.simpleString()}, train boolean, n_tokens long, n_known long, base_score double, score double"
-    met = blocks.groupBy("block").cogroup(seen.select("block", "token", "c").groupBy("block"))
+    met = blocks.groupBy("block").cogroup(answers.select("block", "range", "counts").groupBy("block"))
     scored = met.applyInPandas(score_block, fields)
     return scored.select(F.col("key").alias(key), "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

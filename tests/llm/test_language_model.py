@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,24 +47,28 @@ def test_scores(spark, monkeypatch, block_bytes):
 
 def test_every_state_spreads_a_mass_of_one():
     pick = random.Random(1)
-    words = [0, *pick.choices(range(1, 7), weights=[9, 5, 3, 2, 1, 1], k=3000)]
-    bits = language_model.ID_BITS
-    counts = Counter(words[1:])
-    grams = Counter(a << bits | b for a, b in zip(words[1:], words[2:]))
-    grams += Counter(a << 2 * bits | b << bits | c for a, b, c in zip(words[1:], words[2:], words[3:]))
-    grams = {g: n for g, n in grams.items() if n >= 20}
-    alone = {i: (c - 0.5) / 3000 for i, c in counts.items()}
-    unseen = 1 - sum(alone.values())
-    automaton = language_model.Automaton.build({b"%d" % i: i for i in counts}, alone, grams, counts)
-    for state in range(len(automaton.failure)):
+    words = [b"a", b"b", b"c", b"d", b"e", b"f"]
+    train = [b" ".join(pick.choices(words, weights=[9, 5, 3, 2, 1, 1], k=pick.randint(0, 6))) for _ in range(300)]
+    grams = Counter(language_model._gram_codes(train)[0].ravel().tolist())
+    total = sum(len(language_model.tokens(t)) for t in train)
+    for state in [(), *((a,) for a in [*words, b"new"]), *((a, b) for a in [*words, b"new"] for b in [*words, b"new"])]:
         mass = 0.0
-        for word, p in [*alone.items(), (0, unseen)]:
-            at, weight = state, 0.0
-            while at and (at << bits | word) not in automaton.arcs:
-                at, step = automaton.failure[at]
-                weight += step
-            mass += 10 ** (weight + math.log10(p) + (automaton.arcs[at << bits | word][1] if at else 0.0))
-        assert math.isclose(mass, 1.0, abs_tol=1e-6)
+        for word in [*words, b"new", language_model.END]:
+            codes, starts = language_model._gram_codes([b" ".join([*state, word])])
+            word_n, pair, triple = np.array([[grams[c] for c in row] for row in codes.tolist()], float)
+            alone = np.where(word_n > 0, (word_n - 0.5) / total, 0.5 * (len(words) + 1) / total)
+            mass += language_model.steps(alone, word_n, pair, triple, starts)[len(state)]
+        assert math.isclose(mass, 1.0, abs_tol=1e-9)
+
+
+def test_rare_pairs_and_triples_count_in_a_large_corpus(spark):
+    pick = random.Random(4)
+    filler = [(i, " ".join(f"w{pick.randrange(500)}" for _ in range(20_000))) for i in range(20)]
+    rare = [(100 + i, "red fox jumps") for i in range(3)]
+    asked = [(200, "red fox jumps"), (201, "fox red jumps")]
+    docs = spark.createDataFrame(filler + rare + asked, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score(docs, F.col("doc_id") < 200).collect()}
+    assert scores[200] > scores[201] + 3
 
 
 def test_no_rows_and_no_training_rows(spark):
