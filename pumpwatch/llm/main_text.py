@@ -231,9 +231,11 @@ def _laid_out_pages(texts: list[str]) -> Iterator[tuple[list[tuple[str, frozense
 
 
 def fit(pages: DataFrame, html: str = "html", training_pages: int = TRAINING_PAGES) -> MainTextField:
-    """Train on the layouts above and on marked pages, ``training_pages`` at most, picked by a hash of their text."""
-    marked = pages.where(F.lower(html).rlike("<(article|main)[ >]")).select(html)
-    rows = marked.orderBy(F.xxhash64(html)).limit(training_pages).collect()
+    """Train on the layouts above and on marked pages, ``training_pages`` different ones at most, picked by a hash of their text."""
+    marked = pages.where(F.lower(html).rlike("<(article|main)[ >]")).select(F.col(html).alias("html"), F.xxhash64(html).alias("pick"))
+    picks = [r["pick"] for r in marked.select("pick").distinct().orderBy("pick").limit(training_pages).collect()]
+    picked = marked.where(F.col("pick").isin(picks)).groupBy("pick").agg(F.min("html").alias("html"))
+    rows = picked.orderBy("pick").select("html").collect()
     labelled, texts = [], []
     for row in rows:
         blocks = leaf_blocks(row[0])

@@ -64,3 +64,10 @@ def test_best_path_and_expected_labels_equal_enumeration():
     expected, _ = field._expected(scores, np.arange(6))
     for i in range(5):
         assert np.isclose(expected[i, 1], sum(np.exp(v) for labels, v in value.items() if labels[i]) / mass)
+
+
+def test_training_pages_differ(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "MainTextField", list)
+    pages = [f"<article><p>{'word ' * n}</p></article><p>end</p>" * n for n in (1, 2, 3)]
+    examples = main_text.fit(spark.createDataFrame([(p,) for p in pages * 5], "html string"), training_pages=3)
+    assert sorted(len(labels) for _, labels in examples[:3]) == [2, 4, 6]
