@@ -37,8 +37,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place of every document, cut where needed, in sequences of 4096 tokens."""
-    return packing.pack(packing.pieces(docs, packing.default_tokenizer())).withColumnRenamed("key", "doc_id")
+    """Token ids, two bytes each, of every document, cut where needed, with their place in sequences of 4096 tokens."""
+    return packing.pack(packing.pieces(docs, packing.default_tokenizer(), short_ids=True)).withColumnRenamed("key", "doc_id")
 
 
 STAGES = [

@@ -101,18 +101,22 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, with_ids: bool = False, short_ids: bool = False) -> DataFrame:
     """(key, piece, start, length, ids_crc32[, ids]): each text's ids and an end id, cut into pieces of ``capacity``.
 
-    A null text is empty and has the end id alone.
+    A null text is empty and has the end id alone. With ``short_ids`` the ids are a
+    binary column of two bytes each, the lower first, for vocabularies of up to 65,536.
     """
-    fields = "piece int, start long, length int, ids_crc32 long" + ", ids array<int>" * with_ids
+    with_ids = with_ids or short_ids
+    fields = "piece int, start long, length int, ids_crc32 long" + (", ids binary" if short_ids else ", ids array<int>" * with_ids)
     key_type = docs.schema[key].dataType.simpleString()
     end = np.array([END_ID], "<u4").tobytes()
     step = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer)
+        if short_ids and encoder.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError("the vocabulary has ids of more than two bytes")
         for batch in batches:
             rows = []
             for doc, content in zip(batch["key"], batch["text"], strict=True):
@@ -120,7 +124,8 @@ def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<i4")) if with_ids else row)
+                    values = np.frombuffer(part, "<i4")
+                    rows.append((*row, values.astype("<u2").tobytes() if short_ids else values) if with_ids else row)
             names = ["key", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
             yield pd.DataFrame(rows, columns=names).astype({"key": batch["key"].dtype})
 

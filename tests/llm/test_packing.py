@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pumpwatch.llm import packing
 
 
@@ -74,6 +75,16 @@ def test_plan_places_every_piece_once(lengths):
     assert len(filled) <= 1.01 * least + 1
 
 
+def test_pipeline_returns_the_token_ids(spark, tokenizer):
+    texts = _texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = {r["doc_id"]: r["ids"] for r in corpus_pipeline.pack_sequences(spark, docs, "").collect()}
+    plain = Tokenizer.from_file(tokenizer)
+    for i, text in enumerate(texts):
+        expected = [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        assert list(memoryview(packed[i]).cast("H")) == expected
+
+
 def test_empty_table(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(packing.pieces(docs, tokenizer)).count() == 0
