@@ -28,6 +28,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pumpwatch.llm.components import connected_components
 from pumpwatch.llm.text import text_bytes
@@ -115,8 +116,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row, that of the smallest key, of each group of near-duplicates.
 
-    Keys are taken as unique; rows with a null key can't be told apart and all stay.
+    Rows may share a key: one of them stays for each group that the key is the smallest
+    of. Rows with a null key can't be told apart and all stay.
     """
-    groups = near_duplicates(docs, key, text, shingle_words)
-    later = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_later"))
-    return docs.join(later, docs[key] == later["_later"], "left_anti")
+    row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text_bytes(text)).alias("content")))
+    rows = docs.withColumn("_row", row)
+    groups = near_duplicates(rows, "_row", text, shingle_words)
+    later = groups.where(F.col("_row") != F.col("component_id")).select(F.col("_row").alias("_later"))
+    first = rows.join(later, rows["_row"] == later["_later"], "left_anti")
+    copies = Window.partitionBy("_row").orderBy("_row")
+    return first.withColumn("_copy", F.row_number().over(copies)).where("_row is null or _copy = 1").drop("_row", "_copy")

@@ -78,3 +78,9 @@ def test_keep_first_and_empty_table(spark):
     assert sorted(r["doc_id"] for r in simhash.keep_first(docs).where("doc_id is not null").collect()) == [2, 9]
     assert simhash.keep_first(docs.limit(0)).columns == docs.columns
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_keep_first_keeps_one_of_rows_that_share_an_id(spark):
+    rows = [(1, "a file loaded twice"), (1, "a file loaded twice"), (2, "a file loaded twice"), (1, "quite another text"), (None, "x y"), (None, "x y")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "x y"), (0, "x y"), (1, "a file loaded twice"), (1, "quite another text")]
