@@ -160,14 +160,20 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     """Fit on the texts of ``docs`` that ``labels`` marks as toxic (above 0) or ordinary.
 
     Takes all of them, or ``rows_per_class`` of each class picked by a hash of their
-    key. Rows without a label are left out; a null text counts as empty.
+    key; the curve is then set back to the classes' shares among all labels. Rows without
+    a label are left out; a null text counts as empty.
     """
     marked = labels.select(F.col(key).alias("key"), (F.col(label) > 0).alias("positive"), F.xxhash64(key).alias("pick"))
     picked = [marked.where(c).orderBy("pick", "key").limit(rows_per_class) for c in (F.col("positive"), ~F.col("positive"))]
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "key").select("pick", "positive", "text").collect()
     rows.sort(key=lambda r: (r["pick"], r["positive"], r["text"] or ""))
-    return ToxicityModel([r["text"] for r in rows], [int(r["positive"]) for r in rows])
+    model = ToxicityModel([r["text"] for r in rows], [int(r["positive"]) for r in rows])
+    labelled = {r["positive"]: r["count"] for r in marked.where("positive is not null").groupBy("positive").count().collect()}
+    taken = {c: min(n, rows_per_class) / n for c, n in labelled.items()}
+    if len(taken) == 2:
+        model.intercept -= math.log(taken[True] / taken[False])
+    return model
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text"):

@@ -1,8 +1,10 @@
 """Held-out accuracy of the toxicity model on made-up texts."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pumpwatch.llm import toxicity
 
@@ -58,3 +60,13 @@ def test_odd_texts_get_low_scores(spark, model):
 def test_fit_on_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert 0 <= _scores(spark, toxicity.fit(empty, empty), [(1, "river", None)])[1] <= 1
+
+
+def test_curve_keeps_the_shares_of_all_labels(spark):
+    rows = [(i, text, int(i % 10 == 0)) for i, (_, text, _) in enumerate(_texts(400, 1))]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = labelled.drop("toxic"), labelled.drop("text")
+    toxic, ordinary = labels.where("toxic = 1"), labels.where("toxic = 0")
+    picked = ordinary.orderBy(F.xxhash64("doc_id")).limit(60)
+    sampled, balanced = toxicity.fit(docs, labels, rows_per_class=60), toxicity.fit(docs, toxic.unionByName(picked))
+    assert math.isclose(sampled.intercept - balanced.intercept, math.log(60 / ordinary.count()), rel_tol=1e-9)
