@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.llm import (
+    collocations,
     decontamination,
     importance_sampling,
     inner_product_search,
     language_model,
     main_text,
     packing,
+    personal_data,
     secret_scan,
     sharding,
     simhash,
+    target_resampling,
     toxicity,
 )
 from pumpwatch.llm.text import in_fold, text_bytes
@@ -135,3 +138,27 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten highest inner products of every hundredth vector with all others."""
     vectors = _table(spark, tables_dir, "embeddings")
     return inner_product_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document under the words of the benchmark, and the tenth drawn by it."""
+    return target_resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.personal_data(_table(spark, tables_dir, "documents"))
+    described = found.select("doc_id", personal_data.described("spans").alias("found"))
+    of_kind = lambda kind: F.filter("found", lambda s: s.startswith(f"{kind}:"))
+    base = F.filter("found", lambda s: ~s.startswith("context:"))
+    return described.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS[:-1]),
+        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join("found", ",").alias("spans"),
+    )
