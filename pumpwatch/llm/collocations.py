@@ -1,9 +1,9 @@
 """Mines phrases whose words occur together far more often than apart.
 
 Phrases are counted by sorting suffixes, the runs of words that start at each place of a
-text. A scan of all texts first counts words and leading pairs of words; only places
-whose leading pair is frequent keep their suffix, and only up to the first rare pair. The
-suffixes are then dealt out by ranges of their leading words, and each range is sorted by
+text. A scan of all texts first counts words and leading pairs of words. Only places where
+two frequent pairs follow each other keep their suffix, up to the first rare pair, for
+the shorter phrases are counted by then. The suffixes are dealt out by ranges of their leading words, and each range is sorted by
 a three-way quicksort that compares one word at a time: the suffixes equal to the pivot
 share a phrase, and their number is its count. Parts too small to hold a frequent phrase
 are abandoned unsorted. A phrase that two ranges share is a prefix of a range's first or
@@ -31,7 +31,7 @@ CUT = b"."  # stands for the place between two pieces, for no word holds it
 NO_LANGUAGE = "und"
 PLACES_AT_ONCE = 2_000_000  # places of texts that are counted or cut into suffixes together
 WORDS_KEPT = 1_000_000  # distinct words that a task numbers before it starts anew
-FILTER_BITS = 26  # of the hashes of frequent pairs; the filter takes 8 MiB whatever the corpus
+FILTER_BITS = 26  # of the codes of frequent pairs; the filter takes 8 MiB whatever the corpus
 RANGE_ROWS = 500_000  # suffixes that are sorted together
 
 
@@ -77,45 +77,43 @@ def _numbered_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, n
     yield from ((name, np.concatenate(parts), words) for name, parts in places.items())
 
 
-def _pair_keys(lang: str, places: np.ndarray, words: _Words) -> np.ndarray:
-    """A 64-bit key of each place's leading pair of words in its language; 0 where a cut is one of them."""
-    hashes = np.array(words.hashes, np.uint64)
-    first, second = places[:-1], places[1:]
-    keys = (hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]) * np.uint64(0xC2B2AE3D27D4EB4F)
-    keys = keys ^ (keys >> np.uint64(32)) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-    return np.where((first > 0) & (second > 0), keys | np.uint64(1), np.uint64(0)).view(np.int64)
+def _codes(lang: str, words: _Words) -> np.ndarray:
+    """A 64-bit code of each word in its language."""
+    return (np.array(words.hashes, np.uint64) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))).view(np.int64)
 
 
 def leading_counts(texts: DataFrame, least: int) -> DataFrame:
-    """(lang, word, pair, n): words and hashed pairs that occur ``least`` times or more.
+    """(lang, word, first, second, n): words and pairs of words that occur ``least`` times or more.
 
-    Rows with an empty word hold the number of all words of their language.
+    ``first`` and ``second`` are codes of words. A word's row has no ``second`` and a pair's
+    no ``word``. Rows with an empty word hold the number of all words of their language.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "word", "pair", "n"]
+        names = ["lang", "word", "first", "second", "n"]
         for lang, places, words in _numbered_places(batches):
+            codes = _codes(lang, words)
             times = np.bincount(places, minlength=len(words))
             times[0] = len(places) - times[0]
             seen = np.flatnonzero(times)
-            word = words.arrow().take(pa.array(seen))
-            yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), word, pa.nulls(len(seen), pa.int64()), pa.array(times[seen])], names)
-            keys = _pair_keys(lang, places, words)
-            pairs, times = np.unique(keys[keys != 0], return_counts=True)
+            columns = [pa.array([lang] * len(seen), pa.string()), words.arrow().take(pa.array(seen)), pa.array(codes[seen]), pa.nulls(len(seen), pa.int64())]
+            yield pa.record_batch([*columns, pa.array(times[seen])], names)
+            within = (places[:-1] > 0) & (places[1:] > 0)
+            pairs, times = np.unique(places[:-1][within].astype(np.int64) * len(words) + places[1:][within], return_counts=True)
             for at in range(0, len(pairs), 100_000):
-                some = pairs[at : at + 100_000]
-                empty = pa.nulls(len(some), pa.string())
-                yield pa.record_batch([empty, empty, pa.array(some), pa.array(times[at : at + 100_000])], names)
+                first, second = np.divmod(pairs[at : at + 100_000], len(words))
+                empty = pa.nulls(len(first), pa.string())
+                yield pa.record_batch([empty, empty, pa.array(codes[first]), pa.array(codes[second]), pa.array(times[at : at + 100_000])], names)
 
-    counted = texts.mapInArrow(count, "lang string, word string, pair long, n long")
-    totals = counted.groupBy("lang", "word", "pair").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "lang string, word string, first long, second long, n long")
+    totals = counted.groupBy("lang", "word", "first", "second").agg(F.sum("n").alias("n"))
     return staged(totals.where((F.col("n") >= least) | (F.col("word") == "")), "leading-words")
 
 
 def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """Bits of the hashed pairs; other pairs may share a bit, so it only ever lets too many pass."""
-    bit = F.col("pair").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    found = pairs.select(F.shiftright(bit, 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(pair & 63 AS int))").alias("bits"))
+    """Bits of the pairs' codes; other pairs may share a bit, so it only ever lets too many pass."""
+    bit = F.shiftright("first", 5).bitwiseXOR(F.shiftright("second", 23)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("bit")
+    found = pairs.select(bit).select(F.shiftright("bit", 6).cast("int").alias("at"), F.expr("shiftleft(1L, cast(bit & 63 AS int))").alias("bits"))
     rows = found.groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
@@ -123,17 +121,17 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
 
 
 def frequent_suffixes(texts: DataFrame, pairs: DataFrame, longest: int) -> DataFrame:
-    """(lang, w0, w1, ..., n): runs of up to ``longest`` words whose pairs are all frequent, and how often each starts."""
+    """(lang, w0, w1, ..., n): runs of three to ``longest`` words whose pairs are all frequent, and how often each starts."""
     shared = texts.sparkSession.sparkContext.broadcast(pair_filter(pairs))
     names = [f"w{i}" for i in range(longest)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for lang, places, words in _numbered_places(batches):
-            keys = _pair_keys(lang, places, words)
-            low = keys & ((1 << FILTER_BITS) - 1)
-            frequent = (keys != 0) & ((bits[low >> 6] >> (low & 63)) & 1 == 1)
-            starts = np.flatnonzero(frequent)
+            codes = _codes(lang, words)[places]
+            bit = ((codes[:-1] >> 5) ^ (codes[1:] >> 23)) & ((1 << FILTER_BITS) - 1)
+            frequent = (places[:-1] > 0) & (places[1:] > 0) & ((bits[bit >> 6] >> (bit & 63)) & 1 == 1)
+            starts = np.flatnonzero(frequent[:-1] & frequent[1:])
             padded = np.concatenate([places, np.zeros(longest, np.int32)])
             joined = np.concatenate([frequent, np.zeros(longest, bool)])
             columns, going = [padded[starts]], np.ones(len(starts), bool)
@@ -151,8 +149,15 @@ def frequent_suffixes(texts: DataFrame, pairs: DataFrame, longest: int) -> DataF
     return staged(found.groupBy("lang", *names).agg(F.sum("n").alias("n")), "suffixes")
 
 
+def spelled_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """(lang, phrase, n) of pairs given by the codes of their words, all of which are among ``words``."""
+    named = lambda code, word: words.select("lang", F.col("first").alias(code), F.col("word").alias(word))
+    found = pairs.select("first", "second", "n").join(named("first", "a"), "first").join(named("second", "b"), ["lang", "second"])
+    return found.select("lang", F.concat_ws(" ", "a", "b").alias("phrase"), "n")
+
+
 def quicksorted(suffixes: np.ndarray, times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """(row, words, count) of every phrase of two words or more that occurs ``least`` times.
+    """(row, words, count) of every phrase of three words or more that occurs ``least`` times.
 
     A suffix is a row of numbers, its language first and zeros after its last word. The
     phrase is made of the first words of the row returned.
@@ -169,7 +174,7 @@ def quicksorted(suffixes: np.ndarray, times: np.ndarray, least: int) -> Iterator
         total = int(times[same].sum())
         if pivot == 0 or total < least:
             continue
-        if depth >= 2:
+        if depth >= 3:
             yield int(same[0]), depth, total
         if depth + 1 < suffixes.shape[1]:
             waiting.append((same, depth + 1))
@@ -185,7 +190,7 @@ def _edge_row(suffixes: np.ndarray, words: list[str], last: bool) -> np.ndarray:
 
 
 def phrase_counts(suffixes: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, phrase, n) of all phrases of two words or more that occur ``least`` times."""
+    """(lang, phrase, n) of all phrases of three words or more that occur ``least`` times."""
     columns = ["lang", *(f"w{i}" for i in range(longest))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +211,7 @@ def phrase_counts(suffixes: DataFrame, longest: int, least: int) -> DataFrame:
             within = np.ones(len(rows), bool)
             for depth in range(len(columns)):
                 within &= rows[:, depth] == edge[depth]
-                if depth >= 2 and edge[depth] > 0:
+                if depth >= 3 and edge[depth] > 0:
                     shared[tuple(edge[: depth + 1].tolist())] = int(weights[within].sum())
         counted = dict(shared)
         for row, depth, total in quicksorted(rows, weights, least):
@@ -270,11 +275,10 @@ def collocations(docs: DataFrame, wanted: Phrases = Phrases(), text: str = "text
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit(NO_LANGUAGE)).alias("lang"), text_bytes(text).alias("text"))
     leading = leading_counts(texts, wanted.least)
-    suffixes = frequent_suffixes(texts, leading.where("pair IS NOT NULL"), wanted.longest)
-    phrases = phrase_counts(suffixes, wanted.longest, wanted.least)
-    words = leading.where("word != ''").select("lang", F.col("word").alias("phrase"), "n")
-    counts = staged(phrases.unionByName(words.where(F.col("n") >= wanted.least)), "phrases")
-    totals = leading.where("word = ''").select("lang", "n")
+    pairs, words = leading.where("second IS NOT NULL"), leading.where(f"word != '' AND n >= {wanted.least}")
+    phrases = phrase_counts(frequent_suffixes(texts, pairs, wanted.longest), wanted.longest, wanted.least)
+    counts = phrases.unionByName(spelled_pairs(pairs, words)).unionByName(words.select("lang", F.col("word").alias("phrase"), "n"))
+    counts, totals = staged(counts, "phrases"), leading.where("word = ''").select("lang", "n")
     best = outside_longer(scored(counts, totals), counts, wanted.absorbed_percent)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted.top)
