@@ -10,10 +10,10 @@ Two physical strategies give the same answer:
   case): the examples are shipped once to every executor and scored in Arrow
   batches with NumPy. Only the feature columns travel to Python, the rows are
   not shuffled, and several models are scored in the same pass.
-* **Blocked** (larger model tables): examples are split into blocks and rows
-  into groups, both of bounded size whatever the number of either; each pair of
-  them is scored by ``cogroup().applyInPandas`` into k candidates, and the k best
-  of all candidates of a row win.
+* **Cells** (larger model tables): examples are parted into cells of nearby ones, each
+  with its bounding box. A row is first compared with the cell it falls into, then only
+  with the cells whose box is nearer than the k-th example found there. Neither the
+  examples nor the rows are ever held in one place.
 
 Long lists of examples are sorted along their widest feature. The distance in
 that feature alone already bounds the whole distance, so only the stretch around
@@ -31,15 +31,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from pumpwatch.session import checkpointed
+from pumpwatch.session import checkpointed, staged
 
 BROADCAST_LIMIT = 1_000_000
-BLOCK_EXAMPLES = 250_000  # of a model table that is too large to broadcast
-GROUP_ROWS = (10_000, 500_000)  # rows scored together against a block, at least and at most
+CELL_EXAMPLES = 20_000  # of a model table that is too large to broadcast
+MOST_CELLS = 1 << 16  # so that their bounding boxes take a few megabytes, whatever the table
+SAMPLE_EXAMPLES = 100_000  # that decide where the cells are parted
+CELL_ROWS = 100_000  # rows compared with a cell in one task
 COMPARED_AT_ONCE = 4096
 ROW_BATCH = 256
 NEARBY_ROWS = 32  # rows that share one stretch of a sorted list of examples
@@ -154,12 +158,13 @@ class Model:
     """A table of labelled examples and the column, ``out``, that its estimates go to.
 
     Regression averages the neighbours' targets; classification takes their most
-    frequent label (ties to the smaller label).
+    frequent label (ties to the smaller label). A regression of several ``target``
+    columns gives an array, one mean for each.
     """
 
     examples: DataFrame
     features: list[str]
-    target: str
+    target: str | tuple[str, ...]
     out: str
     k: int = 5
     classify: bool = False
@@ -167,7 +172,11 @@ class Model:
 
     @property
     def type(self) -> str:
-        return "int" if self.classify else "double"
+        return "int" if self.classify else "double" if isinstance(self.target, str) else "array<double>"
+
+    @property
+    def targets(self) -> list[str]:
+        return [self.target] if isinstance(self.target, str) else list(self.target)
 
     def collected(self) -> tuple[np.ndarray, np.ndarray] | None:
         """Points and targets in order of the example ids, or None above ``BROADCAST_LIMIT`` examples.
@@ -175,15 +184,15 @@ class Model:
         One job reads at most ``BROADCAST_LIMIT + 1`` rows, so an oversized table
         is recognised without being collected.
         """
-        pdf = self.examples.select(self.id_col, *self.features, self.target).limit(BROADCAST_LIMIT + 1).toPandas()
+        pdf = self.examples.select(self.id_col, *self.features, *self.targets).limit(BROADCAST_LIMIT + 1).toPandas()
         if len(pdf) > BROADCAST_LIMIT:
             return None
         pdf = pdf.sort_values(self.id_col, kind="stable")
-        return pdf[self.features].to_numpy(np.float64), pdf[self.target].to_numpy(np.int64 if self.classify else np.float64)
+        return pdf[self.features].to_numpy(np.float64), pdf[self.target if isinstance(self.target, str) else self.targets].to_numpy(np.int64 if self.classify else np.float64)
 
 
 def _estimate(points: np.ndarray, targets: np.ndarray, k: int, classify: bool, rows: np.ndarray) -> np.ndarray:
-    out = [np.empty(0, np.int64 if classify else np.float64)]
+    out = [np.empty((0, *targets.shape[1:]), np.int64 if classify else np.float64)]
     for lo in range(0, rows.shape[0], ROW_BATCH):
         picked = targets[nearest(rows[lo : lo + ROW_BATCH], points, k)[0]]
         out.append(vote(picked) if classify else picked.mean(axis=1))
@@ -201,69 +210,177 @@ def _broadcast_estimate(df: DataFrame, model: Model, example_table: tuple[np.nda
         except Exception:
             if on_error != "zero":
                 raise
-            values = np.zeros(len(columns[0]))
-        return pd.Series(values.astype(np.int32) if classify else values)
+            values = np.zeros((len(columns[0]), *targets.shape[1:]))
+        return pd.Series(values.astype(np.int32) if classify else list(values) if values.ndim > 1 else values)
 
     return F.pandas_udf(score, model.type)(*inputs)
 
 
-def nearest_in_blocks(df: DataFrame, model: Model, inputs: list[str] | None = None, out: str = "neighbours", on_error: str = "raise") -> DataFrame:
-    """``df`` with ``out``: the k nearest examples of each row, nearest first, as (d, id, target).
+@dataclass(frozen=True)
+class Cells:
+    """A binary tree that halves a space ``depth`` times, with the bounding box of the examples below each node.
 
-    ``d`` is the squared distance. Neither the model table nor the rows are ever held
-    in one place. ``inputs`` names the columns of ``df`` with the model's features.
+    The children of node i are 2i + 1 and 2i + 2; the last 2 ** depth nodes are the cells.
     """
-    inputs = inputs or model.features
-    k, n_features = model.k, len(inputs)
-    # Row ids are fixed by materialising them once, so both uses below agree.
-    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
-    n_rows, n_blocks = rows.count(), max(1, -(-model.examples.count() // BLOCK_EXAMPLES))
-    together = min(max(n_rows // df.sparkSession.sparkContext.defaultParallelism, GROUP_ROWS[0]), GROUP_ROWS[1])
-    n_groups = max(1, -(-n_rows // together))
-    names = [f"f{i}" for i in range(n_features)]
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    def dealt(key: str, n: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
-
-    left = rows.select("_row", *[F.col(c).cast("double").alias(n) for c, n in zip(inputs, names)], dealt("_row", n_groups).alias("group"), every(n_blocks).alias("block"))
-    right = model.examples.select(
-        F.col(model.id_col).cast("long").alias("id"),
-        F.col(model.target).cast("double").alias("target"),
-        *[F.col(c).cast("double").alias(n) for c, n in zip(model.features, names)],
-        dealt(model.id_col, n_blocks).alias("block"),
-        every(n_groups).alias("group"),
-    )
 
-    def score(some: pd.DataFrame, examples: pd.DataFrame) -> pd.DataFrame:
-        if some.empty or examples.empty:
-            return pd.DataFrame({"_row": [], "d": [], "id": [], "target": []})
-        examples = examples.sort_values("id")
+    depth: int
+    axes: np.ndarray
+    splits: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def parted(sample: np.ndarray, depth: int) -> Cells:
+        """A tree without boxes, split at the median of the feature that varies most in a sample."""
+        inner, width = (1 << depth) - 1, sample.shape[1]
+        axes, splits, members = np.zeros(inner, np.int64), np.full(inner, np.inf), {0: sample}
+        for node in range(inner):
+            points = members.pop(node)
+            if len(points):
+                axes[node] = points.std(axis=0).argmax()
+                splits[node] = np.median(points[:, axes[node]])
+            above = points[:, axes[node]] > splits[node]
+            members[2 * node + 1], members[2 * node + 2] = points[~above], points[above]
+        nodes = 2 * inner + 1
+        return Cells(depth, axes, splits, np.full((nodes, width), np.inf), np.full((nodes, width), -np.inf), np.zeros(inner + 1, np.int64))
+
+    def bounded(self, boxes: pd.DataFrame) -> Cells:
+        """The tree with its boxes, from the rows (cell, n, low_0, ..., high_0, ...)."""
+        low, high, counts = self.low.copy(), self.high.copy(), self.counts.copy()
+        at, width = boxes["cell"].to_numpy(np.int64), low.shape[1]
+        counts[at] = boxes["n"]
+        low[at + len(self.axes)] = boxes[[f"low_{i}" for i in range(width)]]
+        high[at + len(self.axes)] = boxes[[f"high_{i}" for i in range(width)]]
+        for node in range(len(self.axes) - 1, -1, -1):
+            low[node] = low[2 * node + 1 : 2 * node + 3].min(axis=0)
+            high[node] = high[2 * node + 1 : 2 * node + 3].max(axis=0)
+        return Cells(self.depth, self.axes, self.splits, low, high, counts)
+
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point falls into."""
+        node, rows = np.zeros(len(points), np.int64), np.arange(len(points))
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (points[rows, self.axes[node]] > self.splits[node])
+        return node - len(self.axes)
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a cell whose box is no farther than the point's squared ``reach``."""
+        rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            rows, nodes = np.repeat(rows, 2), np.repeat(2 * nodes + 1, 2) + np.tile([0, 1], len(nodes))
+            gap = np.maximum(np.maximum(self.low[nodes] - points[rows], points[rows] - self.high[nodes]), 0.0)
+            near = ~((gap * gap).sum(axis=1) > reach[rows] * (1 + 1e-9))
+            rows, nodes = rows[near], nodes[near]
+        cells = nodes - len(self.axes)
+        filled = self.counts[cells] > 0
+        return rows[filled], cells[filled]
+
+
+def _in_cells(model: Model, names: list[str]) -> tuple[DataFrame, Cells]:
+    """The examples with their cell, and the cells.
+
+    Of examples with the same features only the k smallest ids can be neighbours, so the
+    others are left out and no cell is filled by copies.
+    """
+    points = [F.col(c).cast("double").alias(n) for c, n in zip(model.features, names)]
+    targets = [F.col(c).cast("double").alias(f"t{i}") for i, c in enumerate(model.targets)]
+    copies = Window.partitionBy(*names).orderBy("id")
+    examples = model.examples.select(F.col(model.id_col).cast("long").alias("id"), *points, *targets)
+    examples = staged(examples.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= model.k).drop("copy"), "examples")
+    wanted = min(max(-(-examples.count() // CELL_EXAMPLES), 1), MOST_CELLS)
+    sample = examples.select("id", *names).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_EXAMPLES).toPandas()[names].to_numpy(np.float64)
+    tree = Cells.parted(sample, (wanted - 1).bit_length())
+
+    def cell(*columns: pd.Series) -> pd.Series:
+        return pd.Series(tree.home(np.column_stack([c.to_numpy(np.float64) for c in columns])), dtype=np.int32)
+
+    placed = staged(examples.withColumn("cell", F.pandas_udf(cell, "int")(*names)), "cells")
+    ends = [f(n).alias(f"{end}_{i}") for end, f in (("low", F.min), ("high", F.max)) for i, n in enumerate(names)]
+    return placed, tree.bounded(placed.groupBy("cell").agg(F.count("*").alias("n"), *ends).toPandas())
+
+
+def _search(rows: DataFrame, examples: DataFrame, names: list[str], model: Model, on_error: str) -> DataFrame:
+    """(_row, found): the k nearest examples of each row in the cell given with it, nearest first.
+
+    The rows of a cell are dealt out to as many tasks as they need, and its examples go to each.
+    """
+    k, targets = model.k, [f"t{i}" for i in range(len(model.targets))]
+    tasks = rows.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("tasks"))
+    tasks = F.broadcast(staged(tasks, "tasks"))  # at most MOST_CELLS rows
+    left = rows.join(tasks, "cell").withColumn("task", F.pmod(F.xxhash64("_row"), F.col("tasks")).cast("int")).drop("tasks")
+    right = examples.join(tasks, "cell").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))).drop("tasks")
+    found_type = pa.struct([("d", pa.float64()), ("id", pa.int64()), ("targets", pa.list_(pa.float64()))])
+
+    def score(some: pa.Table, others: pa.Table) -> pa.Table:
+        matrix = lambda table, columns: np.column_stack([table[c].to_numpy() for c in columns])
+        if not some.num_rows or not others.num_rows:
+            return pa.table({"_row": pa.array([], pa.int64()), "found": pa.array([], pa.list_(found_type))})
+        others = others.sort_by("id")
+        n = min(k, others.num_rows)
         try:
-            idx, d = nearest(some[names].to_numpy(np.float64), examples[names].to_numpy(np.float64), min(k, len(examples)))
-            ids, targets = examples["id"].to_numpy()[idx], examples["target"].to_numpy()[idx]
+            idx, d = nearest(matrix(some, names), matrix(others, names), n)
+            ids, values = others["id"].to_numpy()[idx], matrix(others, targets)[idx]
         except Exception:
             if on_error != "zero":
                 raise
-            # Nearer than any example, so that zeros win over what other blocks find.
-            d, ids, targets = np.full((len(some), k), -1.0), np.full((len(some), k), -1), np.zeros((len(some), k))
-        return pd.DataFrame({"_row": np.repeat(some["_row"].to_numpy(), d.shape[1]), "d": d.ravel(), "id": ids.ravel(), "target": targets.ravel()})
+            # Nearer than any example, so that zeros win over what other cells hold.
+            d, ids, values = np.full((some.num_rows, n), -1.0), np.full((some.num_rows, n), -1), np.zeros((some.num_rows, n, len(targets)))
+        each = pa.ListArray.from_arrays(np.arange(ids.size + 1, dtype=np.int32) * len(targets), values.ravel())
+        flat = pa.StructArray.from_arrays([pa.array(d.ravel()), pa.array(ids.ravel()), each], fields=list(found_type))
+        return pa.table({"_row": some["_row"], "found": pa.ListArray.from_arrays(np.arange(some.num_rows + 1, dtype=np.int32) * n, flat)})
+
+    pairs = left.groupBy("cell", "task").cogroup(right.groupBy("cell", "task"))
+    return pairs.applyInArrow(score, "_row long, found array<struct<d: double, id: long, targets: array<double>>>")
+
+
+def nearest_in_cells(df: DataFrame, model: Model, inputs: list[str] | None = None, out: str = "neighbours", on_error: str = "raise") -> DataFrame:
+    """``df`` with ``out``: the k nearest examples of each row, nearest first, as (d, id, targets).
 
-    pairs = left.groupBy("block", "group").cogroup(right.groupBy("block", "group"))
-    candidates = pairs.applyInPandas(score, "_row long, d double, id long, target double")
-    best = candidates.groupBy("_row").agg(F.slice(F.array_sort(F.collect_list(F.struct("d", "id", "target"))), 1, k).alias(out))
+    ``d`` is the squared distance. ``inputs`` names the columns of ``df`` with the model's
+    features. Without any examples ``out`` is null.
+    """
+    inputs, k = inputs or model.features, model.k
+    names = [f"f{i}" for i in range(len(inputs))]
+    examples, cells = _in_cells(model, names)
+    shared = df.sparkSession.sparkContext.broadcast(cells)
+    # Row ids are fixed by materialising them once, so all uses below agree.
+    rows = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
+    points = rows.select("_row", *[F.col(c).cast("double").alias(n) for c, n in zip(inputs, names)])
+    matrix = lambda columns: np.column_stack([c.to_numpy(np.float64) for c in columns])
+
+    def home(*columns: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.home(matrix(columns)), dtype=np.int32)
+
+    def others(at: pd.Series, reach: pd.Series, *columns: pd.Series) -> pd.Series:
+        pairs, visited = shared.value.within(matrix(columns), reach.to_numpy(np.float64))
+        new = visited != at.to_numpy()[pairs]
+        ends = np.cumsum(np.bincount(pairs[new], minlength=len(at)))[:-1]
+        return pd.Series(np.split(visited[new].astype(np.int32), ends))
+
+    homes = points.withColumn("cell", F.pandas_udf(home, "int")(*names))
+    first = staged(_search(homes, examples, names, model, on_error), "nearest")
+    reach = F.when(F.size("found") == k, F.element_at("found", -1)["d"]).otherwise(F.lit(float("inf")))
+    left = homes.join(first.select("_row", reach.alias("reach")), "_row", "left").fillna(float("inf"), ["reach"])
+    cell = F.explode(F.pandas_udf(others, "array<int>")("cell", "reach", *names))
+    further = staged(left.select("_row", *names, cell.alias("cell")), "further-cells")
+    every = first.unionByName(_search(further, examples, names, model, on_error))
+    best = every.groupBy("_row").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias(out))
     return rows.join(best, "_row", "left").drop("_row")
 
 
-def neighbours_estimate(neighbours: str, classify: bool) -> Column:
-    """Estimate from the neighbours of ``nearest_in_blocks``: their most frequent label or mean target."""
-    targets = F.transform(neighbours, lambda x: x["target"])
-    if not classify:
-        return F.aggregate(targets, F.lit(0.0), lambda total, t: total + t) / F.size(targets)
+def neighbours_estimate(neighbours: str, model: Model) -> Column:
+    """The model's estimate from the neighbours of ``nearest_in_cells``."""
+
+    def mean(i: int) -> Column:
+        return F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + x["targets"][i]) / F.size(neighbours)
+
+    if not model.classify:
+        means = [mean(i) for i in range(len(model.targets))]
+        return means[0] if isinstance(model.target, str) else F.array(*means)
+    labels = F.transform(neighbours, lambda x: x["targets"][0])
     votes = F.transform(
-        F.array_distinct(targets), lambda t: F.struct((-F.size(F.filter(targets, lambda other: other == t))).alias("n"), t.alias("label"))
+        F.array_distinct(labels), lambda t: F.struct((-F.size(F.filter(labels, lambda other: other == t))).alias("n"), t.alias("label"))
     )
     return F.array_min(votes)["label"].cast("int")
 
@@ -286,8 +403,8 @@ def predict_all(df: DataFrame, models: list[Model], impute: bool = True, on_erro
         features = [inputs[c] for c in model.features]
         example_table = model.collected()
         if example_table is None:
-            data = nearest_in_blocks(data, model, features, "_neighbours", on_error)
-            data = data.withColumn(model.out, neighbours_estimate("_neighbours", model.classify)).drop("_neighbours")
+            data = nearest_in_cells(data, model, features, "_neighbours", on_error)
+            data = data.withColumn(model.out, neighbours_estimate("_neighbours", model)).drop("_neighbours")
         else:
             estimates[model.out] = _broadcast_estimate(df, model, example_table, features, on_error)
     return data.withColumns(estimates).drop(*inputs.values())

@@ -188,15 +188,15 @@ def rate_with_input_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame
 def knn_blocked_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of every window by its nearest labelled windows in the fleet's archive, with the nearest one.
 
-    The archive is divided into blocks and never copied whole to a worker.
+    The archive is parted into cells of similar windows; a window visits only those that can hold a neighbour.
     """
     archive = knn.Model(table(spark, tables_dir, "failure_archive"), SLOPE_COLUMNS, "label", "model_code", K, classify=True)
-    found = knn.nearest_in_blocks(impute_window_slopes(spark, tables_dir), archive)
+    found = knn.nearest_in_cells(impute_window_slopes(spark, tables_dir), archive)
     nearest = F.col("neighbours")[0]
     coded = found.select(
         "well",
         "window_start",
-        knn.neighbours_estimate("neighbours", classify=True).alias("model_code"),
+        knn.neighbours_estimate("neighbours", archive).alias("model_code"),
         nearest["id"].alias("nearest_id"),
         F.sqrt(nearest["d"]).alias("nearest_distance"),
     )

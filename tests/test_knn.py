@@ -37,16 +37,36 @@ def test_scoring_matches_brute_force_with_ties(spark, classify, monkeypatch):
     want = brute_force(filled, [(e[1], e[2]) for e in ordered], [e[0] for e in ordered], [e[3] for e in ordered], 5, classify)
     for (rid, *_), w in zip(rows, want):
         assert got[rid] == pytest.approx(w)
-    # The blocked strategy for model tables above the broadcast limit gives the same answer.
+    # The strategy for model tables above the broadcast limit gives the same answer.
     monkeypatch.setattr(knn, "BROADCAST_LIMIT", 16)
-    monkeypatch.setattr(knn, "BLOCK_EXAMPLES", 16)
-    monkeypatch.setattr(knn, "GROUP_ROWS", (7, 7))
+    monkeypatch.setattr(knn, "CELL_EXAMPLES", 8)
+    monkeypatch.setattr(knn, "CELL_ROWS", 7)
     blocked = {r["reading_id"]: r["p"] for r in knn.predict(df, examples, ["a", "b"], target, "p", k=5, classify=classify).collect()}
     assert blocked.keys() == got.keys()
     for rid in got:
         assert blocked[rid] == pytest.approx(got[rid])
 
 
+def test_cells_hold_the_exact_neighbours_and_few_are_visited(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    places = np.round(rng.normal(0, [9, 3, 1], (3000, 3)), 1)
+    places[:900] = places[0]  # a third of the examples are copies
+    points = np.vstack([np.round(rng.normal(0, [9, 3, 1], (300, 3)), 1), np.repeat(places[:1], 150, axis=0), [[1e7, 0, 0]]])
+    examples = spark.createDataFrame([(i, *map(float, p), i % 7, float(-i)) for i, p in enumerate(places)], "example_id long, a double, b double, c double, t int, u double")
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "reading_id long, a double, b double, c double")
+    monkeypatch.setattr(knn, "CELL_EXAMPLES", 100)
+    monkeypatch.setattr(knn, "CELL_ROWS", 40)
+    visits = []
+    search = knn._search
+    monkeypatch.setattr(knn, "_search", lambda some, *rest: visits.append(some.count()) or search(some, *rest))
+    model = knn.Model(examples, ["a", "b", "c"], ("t", "u"), "p")
+    found = knn.nearest_in_cells(rows, model).withColumn("p", knn.neighbours_estimate("neighbours", model)).collect()
+    want = np.argsort(knn.squared_distances(points, places), axis=1, kind="stable")[:, :5]
+    assert {r["reading_id"]: [n["id"] for n in r["neighbours"]] for r in found} == dict(enumerate(want.tolist()))
+    assert all(r["p"] == pytest.approx([np.mean(want[r["reading_id"]] % 7), -np.mean(want[r["reading_id"]])]) for r in found)
+    assert visits[0] == len(points) and visits[1] < 6 * len(points)  # of 32 cells
+
+
 def test_input_columns_are_returned_unchanged(spark):
     examples = spark.createDataFrame([(1, 0.0, 1.0), (2, 1.0, 3.0)], "example_id long, a double, t double")
     df = spark.createDataFrame([(1, "W", None), (2, "W", 1.0)], "reading_id long, well string, a double")
