@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from pumpwatch.plans import cleaning, exports, fleet, ingest, models, quality, reports, status, summary, validation, windows
+from pumpwatch.plans import cleaning, exports, fitted, fleet, ingest, models, quality, reports, status, summary, validation, windows
 from tests.oracle import compare, duckdb_result
 
 KEYS = {
@@ -92,9 +92,10 @@ KEYS = {
     "fleet_status_board": "well",
     "deferred_production": "well,day",
     "vibration_rise_watch": "well,day",
+    "joint_pressure_rate_model": "reading_id",
 }
 
-MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality, summary, fleet]
+MODULES = [ingest, windows, cleaning, status, models, reports, exports, validation, quality, summary, fleet, fitted]
 
 
 def job_and_statement(name):
