@@ -29,11 +29,14 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from pyspark.sql.window import Window
 
 from pumpwatch.functions.time import minutes_between, seconds_between
+from pumpwatch.session import staged
 
 ORDER = ("reading_time", "reading_id")
 CHUNK_ROWS = 1_000_000
 SEGMENT = "1 hour"
 MAX_GAP_MINUTES = 1440.0
+SORTED_VALUES = 100_000  # distinct values that a median is picked from in one sort
+HISTOGRAM_BINS = 1000
 
 
 def _segment(readings: DataFrame) -> DataFrame:
@@ -221,20 +224,39 @@ def gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def smoothing_width(gaps_min: DataFrame, minutes: float = 30.0) -> DataFrame:
-    """Per well: width n = max(1, floor(minutes / m)), m the exact median of ``gap_min`` (0 read as 1).
+def exact_medians(rows: DataFrame, value: str, key: str = "well") -> DataFrame:
+    """(key, median) of the finite values of each key: the middle one, or the mean of the two in the middle.
 
-    The median is found among the counts of the distinct gaps, in a sort that can
-    spill, so a well with very many distinct gaps needs no more memory.
+    Equal values are counted first. While a key has more than ``SORTED_VALUES`` distinct
+    values left, they are counted in ``HISTOGRAM_BINS`` ranges, and only the range that
+    holds the middle is looked into further. So no key is ever sorted as a whole.
     """
-    counts = gaps_min.where(F.col("gap_min").isNotNull()).groupBy("well", "gap_min").agg(F.count("*").alias("times"))
-    well = Window.partitionBy("well")
-    ranked = counts.withColumns({"seen": F.sum("times").over(well.orderBy("gap_min")), "total": F.sum("times").over(well)})
-    lower = F.min(F.when(F.col("seen") * 2 >= F.col("total"), F.col("gap_min")))
-    upper = F.min(F.when(F.col("seen") * 2 > F.col("total"), F.col("gap_min")))
-    medians = ranked.groupBy("well").agg(((lower + upper) / 2).alias("m"))
-    m = F.when(F.col("m") == 0, F.lit(1.0)).otherwise(F.col("m"))
-    return medians.select("well", F.greatest(F.lit(1), F.floor(F.lit(minutes) / m)).cast("int").alias("n"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(key, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("times"))
+    counts = staged(counts, "value-counts")
+    extent = [F.sum("times").alias("times"), F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("distinct")]
+    total = F.col("times")
+    middles = F.posexplode(F.array(F.floor((total + 1) / 2), F.floor(total / 2) + 1)).alias("side", "rank")
+    # Where each of the two middle values lies, and its rank among the values there.
+    places = staged(counts.groupBy(key).agg(*extent).select(key, middles, "low", "high", "distinct"), "medians")
+
+    def inside() -> DataFrame:
+        return counts.join(places.drop("distinct"), key).where(F.col("value").between(F.col("low"), F.col("high")))
+
+    while (places.agg(F.max("distinct")).first()[0] or 0) > SORTED_VALUES:
+        step = F.floor(F.try_divide(F.col("value") - F.col("low"), (F.col("high") - F.col("low")) / HISTOGRAM_BINS))
+        bins = inside().groupBy(key, "side", "rank", F.coalesce(step, F.lit(0)).alias("bin")).agg(*extent)
+        before = F.sum("times").over(Window.partitionBy(key, "side").orderBy("bin")) - F.col("times")
+        left = bins.withColumn("rank", F.col("rank") - before).where((F.col("rank") > 0) & (F.col("rank") <= F.col("times")))
+        places = staged(left.select(key, "side", "rank", "low", "high", "distinct"), "medians")
+    seen = F.sum("times").over(Window.partitionBy(key, "side").orderBy("value"))
+    reached = inside().withColumn("seen", seen).where(F.col("seen") >= F.col("rank"))
+    return reached.groupBy(key, "side").agg(F.min("value").alias("value")).groupBy(key).agg(F.avg("value").alias("median"))
+
+
+def smoothing_width(gaps_min: DataFrame, minutes: float = 30.0) -> DataFrame:
+    """Per well: width n = max(1, floor(minutes / m)), m the exact median of ``gap_min`` (0 read as 1)."""
+    m = F.when(F.col("median") == 0, F.lit(1.0)).otherwise(F.col("median"))
+    return exact_medians(gaps_min, "gap_min").select("well", F.greatest(F.lit(1), F.floor(F.lit(minutes) / m)).cast("int").alias("n"))
 
 
 def centred_mean(

@@ -46,6 +46,9 @@ def window_aggregates(
     the offset from the window start (null with fewer than two distinct
     times); ``varies``, true when a pressure, temperature, vibration or rate
     channel takes two distinct values in the window.
+
+    Readings with a column ``day`` are also grouped by it if no window crosses midnight:
+    the groups are the same, and a table bucketed by well and day needs no shuffle.
     """
     start = floor_time(F.col("reading_time"), width)
     binned = readings.withColumn(key, start).withColumn("_x", seconds_between(F.col(key), F.col("reading_time")))
@@ -60,7 +63,8 @@ def window_aggregates(
         for flag in flags[1:]:
             varies = varies | flag
         aggs.append(varies.alias("varies"))
-    return binned.groupBy("well", key).agg(*aggs)
+    within = ["day"] if "day" in readings.columns and 86400 % width_seconds(width) == 0 else []
+    return binned.groupBy("well", *within, key).agg(*aggs).drop(*within)
 
 
 def dense_grid(sparse: DataFrame, width: str, key: str) -> DataFrame:
@@ -164,6 +168,44 @@ def width_seconds(width: str) -> int:
     return int(amount) * _UNIT_SECONDS[unit.lower().rstrip("s")]
 
 
+CALENDAR_UNITS = ("week", "month")
+
+
+def period_end(ts: str | Column, unit: str) -> Column:
+    """Last day of the calendar week (Monday to Sunday) or month holding a time or date."""
+    if unit not in CALENDAR_UNITS:
+        raise ValueError(f"unsupported calendar unit {unit!r}; use one of {CALENDAR_UNITS}")
+    return F.last_day(ts) if unit == "month" else F.date_add(F.trunc(ts, "week"), 6)
+
+
+def calendar_resample(readings: DataFrame, channel: str, units: tuple[str, ...] = CALENDAR_UNITS) -> DataFrame:
+    """Dense resampling of one channel to calendar periods: mean, sum, first and last value.
+
+    One row per well, unit and period from the well's first to its last with a reading,
+    labelled by the period's last day (``period_end``). Values are as in :func:`resample`.
+    Readings are added up by day first, so one pass serves all units.
+    """
+    value = F.col(channel)
+    place = F.when(value.isNotNull(), F.struct("reading_time", "reading_id", value.alias("value")))
+    days = readings.groupBy("well", F.to_date("reading_time").alias("_day")).agg(
+        F.count("*").alias("n"), F.count(value).alias("values"), F.sum(value).alias("total"), F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    units_of = F.explode(F.array(*[F.struct(F.lit(u).alias("unit"), period_end("_day", u).alias("period_end")) for u in units]))
+    sparse = days.select("*", units_of.alias("_p")).groupBy("well", "_p.unit", "_p.period_end").agg(
+        F.sum("n").alias("n_readings"),
+        F.try_divide(F.sum("total"), F.sum("values")).alias(f"{channel}_mean"),
+        F.sum("total").alias(f"{channel}_sum"),
+        F.min("first")["value"].alias(f"{channel}_first"),
+        F.max("last")["value"].alias(f"{channel}_last"),
+    )
+    ends = sparse.groupBy("well", "unit").agg(F.min("period_end").alias("_lo"), F.max("period_end").alias("_hi"))
+    months = F.transform(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("INTERVAL 1 MONTH")), F.last_day)
+    weeks = F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))
+    spine = ends.select("well", "unit", F.explode(F.when(F.col("unit") == "month", months).otherwise(weeks)).alias("period_end"))
+    dense = spine.join(sparse, ["well", "unit", "period_end"], "left")
+    return dense.fillna(0, ["n_readings"]).fillna(0.0, [f"{channel}_sum"]).select(*sparse.columns)
+
+
 def resample_channels(readings: DataFrame, width: str, how: str = "mean", channels=None) -> DataFrame:
     """Dense resampling of every channel with one function: mean, sum, first or last.
 

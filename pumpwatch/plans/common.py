@@ -10,22 +10,44 @@ from pumpwatch.sources.tables import load_table
 from pumpwatch.schema import CHANNELS
 
 
+class CleanedTables(str):
+    """A folder of tables whose clean readings are stored already.
+
+    Jobs given one instead of a plain folder name read ``clean``, a table as stored by
+    :func:`pumpwatch.sources.readings.store_bucketed`, rather than dropping repeat deliveries anew.
+    """
+
+    clean: str
+
+    def __new__(cls, tables_dir: str, clean: str) -> CleanedTables:
+        tables = super().__new__(cls, tables_dir)
+        tables.clean = clean
+        return tables
+
+
 def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_readings(spark, f"{tables_dir.rstrip('/')}/readings.parquet")
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings for analytics: usable time, NaN as null, one row per reading id."""
+    """Readings for analytics: usable time, NaN as null, one row per reading id.
+
+    Those of a bucketed table keep its column ``day``, by which windows are then grouped in place.
+    """
+    if isinstance(tables_dir, CleanedTables):
+        return spark.table(tables_dir.clean).drop("source_file", "loaded_at")
     return analysis_readings(raw_readings(spark, tables_dir))
 
 
 def readings_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """``readings``, or the named columns of them, staged for jobs that use them more than once.
 
-    The raw deliveries are then scanned and de-duplicated a single time.
+    The raw deliveries are then scanned and de-duplicated a single time. Stored clean
+    readings are read as they are.
     """
     rows = readings(spark, tables_dir)
-    return staged(rows.select(*columns) if columns else rows, "readings")
+    rows = rows.select(*columns) if columns else rows
+    return rows if isinstance(tables_dir, CleanedTables) else staged(rows, "readings")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

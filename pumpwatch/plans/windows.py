@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pumpwatch.operators import stats, windows
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, bucket_sql, readings, seconds_sql, slope_sql
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, CleanedTables, bucket_sql, readings, seconds_sql, slope_sql
 from pumpwatch.schema import CHANNELS, SLOPES, VARIATION_CHANNELS
 from pumpwatch.plans.common import raw_readings
 from pumpwatch.session import work_dir
-from pumpwatch.sources.readings import first_deliveries
+from pumpwatch.sources.readings import clean_readings, first_deliveries, store_bucketed
 
 
 def window_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +51,26 @@ def resample_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.resample(readings(spark, tables_dir), "rate", "1 hour", "hour_start")
 
 
+def calendar_period_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, sum, first and last virtual rate of every calendar week and month per well."""
+    return windows.calendar_resample(readings(spark, tables_dir), "rate")
+
+
+BUCKETS = 64
+
+
+def bucketed_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window features from clean readings that are stored in buckets once, as jobs that share them would.
+
+    The stored table serves every job through ``CleanedTables``; see :func:`window_features`
+    for the result.
+    """
+    target = work_dir(spark, "bucketed_readings")
+    name = f"readings_{target.rsplit('-', 1)[-1]}"
+    store_bucketed(clean_readings(raw_readings(spark, tables_dir)), name, target, BUCKETS)
+    return window_features(spark, CleanedTables(tables_dir, name))
+
+
 def daily_trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per well and day, the least-squares trend of virtual rate per hour."""
     return windows.daily_trend(readings(spark, tables_dir), "rate")
@@ -163,3 +183,22 @@ SELECT well, {_STATS}
 FROM (SELECT DISTINCT ON (reading_id) reading_id, well, {_NAN_AS_NULL} FROM readings ORDER BY reading_id, loaded_at, source_file)
 GROUP BY well
 """
+
+BUCKETED_WINDOW_FEATURES_SQL = WINDOW_FEATURES_SQL
+
+CALENDAR_PERIOD_RATES_SQL = f"""
+WITH r AS (
+    SELECT *, unnest(['week', 'month']) AS unit FROM ({CLEAN_READINGS_SQL})
+), p AS (
+    SELECT *, CASE unit WHEN 'week' THEN date_trunc('week', reading_time)::DATE + 6 ELSE last_day(reading_time) END AS period_end FROM r
+), g AS (
+    SELECT well, unit, period_end, count(*) AS n_readings, avg(rate) AS rate_mean, sum(rate) AS rate_sum,
+        first(rate ORDER BY reading_time, reading_id) FILTER (rate IS NOT NULL) AS rate_first,
+        last(rate ORDER BY reading_time, reading_id) FILTER (rate IS NOT NULL) AS rate_last
+    FROM p GROUP BY ALL
+), ends AS (SELECT well, unit, min(period_end) AS lo, max(period_end) AS hi FROM g GROUP BY ALL),
+days AS (SELECT well, unit, lo, hi, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM ends),
+spine AS (SELECT well, unit, day AS period_end FROM days WHERE CASE unit WHEN 'week' THEN isodow(day) = 7 ELSE last_day(day) = day END)
+SELECT s.well, s.unit, s.period_end, coalesce(n_readings, 0) AS n_readings, rate_mean, coalesce(rate_sum, 0.0) AS rate_sum, rate_first, rate_last
+FROM spine s LEFT JOIN g USING (well, unit, period_end)
+"""

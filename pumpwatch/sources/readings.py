@@ -121,6 +121,16 @@ def ingest_readings(raw: DataFrame, clean_path: str, quarantine_path: str) -> No
     quarantined(raw).write.mode("overwrite").parquet(quarantine_path)
 
 
+def store_bucketed(readings: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Store clean readings at ``path`` as ``table``, in ``buckets`` by well and day, sorted by time.
+
+    Jobs that group or join by well and day, windows within a day included, then read each
+    bucket in one task and shuffle nothing. Days keep a large well from filling a bucket.
+    """
+    dated = readings.withColumn("day", F.to_date("reading_time")).repartition(buckets, "well", "day")
+    dated.write.bucketBy(buckets, "well", "day").sortBy("well", "reading_time").option("path", path).saveAsTable(table)
+
+
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Clean readings as written by :func:`ingest_readings` or :func:`load_in_batches`."""
     return read_declared(spark, clean_path, READINGS_SCHEMA)

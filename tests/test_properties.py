@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from pumpwatch.operators import windows
 from pumpwatch.plans import cleaning, models, reports, status
 from pumpwatch.plans import windows as window_jobs
-from pumpwatch.sources.readings import analysis_readings
+from pumpwatch.plans.common import CleanedTables
+from pumpwatch.session import work_dir
+from pumpwatch.sources.readings import analysis_readings, clean_readings, store_bucketed
 from tests.helpers import at, readings_df
 
 
@@ -88,3 +90,16 @@ def test_day_report_pushes_its_bounds_to_the_scan(spark, small_tables):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "readings.parquet" in line]
     assert scans and all("GreaterThanOrEqual(reading_time" in line and "LessThan(reading_time" in line for line in scans)
+
+
+def test_jobs_over_stored_clean_readings_give_the_same_without_a_shuffle(spark, small_tables):
+    raw = spark.read.parquet(f"{small_tables}/readings.parquet")
+    store_bucketed(clean_readings(raw), "clean_readings", work_dir(spark, "clean"), 8)
+    tables = CleanedTables(small_tables, "clean_readings")
+    features = window_jobs.window_features(spark, tables)
+    assert "Exchange" not in _plan(features)
+    for job in (window_jobs.window_features, status.rule_window_status, cleaning.rate_of_change, reports.dominant_status_3h, window_jobs.daily_trend_slope):
+        stored = job(spark, tables)
+        assert "reading_id" not in "".join(line for line in _plan(stored).splitlines() if "Exchange hashpartitioning" in line), job.__name__
+        for a, b in zip(_rows(stored), _rows(job(spark, small_tables)), strict=True):
+            assert all(_same(x, y) for x, y in zip(a, b, strict=True)), (job.__name__, a, b)

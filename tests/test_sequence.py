@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import random
+import statistics
 
 import pytest
 
@@ -159,3 +160,19 @@ def test_general_rolling_slope_matches_closed_form(spark):
     for k, r in three.items():
         a, b = r["slope_3"], general[k]["slope_3"]
         assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("sorted_values", [100_000, 5])
+def test_medians_are_exact_however_many_values(spark, monkeypatch, sorted_values):
+    monkeypatch.setattr(sequence, "SORTED_VALUES", sorted_values)
+    rng = random.Random(12)
+    values = {
+        "many": [rng.lognormvariate(0, 5) for _ in range(3000)],
+        "even": [1.0, 2.0, 2.0, 1e12],
+        "same": [7.5] * 900,
+        "tied": [float(rng.randint(0, 40)) for _ in range(801)],
+        "one": [-3.0],
+    }
+    rows = [(well, v) for well, some in values.items() for v in some] + [("none", None), ("one", None)]
+    found = sequence.exact_medians(spark.createDataFrame(rows, "well string, gap double").repartition(5), "gap")
+    assert {r["well"]: r["median"] for r in found.collect()} == {well: statistics.median(some) for well, some in values.items()}

@@ -122,3 +122,30 @@ def test_equal_inputs_over_several_partitions(spark):
     flat = [{"reading_id": i, "reading_time": at(i), "amps": 49.4} for i in range(196)]
     scores = stats.zscores(readings_df(spark, flat).repartition(4), ["amps"]).select("z_amps").distinct().collect()
     assert [r[0] for r in scores] == [0.0]
+
+
+def test_calendar_periods_over_a_leap_february(spark):
+    def on(text, **values):
+        return {"reading_time": dt.datetime.fromisoformat(text), **values}
+
+    rows = [
+        on("2024-02-25T23:59:59", rate=1.0),  # a Sunday
+        on("2024-02-29T23:59:00", rate=5.0),
+        on("2024-02-29T23:59:00", rate=7.0),
+        on("2024-02-26T00:00:00", rate=None),
+        on("2024-04-01T00:00:00", rate=None),  # a Monday
+    ]
+    got = {(r["unit"], str(r["period_end"])): tuple(r)[3:] for r in windows.calendar_resample(readings_df(spark, rows), "rate").collect()}
+    empty = (0, None, 0.0, None, None)
+    assert got == {
+        ("month", "2024-02-29"): (4, 13 / 3, 13.0, 1.0, 7.0),
+        ("month", "2024-03-31"): empty,
+        ("month", "2024-04-30"): (1, *empty[1:]),
+        ("week", "2024-02-25"): (1, 1.0, 1.0, 1.0, 1.0),
+        ("week", "2024-03-03"): (3, 6.0, 12.0, 5.0, 7.0),
+        ("week", "2024-03-10"): empty,
+        ("week", "2024-03-17"): empty,
+        ("week", "2024-03-24"): empty,
+        ("week", "2024-03-31"): empty,
+        ("week", "2024-04-07"): (1, *empty[1:]),
+    }
