@@ -10,8 +10,8 @@ from pumpwatch.functions.time import floor_time, ntz, seconds_between
 from pumpwatch.operators import rules, windows
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings, table
 from pumpwatch.plans.ingest import INGEST_READINGS_SQL, PRODUCTION_UPSERT_SQL
-from pumpwatch.plans.models import WINDOW_STATUS_APP_SQL, app_statuses
-from pumpwatch.plans.status import SHUT_IN_HOURS_BY_DAY_SQL, rule_status_sql, shut_in_hours_by_day, window_features_sql, with_watercut_sql
+from pumpwatch.plans.models import CLASSIFY_WINDOWS_SQL, WINDOW_STATUS_APP_SQL, app_statuses, classify
+from pumpwatch.plans.status import SHUT_IN_HOURS_BY_DAY_SQL, SHUTIN_RULE_SQL, rule_status_sql, shut_in_hours_by_day, window_features_sql, with_watercut_sql
 from pumpwatch.session import staged
 from pumpwatch.sources.production import day_watercut, merge_daily
 from pumpwatch.sources.readings import clean_readings
@@ -121,6 +121,29 @@ def vibration_rise_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+WARNING_HOURS = 24  # in which a stop must follow a warning
+
+
+def failure_warning_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a stop follows windows of each model class within a day, and how long after.
+
+    A stop is a shut-in window whose well wasn't shut in at its window before. ``lift``
+    compares a class's share of followed windows with that of all windows not shut in.
+    """
+    coded = classify(spark, tables_dir, windows.window_features(readings(spark, tables_dir)))
+    marked = coded.select("well", "window_start", "model_code", "model_status", rules.shut_in_app().alias("shut_in"))
+    order = Window.partitionBy("well").orderBy("window_start")
+    stop = F.when(F.col("shut_in") & ~F.lag("shut_in").over(order), F.col("window_start"))
+    ahead = marked.withColumn("stop", stop).withColumn("next_stop", F.min("stop").over(order.rowsBetween(1, Window.unboundedFollowing)))
+    hours = seconds_between(F.col("window_start"), F.col("next_stop")) / 3600
+    warnings = ahead.where("NOT shut_in").withColumn("lead", F.when(hours <= WARNING_HOURS, hours))
+    classes = warnings.groupBy("model_code", "model_status").agg(F.count("*").alias("n_windows"), F.count("lead").alias("n_followed"), F.avg("lead").alias("mean_lead_hours"))
+    every = Window.partitionBy(F.lit(1))  # one row per class
+    overall = 100 * F.sum("n_followed").over(every) / F.sum("n_windows").over(every)
+    rated = classes.withColumn("followed_pct", 100 * F.col("n_followed") / F.col("n_windows")).withColumn("lift", F.try_divide(F.col("followed_pct"), overall))
+    return rated.select("model_code", "model_status", "n_windows", "n_followed", "followed_pct", "lift", "mean_lead_hours")
+
+
 # --- DuckDB statements -----------------------------------------------------------
 
 _DATED = f"""
@@ -184,3 +207,17 @@ SELECT *, CASE WHEN baseline <> 0 THEN 100 * (mean_vibration / baseline - 1) END
     coalesce(CASE WHEN baseline <> 0 THEN 100 * (mean_vibration / baseline - 1) >= {RISE_PERCENT} END, false) AS test_due
 FROM b
 """
+
+FAILURE_WARNING_VALUE_SQL = f"""
+WITH m AS (SELECT * FROM ({CLASSIFY_WINDOWS_SQL}) JOIN ({SHUTIN_RULE_SQL}) USING (well, window_start)),
+p AS (SELECT *, lag(shut_in) OVER (PARTITION BY well ORDER BY window_start) AS before FROM m),
+stops AS (SELECT well, window_start AS stop FROM p WHERE shut_in AND NOT before),
+w AS (
+    SELECT m.*, (SELECT min(epoch(stop - m.window_start)) / 3600 FROM stops s
+        WHERE s.well = m.well AND stop > m.window_start AND stop <= m.window_start + INTERVAL {WARNING_HOURS} HOURS) AS lead
+    FROM m WHERE NOT shut_in
+)
+SELECT model_code, model_status, count(*) AS n_windows, count(lead) AS n_followed, 100.0 * count(lead) / count(*) AS followed_pct,
+    100.0 * count(lead) / count(*) / nullif((SELECT 100.0 * count(lead) / count(*) FROM w), 0) AS lift, avg(lead) AS mean_lead_hours
+FROM w GROUP BY model_code, model_status
+"""

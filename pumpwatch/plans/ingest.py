@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.functions.text import clean_column_name
@@ -20,6 +20,7 @@ from pumpwatch.sources.readings import (
     read_declared,
     write_partitioned,
 )
+from pumpwatch.sources.uploads import read_production_sheets
 
 INCREMENTAL_BATCH_DAYS = 7
 
@@ -46,6 +47,19 @@ def ingest_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, target, typed.schema)
 
 
+def import_production_sheets(spark: SparkSession, files: str, sheet: Column | None = None) -> DataFrame:
+    """Typed rows of uploaded production sheets, one per dated line; written and returned.
+
+    ``sheet`` names each row's sheet, by default its file's path. Empty text is null.
+    """
+    typed = parse_production(read_production_sheets(spark, files), keep=("source_file",))
+    texts = {c: F.nullif(F.col(c), F.lit("")) for c in ("choke", "remarks")}
+    named = typed.withColumns({"source_file": F.col("source_file") if sheet is None else sheet, **texts}).drop("entry_id", "well")
+    target = work_dir(spark, "production_sheets")
+    named.write.parquet(target)
+    return spark.read.schema(named.schema).parquet(target)
+
+
 def production_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the production lines into one row per well and day.
 

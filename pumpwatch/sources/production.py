@@ -20,8 +20,8 @@ PRODUCTION_COLUMNS = ["entry_id", "well", "prod_date", "wellhead_pressure", "cho
 DAILY_COLUMNS = ["well", "prod_date", "entry_id", "watercut", "hours_on", "oil", "water", "gross", "gas", "n_lines"]
 
 
-def parse_production(lines: DataFrame) -> DataFrame:
-    """Typed production rows, one per line whose date parses.
+def parse_production(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed production rows, one per line whose date parses, with the columns ``keep`` as they are.
 
     Repeated headers, TOTAL lines and blank lines carry no date and drop out.
     """
@@ -32,8 +32,9 @@ def parse_production(lines: DataFrame) -> DataFrame:
         *[parse_dirty_number(F.col(src)).alias(dst) for dst, src in PRODUCTION_NUMBERS.items()],
         strip_spaces(F.col("choke")).alias("choke"),
         "remarks",
+        *keep,
     )
-    return typed.where(F.col("prod_date").isNotNull()).select(*PRODUCTION_COLUMNS)
+    return typed.where(F.col("prod_date").isNotNull()).select(*keep, *PRODUCTION_COLUMNS)
 
 
 def day_watercut(lines: DataFrame) -> DataFrame:

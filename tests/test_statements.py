@@ -93,6 +93,8 @@ KEYS = {
     "deferred_production": "well,day",
     "vibration_rise_watch": "well,day",
     "joint_pressure_rate_model": "reading_id",
+    "calibrated_virtual_rate": "reading_id",
+    "failure_warning_value": "model_code",
     "calendar_period_rates": "well,unit,period_end",
     "bucketed_window_features": "well,window_start",
 }
