@@ -119,6 +119,21 @@ def with_positions(readings: DataFrame) -> DataFrame:
     return ordered(readings, None, positions=True)
 
 
+def positions_by_id(rows: DataFrame) -> DataFrame:
+    """Add ``pos``, the 0-based index of each row within its well in the order of ``reading_id``, for rows without times.
+
+    Rows are dealt out by ranges of (well, id), so a large well is spread over several tasks.
+    """
+    order = ["well", "reading_id"]
+    placed = staged(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "placed")
+    # The id holds the number of the range above its lower 33 bits and the place in it below.
+    placed = placed.withColumns({"_range": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))})
+    parts = placed.groupBy("well", "_range").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy("well").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("well", "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
+    return placed.join(offsets, ["well", "_range"]).select(*rows.columns, (F.col("_at") + F.col("_offset")).alias("pos"))
+
+
 def with_chunks(positioned: DataFrame, before: int | Column, after: int | Column, chunk_rows: int | Column = CHUNK_ROWS) -> DataFrame:
     """Assign ``_chunk`` and copy the rows a frame of (before, after) rows needs as ``_halo`` rows.
 
@@ -178,15 +193,19 @@ def rolling_slope(
 
     0.0 for a well's first ``rows - 1`` readings; null when a value in the
     frame is null or all its times are equal. Times are measured from the
-    first reading of the chunk.
+    first reading of the chunk. Readings without times are taken in the order of their
+    ids, and the slope is per reading. Without the column they are returned as they are.
     """
-    if rows == 3 and closed_form:
+    if column not in readings.columns:
+        return readings
+    timed = "reading_time" in readings.columns
+    if rows == 3 and closed_form and timed:
         return rolling_slope3(readings, column, chunk_rows)
-    chunks = with_chunks(with_positions(readings), rows - 1, 0, chunk_rows)
+    chunks = with_chunks(with_positions(readings) if timed else positions_by_id(readings), rows - 1, 0, chunk_rows)
     w = _chunk_window()
     frame = w.rowsBetween(-(rows - 1), 0)
-    origin = F.min("reading_time").over(Window.partitionBy("well", "_chunk"))
-    with_x = chunks.withColumn("_x", seconds_between(origin, F.col("reading_time")))
+    origin = F.min("reading_time" if timed else "pos").over(Window.partitionBy("well", "_chunk"))
+    with_x = chunks.withColumn("_x", seconds_between(origin, F.col("reading_time")) if timed else F.col("pos") - origin)
     slope = (
         F.when(F.col("pos") < rows - 1, F.lit(0.0))
         .when(F.count(column).over(frame) == rows, F.regr_slope(F.col(column), F.col("_x")).over(frame))

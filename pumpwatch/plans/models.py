@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pumpwatch.functions.numeric import format_fixed, is_zero
 from pumpwatch.functions.time import format_timestamp
 from pumpwatch.operators import knn, rules, sequence, stats, windows
+from pumpwatch.operators.features import with_model_inputs
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, readings_once, table
 from pumpwatch.plans.status import WINDOW_FEATURES_VARIES_SQL, _APP_SHUT_IN, _ELECTRICAL, _FULL_WC, _VARIATION_SHUT_IN, IMPUTE_WINDOW_SLOPES_SQL, features_with_watercut, impute_window_slopes
 from pumpwatch.plans.common import DAY_WATERCUT_SQL
-from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS, DP_FEATURES, RATE_FEATURES, SLOPE_COLUMNS
+from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS, DP_FEATURES, RATE_FEATURES, SLOPE_COLUMNS, SLOPES
 from pumpwatch.session import staged, work_dir
 from pumpwatch.sources.readings import read_declared, write_partitioned
 
@@ -31,8 +32,10 @@ def classify(spark: SparkSession, tables_dir: str, slopes: DataFrame) -> DataFra
     """model_code and model_status of each window from its slopes.
 
     Null slopes are imputed (well mean over its windows, else 0.0) in the
-    classifier's working copies only; the window's own slopes stay as they are.
+    classifier's working copies only; the window's own slopes stay as they are. Windows
+    without slope columns are classified by their channel levels.
     """
+    slopes = with_model_inputs(slopes, SLOPE_COLUMNS, levels=SLOPES)
     coded = knn.predict(
         slopes, table(spark, tables_dir, "failure_examples"), SLOPE_COLUMNS, "label", "model_code", k=K, classify=True
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.operators import knn
+from pumpwatch.operators.features import with_model_inputs
 from pumpwatch.session import staged
 
 
@@ -93,15 +94,19 @@ def load(spark: SparkSession, folder: str, name: str) -> Pipeline | Neighbours:
     return Pipeline(DefaultParamsReader.loadParamsInstance(f"{folder}/{name}/model", spark), **about)
 
 
-def score(rows: DataFrame, model: Pipeline | Neighbours, outputs: dict[str, str] | None = None, on_error: str = "raise") -> DataFrame:
+def score(
+    rows: DataFrame, model: Pipeline | Neighbours, outputs: dict[str, str] | None = None, on_error: str = "raise", stand_ins: dict[str, str] | None = None
+) -> DataFrame:
     """``rows`` with the model's estimates; ``outputs`` renames them and picks those wanted.
 
     Features are taken by name. A null one counts as the mean of the row's well, or 0.0 if
-    the well has none; the columns of ``rows`` stay as they are. A model that fails raises.
+    the well has none, and one that ``rows`` lacks is read from its stand-in or 0.0 (see
+    :func:`pumpwatch.operators.features.with_model_inputs`). The columns of ``rows`` stay as they are. A model that fails raises.
     ``on_error="zero"`` runs it at once instead and gives 0.0 everywhere if it fails.
     """
     wanted = outputs or {c: c for c in model.outputs}
-    own = rows.select(F.struct("*").alias("_row"), "well", *[F.col(c).cast("double").alias(c) for c in model.features])
+    inputs = with_model_inputs(rows.withColumn("_row", F.struct("*")), model.features, stand_ins)
+    own = inputs.select("_row", "well", *[F.col(c).cast("double").alias(c) for c in model.features])
 
     def estimated() -> DataFrame:
         found = model.applied(knn.impute_by_well(own, model.features))

@@ -34,8 +34,11 @@ def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` at ``path`` in the format of its extension, replacing what is there."""
+def write_table(df: DataFrame, path: str, **options: object) -> None:
+    """Write ``df`` at ``path`` in the format of its extension, replacing what is there.
+
+    ``options`` are those of Spark's CSV or Parquet writer, such as ``sep`` or ``compression``.
+    """
     fmt = format_of(path)
     if fmt == "csv":
         (
@@ -43,17 +46,22 @@ def write_table(df: DataFrame, path: str) -> None:
             .option("header", True)
             .option("timestampNTZFormat", CSV_TIME_FORMAT)
             .option("timestampFormat", CSV_TIME_FORMAT)
+            .options(**options)
             .csv(path)
         )
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").options(**options).parquet(path)
+    elif options:
+        raise ValueError(f"Feather files take no options, but got {sorted(options)}")
     else:
         _write_feather(df, path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written by :func:`write_table`, values cast to ``schema``.
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None, **options: object) -> DataFrame:
+    """Read a table by the format of its extension, values cast to ``schema``, by default the file's own.
 
+    ``options`` are those of Spark's CSV or Parquet reader. CSV without a schema is text
+    unless ``inferSchema`` is set; Feather needs a schema and takes no options.
     An unknown extension or a missing path raises.
     """
     fmt = format_of(path)
@@ -66,15 +74,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             spark.read.option("header", True)
             .option("inferSchema", False)
             .option("timestampNTZFormat", CSV_TIME_FORMAT)
+            .options(**options)
             .csv(path)
         )
-        return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return _typed(text, schema)
     if fmt == "parquet":
-        data = spark.read.parquet(path)
-        return data.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return _typed(spark.read.options(**options).parquet(path), schema)
+    if schema is None or options:
+        raise ValueError("Feather files are read with a schema and without options")
     return _read_feather(spark, path, schema)
 
 
+def _typed(data: DataFrame, schema: StructType | None) -> DataFrame:
+    return data if schema is None else data.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def _write_feather(df: DataFrame, path: str) -> None:
     """One Arrow IPC file per partition, under a folder named by ``path``.
 

@@ -6,8 +6,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
 
 from pumpwatch.operators import knn
+from pumpwatch.operators.features import with_model_inputs
 from pumpwatch.plans import fitted as jobs
-from pumpwatch.schema import DP_FEATURES, SLOPE_COLUMNS
+from pumpwatch.plans import models
+from pumpwatch.schema import DP_FEATURES, SLOPE_COLUMNS, SLOPES
 from pumpwatch.session import work_dir
 from pumpwatch.sources import fitted
 from tests.oracle import duckdb_result
@@ -69,3 +71,19 @@ def test_failure_classes_beat_the_neighbour_rule(spark, small_tables):
     assert got["confidence"].between(0, 1, inclusive="right").all()
     by_rule = knn.predict(examples, archive, SLOPE_COLUMNS, "label", "p", classify=True, impute=False).where("p = label").count()
     assert (got["label"] == got["predicted_label"]).sum() >= by_rule
+
+
+def test_absent_inputs_have_stand_ins(spark):
+    rows = spark.createDataFrame([(1.0, 2.0)], "a double, estimate double")
+    pick = lambda *args, **rest: with_model_inputs(rows, *args, **rest).select(*args[0]).first()
+    assert tuple(pick(["a", "b", "c"], {"b": "estimate"})) == (1.0, 2.0, 0.0)
+    assert tuple(pick(["x", "y"], levels={"x": "estimate", "y": "none"})) == (2.0, 0.0)
+    with pytest.raises(ValueError, match="none of the model's inputs"):
+        pick(["x", "y"])
+
+
+def test_windows_without_slopes_are_classified_by_levels(spark, small_tables):
+    levels = spark.createDataFrame([("W", *[0.01 * i for i in range(7)])], f"well string, {', '.join(f'{c} double' for c in SLOPES.values())}")
+    slopes = levels.withColumnsRenamed({c: s for s, c in SLOPES.items()})
+    codes = [models.classify(spark, small_tables, some).first()["model_code"] for some in (levels, slopes)]
+    assert codes[0] == codes[1]

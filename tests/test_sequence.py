@@ -176,3 +176,16 @@ def test_medians_are_exact_however_many_values(spark, monkeypatch, sorted_values
     rows = [(well, v) for well, some in values.items() for v in some] + [("none", None), ("one", None)]
     found = sequence.exact_medians(spark.createDataFrame(rows, "well string, gap double").repartition(5), "gap")
     assert {r["well"]: r["median"] for r in found.collect()} == {well: statistics.median(some) for well, some in values.items()}
+
+
+def test_rolling_slope_without_times_or_column(spark):
+    rng = random.Random(2)
+    values = {(w, i * 10**15): float(rng.randint(0, 9)) for w in ("A", "B") for i in range(150)}
+    rows = spark.createDataFrame([(i, w, v) for (w, i), v in values.items()], "reading_id long, well string, amps double").repartition(7)
+    got = {(r["well"], r["reading_id"]): r["slope_4"] for r in sequence.rolling_slope(rows, "amps", 4, chunk_rows=20).collect()}
+    assert len(got) == 300
+    for well in ("A", "B"):
+        y = [values[well, i * 10**15] for i in range(150)]
+        want = [0.0] * 3 + [(3 * (y[i] - y[i - 3]) + y[i - 1] - y[i - 2]) / 10 for i in range(3, 150)]
+        assert all(math.isclose(got[well, i * 10**15], w, abs_tol=1e-9) for i, w in enumerate(want))
+    assert sequence.rolling_slope(rows, "freq", 4) is rows

@@ -138,3 +138,15 @@ def test_readings_that_arrive_later_in_a_loaded_batch_are_loaded(spark):
     redone = load_in_batches(readings_df(spark, [*rows, resent]), target, batch_days=3)
     assert len(redone) == 3 and ids() == [0, 1, 2, 3, 4, 5]
     assert load_in_batches(readings_df(spark, [*rows, resent]), target, batch_days=3) == []
+
+
+def test_table_options_pass_through(spark):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    rows = spark.createDataFrame([(1, "a,b"), (2, None)], "n long, s string")
+    formats.write_table(rows, f"{folder}/t.CSV", sep="|", nullValue="none")
+    assert {tuple(r) for r in formats.read_table(spark, f"{folder}/t.CSV", sep="|", nullValue="none", inferSchema=True).collect()} == {(1, "a,b"), (2, None)}
+    assert "1|a,b" in {r[0] for r in spark.read.text(f"{folder}/t.CSV").collect()}
+    formats.write_table(rows, f"{folder}/t.parquet", compression="gzip")
+    assert all(name.endswith(".gz.parquet") for name in os.listdir(f"{folder}/t.parquet") if name.endswith("parquet"))
+    with pytest.raises(ValueError, match="no options"):
+        formats.write_table(rows, f"{folder}/t.feather", compression="lz4")
