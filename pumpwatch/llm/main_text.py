@@ -32,8 +32,10 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset("script style template title noscript textarea select iframe object svg head".split())
+HEAD_TAGS = frozenset("base head link meta noscript script style template title".split())  # any other tag ends an open head
 CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 MARKS = ("in:article", "in:main")
+UNFINISHED_TAG = re.compile("<[A-Za-z/!?]")
 NAME_PART = re.compile(r"[a-z]+")
 
 
@@ -46,6 +48,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, frozenset[str], int]] = []
         self.text: list[str] = []
         self.linked = self.links = self.unseen = 0
+        self.in_head = False
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers aren't needed
@@ -57,6 +60,9 @@ class _Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head and tag not in HEAD_TAGS:
+            self.close("head")
+        self.in_head |= tag == "head"
         if tag in BLOCK_TAGS:
             self.end_block()
             if tag in CLOSED_BY_NEXT or tag[0] == "h" or tag in ("div", "ul", "ol", "table", "section", "article"):
@@ -96,10 +102,13 @@ class _Blocks(HTMLParser):
             name, _ = self.open.pop()
             self.unseen -= name in UNSEEN_TAGS
             self.links -= name == "a"
+            self.in_head &= name != "head"
             if name == tag:
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.in_head and self.open[-1][0] == "head" and data.strip():
+            self.close("head")
         if not self.unseen:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
@@ -107,8 +116,11 @@ class _Blocks(HTMLParser):
 
 def leaf_blocks(html: str | None) -> list[tuple[str, frozenset[str], int]]:
     """Text with single spaces, ancestor features and linked characters of each block, in page order."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    parser, html = _Blocks(), html or ""
+    last = html.rfind("<")
+    if last >= 0 and html.find(">", last) < 0 and UNFINISHED_TAG.match(html, last):
+        html = html[:last]
+    parser.feed(html)
     parser.close()
     return parser.blocks
 
@@ -208,6 +220,15 @@ nav/a:4 +article/h1:1 +article/p:4 article/aside/p:1 +article/p:3 article/div.sh
 div.banner/p:1 div.breadcrumb/a:3 +div.entry/h1:1 +div.entry/p:7 div.related/li/a:4 div.comment-list/li/p:5 div.copyright/p:1
 div.top/a:2 +article/h1:1 +article/p:3 article/div.ad/p:1 +article/blockquote/p:1 +article/p:2 article/form/p:1 div.promo/p:1 footer/p:2
 header/h1:1 header/p:1 nav/ul/li/a:5 div.notice/p:1 +section.story/h2:1 +section.story/p:5 div.subscribe/p:1 div#comments/p:4 footer/p:1
+div/a:5 +div/h1:1 +div/p:6 div/a:4
+ul/li/a:5 +div:5 ul/li/a:3 div/a:2
++h1:1 +p:7 a:3
++div:1
++div:2
++div/div:3
++div/p:1
++div/h2:1 +div:4 div/a:2
+table/tr/td/a:6 +table/tr/td/h1:1 +table/tr/td/p:4 +table/tr/td:2 table/tr/td/a:3
 """.strip()
 
 
@@ -216,9 +237,10 @@ def _laid_out_pages(texts: list[str]) -> Iterator[tuple[list[tuple[str, frozense
     pick = random.Random(1)
     for layout in LAYOUTS.splitlines() * 6:
         blocks, labels = [], []
+        around = pick.choice([{"in:html"}, set()])  # authors may leave the outermost tag out
         for part in layout.split():
             path, number = part.lstrip("+").split(":")
-            features = {"in:html", "in:body"}
+            features = set(around)
             for element in path.split("/"):
                 tag, *names = re.split("[.#]", element)
                 features |= {f"in:{tag}"} & {f"in:{t}" for t in BLOCK_TAGS} | {f"name:{n}" for name in names for n in NAME_PART.findall(name)}

@@ -44,6 +44,21 @@ def test_a_page_without_marks_and_with_comments(field):
     assert field.extract(html) == "A title\nThe first paragraph of a story, with some words.\nAnd the second one, which is just as long."
 
 
+PARAGRAPHS = ["The river was high that morning, and the bridge had been closed.", "Nobody crossed it until the evening, when the water fell again.", "Short line."]
+
+
+@pytest.mark.parametrize("head", ["<head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title>", "<html><head><style>p{}</style></head><body>", ""])
+@pytest.mark.parametrize("shape", ["<div>{0}</div><div>{1}</div><div>{2}</div>", "<div><p>{0}<p>{1}<p>{2}</div>", "<div>{0}<br><br></div><p>{1}</p>{2}", "<article><p>{0}<p>{1}<p>{2}</article>"])
+def test_open_heads_and_containers_without_names_keep_their_text(field, head, shape):
+    html = head + "<ul><li><a href=a>Home</a><li><a href=b>News</a></ul>" + shape.format(*PARAGRAPHS)
+    assert field.extract(html) == "\n".join(PARAGRAPHS)
+
+
+def test_text_right_after_an_open_head(field):
+    assert field.extract(f"<head>{PARAGRAPHS[0]}") == PARAGRAPHS[0]
+    assert field.extract(f"<div>{PARAGRAPHS[1]}</div>") == PARAGRAPHS[1]
+
+
 def test_blocks_read_references_and_white_space():
     html = "<div>a &amp; b&nbsp;\n <b>c</b><br>d<p>e &lt;p&gt; &eacute<table><tr><td>f<td>g</table><textarea>h</textarea>i"
     assert [text for text, _, _ in main_text.leaf_blocks(html)] == ["a & b c d", "e <p> é", "f", "g", "i"]
