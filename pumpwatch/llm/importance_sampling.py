@@ -1,10 +1,10 @@
 """Selects texts that resemble a target set, by importance resampling over hashed n-grams.
 
 Words and word pairs are hashed into ``BUCKETS`` buckets. Bucket frequencies in the
-target texts and in all texts are two generative models; the mean log-ratio of a
-text's n-grams says how much likelier the target model makes it. Adding Gumbel noise
-to the scaled ratio and keeping the k highest values draws k texts without replacement
-with probabilities in proportion to their importance weights.
+target texts and in all texts are two generative models. The sum of the log-ratios of a
+text's n-grams is the logarithm of its importance weight, how much likelier the target
+model makes the text. Adding Gumbel noise to it and keeping the k highest values draws k
+texts without replacement with probabilities in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pumpwatch.llm.staging import staged
 from pumpwatch.llm.text import text_bytes
 
 BUCKETS = 1 << 16
-SHARPNESS = 50.0  # n-grams of evidence that a text's mean log-ratio stands for
 WORDS_KEPT = 500_000
 TARGET_ROWS = 50_000  # texts that the target model is counted from, at most
 
@@ -58,11 +57,12 @@ def log_ratios(texts: DataFrame, target: str, text: str) -> np.ndarray:
     narrow = texts.select(text_bytes(text).alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("target"))
     counted = narrow.mapInPandas(count, "bucket long, every long, wanted long").where("every > 0")
     rows = counted.groupBy("bucket").agg(F.sum("every"), F.sum("wanted")).collect()
-    counts = np.ones((2, BUCKETS))
+    counts = np.zeros((2, BUCKETS))
     for bucket, every, wanted in rows:
-        counts[:, bucket] += every, wanted
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
+        counts[:, bucket] = every, wanted
+    common = (counts[0] + 1) / (counts[0].sum() + BUCKETS)
+    # The target model starts from the common one, so buckets it says little about weigh little.
+    return np.log((counts[1] / common + BUCKETS) / (counts[1].sum() + BUCKETS))
 
 
 def _kth_highest(keys: DataFrame, k: int, enough: int = 10_000) -> tuple[float, int] | None:
@@ -92,7 +92,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float, key: str = "doc_i
     The target model is counted from all of them, or ``TARGET_ROWS`` picked by a hash of
     their key; the other model from every text.
     The draw depends on the keys and ``seed`` alone, so a repeated run gives the same
-    rows. Null and empty texts have a log-ratio of 0. Rows with a null key aren't drawn.
+    rows. Null and empty texts have a log-ratio of 0. Rows with a null key aren't drawn. Rows
+    that share a key have the same noise; the last place may go to all rows of a key that
+    have the same text.
     """
     listed = target.select(F.col(key).alias("id")).where("id is not null").distinct()
     wanted = F.broadcast(listed.orderBy(F.xxhash64("id"), "id").limit(TARGET_ROWS).withColumn("target", F.lit(True)))
@@ -100,17 +102,18 @@ def resample(docs: DataFrame, target: DataFrame, share: float, key: str = "doc_i
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(texts.join(wanted, "id", "left"), "target", "text"))
 
     @F.pandas_udf("double")
-    def mean_ratio(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def log_weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _WordHashes()
         for batch in batches:
             found = (_buckets(content, hashes) for content in batch)
-            yield pd.Series([float(ratios.value[b].mean()) if len(b) else 0.0 for b in found], dtype=float)
+            yield pd.Series([float(ratios.value[b].sum()) if len(b) else 0.0 for b in found], dtype=float)
 
     uniform: Column = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) + F.lit(0.5)) / float(1 << 53)
-    scored = texts.where("id is not null").select("id", mean_ratio(text_bytes("text")).alias("log_ratio"))
-    drawn = staged(scored.withColumn("value", SHARPNESS * F.col("log_ratio") - F.log(-F.log(uniform))), "importance")
-    last = _kth_highest(drawn, round(share * drawn.count()))
-    if last is None or share <= 0:
+    scored = texts.where("id is not null").select("id", log_weight(text_bytes("text")).alias("log_ratio"))
+    drawn = staged(scored.withColumn("value", F.col("log_ratio") - F.log(-F.log(uniform))), "importance")
+    wanted_rows = round(share * drawn.count())
+    last = _kth_highest(drawn, wanted_rows) if wanted_rows > 0 else None
+    if last is None:
         return drawn.limit(0).withColumnRenamed("id", key)
     value, doc = last
     kept = (F.col("value") > value) | ((F.col("value") == value) & (F.col("id") <= F.lit(doc)))

@@ -1,6 +1,9 @@
 """Importance resampling of made-up texts: size of the draw, what it prefers, and that it repeats."""
 
+import math
 import random
+import zlib
+from collections import Counter
 
 from pumpwatch.llm import importance_sampling as sampling
 
@@ -37,3 +40,24 @@ def test_nothing_to_draw(spark):
     assert sampling.resample(docs, target, 0.0).count() == 0
     assert sampling.resample(docs.limit(0), target, 0.5).count() == 0
     assert sampling.resample(docs, target.limit(0), 1.0).count() == 23
+    assert sampling.resample(docs, target, 0.01).count() == 0
+
+
+def test_weights_and_draw_equal_a_plain_version(spark):
+    docs, target = _tables(spark, 200)
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    wanted = {r["doc_id"] for r in target.collect()}
+
+    def grams(text):
+        words = [zlib.crc32(w.encode()) for w in (text or "").lower().split()]
+        singles = [(w * 0xC2B2AE3D27D4EB4F) % 2**64 >> 48 for w in words]
+        return singles + [(a * 0x9E3779B97F4A7C15 + b) % 2**64 >> 48 for a, b in zip(words, words[1:])]
+
+    every, good = (Counter(g for i, t in texts.items() if i in some for g in grams(t)) for some in (texts, wanted))
+    met = sum(every.values()) + sampling.BUCKETS, sum(good.values()) + sampling.BUCKETS
+    common = {g: (n + 1) / met[0] for g, n in every.items()}
+    weight = {i: sum(math.log((good[g] + sampling.BUCKETS * common[g]) / met[1] / common[g]) for g in grams(t)) for i, t in texts.items()}
+    drawn = {r["doc_id"]: (r["log_ratio"], r["value"]) for r in sampling.resample(docs, target, 1.0).collect()}
+    assert all(math.isclose(drawn[i][0], w, abs_tol=1e-6) for i, w in weight.items())
+    best = sorted(drawn, key=lambda i: (-drawn[i][1], i))[:50]
+    assert {r["doc_id"] for r in sampling.resample(docs, target, 50 / len(texts)).collect()} == set(best)
