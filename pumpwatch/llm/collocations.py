@@ -29,8 +29,8 @@ from pumpwatch.llm.text import text_bytes
 SPACED = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else ord(chr(c).lower()) if c < 128 else c for c in range(256))
 CUT = b"."  # stands for the place between two pieces, for no word holds it
 NO_LANGUAGE = "und"
-PLACES_AT_ONCE = 2_000_000  # places of texts that are counted or cut into suffixes together
-WORDS_KEPT = 1_000_000  # distinct words that a task numbers before it starts anew
+PLACES_AT_ONCE = 1_000_000  # places of texts that are counted or cut into suffixes together
+WORDS_KEPT = 300_000  # distinct words that a task numbers before it starts anew
 FILTER_BITS = 26  # of the codes of frequent pairs; the filter takes 8 MiB whatever the corpus
 RANGE_ROWS = 500_000  # suffixes that are sorted together
 
