@@ -1,17 +1,18 @@
 """Finds and removes passages of benchmark items in training texts.
 
 The items' word windows, normalised, form a hash set that is sent to every
-executor; each text's own windows are looked up in it and a hit is confirmed by
-comparing the words themselves. Everything is a DataFrame expression.
+executor. One pass over the texts looks up the 64-bit hashes of each text's own
+windows, of every width that an item has; a hit is confirmed by comparing the words
+themselves. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pumpwatch.llm.staging import staged
+
 WINDOW_WORDS = 10
 BROADCAST_WINDOWS = 2_000_000  # about 300 MB; a larger set is joined by a shuffle instead
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -50,6 +51,14 @@ def item_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text"
     return every.groupBy("gram", "width").agg(F.collect_set("item").alias("items"))
 
 
+def _text_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """``texts`` with one row for each run of words (at, width) of one of the widths."""
+    places = F.when(F.size("tokens") > 0, F.sequence(F.lit(1), F.size("tokens")))
+    placed = texts.select("*", F.explode_outer(places).alias("at"))  # outer: no filter that splits the text once more
+    sized = placed.select("*", F.explode(F.array(*map(F.lit, widths))).alias("width"))
+    return sized.where(F.col("at") + F.col("width") - 1 <= F.size("tokens"))
+
+
 def _covered(spans: Column) -> Column:
     """Number of word positions that the spans (at, width) cover together."""
     start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
@@ -67,18 +76,18 @@ def hits(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str =
     ``spans`` lists each hit's first word and width, ``n_hit`` counts the words
     inside any of them, ``items`` are the ids, as text and sorted, of the items hit.
     """
-    known = item_windows(benchmark, item, item_text, window).persist()
+    known = staged(item_windows(benchmark, item, item_text, window), "item-windows")
     sizes = {r["width"]: r["n"] for r in known.groupBy("width").agg(F.count("*").alias("n")).collect()}
-    lookup = F.broadcast(known) if sum(sizes.values()) <= BROADCAST_WINDOWS else known
-    tokens = docs.select(F.col(key).alias("key"), words(text).alias("tokens"))
-    found = [
-        tokens.select("key", F.explode(_windows("tokens", width)).alias("w"))
-        .select("key", F.col("w.at").alias("at"), F.col("w.gram").alias("gram"), F.lit(width).alias("width"))
-        .join(lookup, ["gram", "width"])
-        .select("key", "at", "width", "items")
-        for width in sorted(sizes) or [window]
-    ]
-    per_text = reduce(DataFrame.unionByName, found).groupBy("key").agg(
+    found = _text_windows(docs.select(F.col(key).alias("key"), words(text).alias("tokens")), sorted(sizes) or [window])
+    gram = F.concat_ws(" ", F.slice("tokens", F.col("at"), F.col("width")))
+    if sum(sizes.values()) <= BROADCAST_WINDOWS:
+        hashed = known.select(F.xxhash64(F.split("gram", " ")).alias("known_hash"), F.col("gram").alias("known_gram"), "items")
+        found = found.withColumn("hash", F.xxhash64(F.slice("tokens", F.col("at"), F.col("width"))))
+        same = gram.between(F.col("known_gram"), F.col("known_gram"))  # an equality would become part of the key, built for every window
+        found = found.join(F.broadcast(hashed), (F.col("hash") == F.col("known_hash")) & same)
+    else:  # the words of a window travel, not those of its whole text
+        found = found.select("key", "at", "width", gram.alias("gram")).join(known.drop("width"), "gram")
+    per_text = found.groupBy("key").agg(
         F.collect_list(F.struct("at", "width")).alias("spans"), F.collect_set("items").alias("item_sets")
     )
     items = F.array_sort(F.array_distinct(F.flatten("item_sets")))

@@ -89,3 +89,11 @@ def test_word_count(spark):
     docs, texts, _, _ = _tables(spark)
     counts = {r[0]: r[1] for r in docs.select("doc_id", decontamination.word_count("text")).collect()}
     assert counts == {i: len(_words(t)) for i, t in enumerate(texts)}
+
+
+def test_texts_are_read_once_for_all_widths(spark, tmp_path):
+    docs, _, benchmark, _ = _tables(spark)
+    docs.write.parquet(f"{tmp_path}/texts")
+    found = decontamination.hits(spark.read.parquet(f"{tmp_path}/texts"), benchmark)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("text#") and sum("Relation" in line and "text#" in line for line in plan.splitlines()) == 1
