@@ -1,15 +1,15 @@
 """Toxicity scores from two class-conditional Kneser-Ney models that share their backoff counts.
 
 Words are spelled out as character n-grams. Each class (toxic, ordinary) has its
-own counts for the longest contexts; whatever a class has not seen backs off to
-one Kneser-Ney model of shorter contexts counted over both classes, so a rare
-expression gets the same probability from both and decides nothing.
-
-A text is compared passage by passage: for every run of ``PASSAGE`` words, the
-difference of the two log-likelihoods is divided by the run's length, and the
-highest value is turned into a probability by a logistic curve fitted on
-labelled texts that the counts have not seen. One insult in a long text therefore
-weighs as much as in a short one.
+own counts for long contexts, mostly all that a word has had so far; whatever a class
+has not seen backs off to one Kneser-Ney model of short contexts counted over both
+classes, so a rare expression gets the same probability from both and decides nothing.
+
+The difference of the two log-likelihoods is divided by the number of words, for the
+whole text and for every run of ``PASSAGE`` words. The whole text's value and the
+highest of a run are turned into a probability by a logistic curve fitted on labelled
+texts that the counts have not seen. The run lets one insult in a long text weigh as
+much as in a short one.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 5  # characters of an n-gram, the predicted one included
+ORDER = 9  # characters of a class's n-grams, the predicted one included
+SHARED_ORDER = 4  # the same for the n-grams that the classes share
 DISCOUNT = 0.9
-PASSAGE = 2  # words
+PASSAGE = 1  # words
 ALPHABET = 2000  # characters among which the shortest context spreads its mass
 WORDS_KEPT = 300_000  # scores of distinct words a worker remembers before it starts afresh
+STEPS_KEPT = 500_000  # the same for n-grams
 ROWS_PER_CLASS = 4_000  # labelled texts used for fitting, at most, of each class
 
 
@@ -69,35 +71,41 @@ class ClassModels:
             for word, n in words.items():
                 for context, follower in _grams(word):
                     counts.add(context, follower, n)
-                    for cut in range(1, len(context) + 1):
+                    for cut in range(max(1, len(context) - SHARED_ORDER + 1), len(context) + 1):
                         extensions[context[cut:] + follower].add(context[cut - 1])
         self.shared = _Counts()
         for gram, before in extensions.items():
             self.shared.add(gram[:-1], gram[-1], len(before))
+        self.backoffs: dict[str, float] = {}
         self.steps: dict[str, float] = {}
 
     def _backoff(self, context: str, follower: str) -> float:
-        p = 1.0 / ALPHABET
-        for cut in range(len(context), -1, -1):
-            p = self.shared.smoothed(context[cut:], follower, p)
+        p = self.backoffs.get(context + follower)
+        if p is None:
+            shorter = self._backoff(context[1:], follower) if context else 1.0 / ALPHABET
+            p = self.shared.smoothed(context, follower, shorter)
+            if len(self.backoffs) < STEPS_KEPT:
+                self.backoffs[context + follower] = p
         return p
 
     def word_difference(self, word: str) -> float:
         total = 0.0
+        toxic, ordinary = self.classes
         for context, follower in _grams(word):
+            if context not in toxic.total and context not in ordinary.total:
+                continue  # both back off to the same probability
             step = self.steps.get(context + follower)
             if step is None:
-                backoff = self._backoff(context[1:], follower)
-                toxic, ordinary = (c.smoothed(context, follower, backoff) for c in self.classes)
-                step = math.log(toxic) - math.log(ordinary)
-                if len(self.steps) < 1_000_000:
+                backoff = self._backoff(context[1:][1 - SHARED_ORDER :], follower)
+                step = math.log(toxic.smoothed(context, follower, backoff) / ordinary.smoothed(context, follower, backoff))
+                if len(self.steps) < STEPS_KEPT:
                     self.steps[context + follower] = step
             total += step
         return total
 
 
 class PassageScorer(dict):
-    """Highest length-normalised difference of a text's passages; remembers the words it has scored."""
+    """Length-normalised differences of whole texts and their passages; remembers the words it has scored."""
 
     def __init__(self, models: ClassModels) -> None:
         super().__init__()
@@ -107,15 +115,16 @@ class PassageScorer(dict):
         self[word] = score = self.models.word_difference(word)
         return score
 
-    def evidence(self, text: str | None) -> float:
+    def evidence(self, text: str | None) -> tuple[float, float]:
+        """The highest difference of a passage and that of the whole text."""
         words = (text or "").lower().split()
         if not words:
-            return 0.0
+            return 0.0, 0.0
         if len(self) > WORDS_KEPT:
             self.clear()
         sums = np.concatenate([[0.0], np.cumsum(np.fromiter(map(self.__getitem__, words), float, len(words)))])
         width = min(PASSAGE, len(words))
-        return float((sums[width:] - sums[:-width]).max()) / width
+        return float((sums[width:] - sums[:-width]).max()) / width, float(sums[-1]) / len(words)
 
 
 def _word_counts(texts: Iterable[str | None]) -> Counter:
@@ -125,11 +134,11 @@ def _word_counts(texts: Iterable[str | None]) -> Counter:
     return counts
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of P(y = 1 | x), lightly regularised, by Newton's method."""
-    features = np.column_stack([x, np.ones_like(x)])
-    weights = np.zeros(2)
-    ridge = np.array([1e-2, 1e-4])
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and intercept of P(y = 1 | x), lightly regularised, by Newton's method."""
+    features = np.column_stack([x, np.ones(len(x))])
+    weights = np.zeros(features.shape[1])
+    ridge = np.array([1e-2] * x.shape[1] + [1e-4])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         gradient = features.T @ (y - p) - ridge * weights
@@ -138,7 +147,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         weights += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
-    return float(weights[0]), float(weights[1])
+    return weights[:-1], float(weights[-1])
 
 
 class ToxicityModel:
@@ -153,7 +162,10 @@ class ToxicityModel:
         scorer = PassageScorer(self.models)
         evidence = np.array([scorer.evidence(texts[i]) for i in unseen])
         truth = np.array([float(bool(labels[i])) for i in unseen])
-        self.slope, self.intercept = _logistic(evidence, truth) if len(unseen) else (1.0, 0.0)
+        self.slopes, self.intercept = _logistic(evidence, truth) if len(unseen) else (np.ones(2), 0.0)
+
+    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(evidence @ self.slopes + self.intercept, -500, 500)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", rows_per_class: int = ROWS_PER_CLASS) -> ToxicityModel:
@@ -189,7 +201,6 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text"):
         fitted = shared.value
         scorer = PassageScorer(fitted.models)
         for batch in batches:
-            evidence = np.fromiter(map(scorer.evidence, batch), float, len(batch))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(fitted.slope * evidence + fitted.intercept, -500, 500))))
+            yield pd.Series(fitted.probabilities(np.array([scorer.evidence(t) for t in batch]).reshape(-1, 2)))
 
     return score(docs[text])

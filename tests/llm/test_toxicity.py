@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,44 @@ def test_curve_keeps_the_shares_of_all_labels(spark):
     picked = ordinary.orderBy(F.xxhash64("doc_id")).limit(60)
     sampled, balanced = toxicity.fit(docs, labels, rows_per_class=60), toxicity.fit(docs, toxic.unionByName(picked))
     assert math.isclose(sampled.intercept - balanced.intercept, math.log(60 / ordinary.count()), rel_tol=1e-9)
+
+
+def _plain_difference(word, texts_of_class):
+    """The definition, counted anew for every step from all words of the two classes."""
+    long, short, kept = toxicity.ORDER - 1, toxicity.SHARED_ORDER - 1, toxicity.DISCOUNT
+    spelled = [[f"\n{w}\n" for w in words] for words in texts_of_class]
+    places = [[(s[max(0, i - long) : i], s[i]) for s in words for i in range(1, len(s))] for words in spelled]
+
+    def shared(context, follower):
+        shorter = shared(context[1:], follower) if context else 1 / toxicity.ALPHABET
+        extended = {c[-len(context) - 1 :] + f for side in places for c, f in side if len(c) > len(context) and c.endswith(context)}
+        if not extended:
+            return shorter
+        followers = Counter(e[-1] for e in extended)
+        return (max(followers[follower] - kept, 0) + kept * len(followers) * shorter) / len(extended)
+
+    total = 0.0
+    for i in range(1, len(word) + 2):
+        context, follower = f"\n{word}\n"[max(0, i - long) : i], f"\n{word}\n"[i]
+        backoff, logs = shared(context[1:][-short:], follower), []
+        for side in places:
+            followers = Counter(f for c, f in side if c == context)
+            n = sum(followers.values())
+            logs.append(math.log((max(followers[follower] - kept, 0) + kept * len(followers) * backoff) / n if n else backoff))
+        total += logs[0] - logs[1]
+    return total
+
+
+def test_differences_equal_the_definition():
+    classes = [RUDE * 2 + CALM[:4], CALM * 2 + [w + "s" for w in CALM]]
+    models = toxicity.ClassModels(*map(Counter, classes))
+    for word in [*RUDE, *CALM, "zorgriver", "windowpaneless", "q", "\u00e9t\u00e9"]:
+        assert math.isclose(models.word_difference(word), _plain_difference(word, classes), abs_tol=1e-9)
+
+
+def test_whole_text_and_passages_are_normalised_by_length():
+    scorer = toxicity.PassageScorer(toxicity.ClassModels(Counter(RUDE), Counter(CALM)))
+    words = [*CALM, RUDE[0], *CALM]
+    highest, whole = scorer.evidence(" ".join(words))
+    assert highest == pytest.approx(max(scorer[w] for w in words))
+    assert whole == pytest.approx(sum(scorer[w] for w in words) / len(words))
