@@ -23,13 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ORDER = 9  # characters of a class's n-grams, the predicted one included
+ORDER = 8  # characters of a class's n-grams, the predicted one included
 SHARED_ORDER = 4  # the same for the n-grams that the classes share
 DISCOUNT = 0.9
 PASSAGE = 1  # words
 ALPHABET = 2000  # characters among which the shortest context spreads its mass
 WORDS_KEPT = 300_000  # scores of distinct words a worker remembers before it starts afresh
-STEPS_KEPT = 500_000  # the same for n-grams
+STEPS_KEPT = 200_000  # the same for n-grams
 ROWS_PER_CLASS = 4_000  # labelled texts used for fitting, at most, of each class
 
 
@@ -91,9 +91,14 @@ class ClassModels:
     def word_difference(self, word: str) -> float:
         total = 0.0
         toxic, ordinary = self.classes
-        for context, follower in _grams(word):
+        spelled = f"\n{word}\n"
+        i = 1
+        while i < len(spelled):
+            context, follower = spelled[max(0, i - ORDER + 1) : i], spelled[i]
             if context not in toxic.total and context not in ordinary.total:
-                continue  # both back off to the same probability
+                i = max(i + 1, ORDER)  # both back off to the same probability, also after a longer beginning of the word
+                continue
+            i += 1
             step = self.steps.get(context + follower)
             if step is None:
                 backoff = self._backoff(context[1:][1 - SHARED_ORDER :], follower)
@@ -164,6 +169,9 @@ class ToxicityModel:
         truth = np.array([float(bool(labels[i])) for i in unseen])
         self.slopes, self.intercept = _logistic(evidence, truth) if len(unseen) else (np.ones(2), 0.0)
 
+        self.models.steps.clear()  # not sent to the workers
+        self.models.backoffs.clear()
+
     def probabilities(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.slopes + self.intercept, -500, 500)))
 
