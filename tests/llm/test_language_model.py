@@ -2,9 +2,8 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,20 +44,66 @@ def test_scores(spark, monkeypatch, block_bytes):
     assert sum(r["score"] for r in held_out) > 0.8 * sum(r["base_score"] for r in held_out)
 
 
+class _Automaton:
+    """The model with states, arcs and failure arcs in dictionaries, walked token by token."""
+
+    def __init__(self, texts):
+        self.arcs = defaultdict(Counter)
+        for text in texts:
+            state = ("", "")
+            for token in self.tokens(text):
+                for shorter in (state, state[1:], ()):
+                    self.arcs[shorter][token] += 1
+                state = (state[1], token)
+        self.discounts = []
+        for length in range(3):
+            counts = Counter(n for state, arcs in self.arcs.items() if len(state) == length for n in arcs.values())
+            self.discounts.append((counts[1] + 1) / (counts[1] + 2 * counts[2] + 2))
+
+    @staticmethod
+    def tokens(text):
+        return [*(text or "").lower().split(), ""]
+
+    def weight(self, state, token):
+        arcs, discount = self.arcs[state], self.discounts[len(state)]
+        times = sum(arcs.values())
+        failure = discount * len(arcs) / times if times else 1.0
+        arc = (arcs[token] - discount) / times if token in arcs else 0.0
+        if state:
+            return arc + failure * self.weight(state[1:], token)
+        return arc or failure
+
+    def score(self, text):
+        state, sum_of_logs = ("", ""), 0.0
+        for token in self.tokens(text):
+            sum_of_logs += math.log10(self.weight(state, token))
+            state = (state[1], token)
+        return sum_of_logs
+
+
+@pytest.mark.parametrize(("block_bytes", "split_states"), [(2_000, 5), (1 << 24, 0), (1 << 24, 1000)])
+def test_equals_an_automaton_walked_token_by_token(spark, monkeypatch, block_bytes, split_states):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(language_model, "SPLIT_STATES", split_states)
+    texts = [t for t in _texts() if t != "É é"]
+    plain = _Automaton(t for i, t in enumerate(texts) if i % 4 != 1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in language_model.score(docs, F.col("doc_id") % 4 != 1).collect():
+        assert math.isclose(r["score"], plain.score(texts[r["doc_id"]]), rel_tol=1e-9)
+
+
 def test_every_state_spreads_a_mass_of_one():
-    pick = random.Random(1)
-    words = [b"a", b"b", b"c", b"d", b"e", b"f"]
-    train = [b" ".join(pick.choices(words, weights=[9, 5, 3, 2, 1, 1], k=pick.randint(0, 6))) for _ in range(300)]
-    grams = Counter(language_model._gram_codes(train)[0].ravel().tolist())
-    total = sum(len(language_model.tokens(t)) for t in train)
-    for state in [(), *((a,) for a in [*words, b"new"]), *((a, b) for a in [*words, b"new"] for b in [*words, b"new"])]:
-        mass = 0.0
-        for word in [*words, b"new", language_model.END]:
-            codes, starts = language_model._gram_codes([b" ".join([*state, word])])
-            word_n, pair, triple = np.array([[grams[c] for c in row] for row in codes.tolist()], float)
-            alone = np.where(word_n > 0, (word_n - 0.5) / total, 0.5 * (len(words) + 1) / total)
-            mass += language_model.steps(alone, word_n, pair, triple, starts)[len(state)]
-        assert math.isclose(mass, 1.0, abs_tol=1e-9)
+    plain = _Automaton(_texts())
+    unseen = "not in any text"
+    for state in [(), ("", ""), ("w1",), ("w1", "w2"), ("w3", unseen), (unseen, unseen)]:
+        assert math.isclose(sum(plain.weight(state, token) for token in [*plain.arcs[()], unseen]), 1.0)
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(None, "a b"), (None, "b"), (7, "a b"), (7, "a b"), (7, None)], "doc_id long, text string")
+    rows = language_model.score(docs, F.lit(True)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in rows) == [(0, 2), (0, 3), (7, 1), (7, 3), (7, 3)]
+    assert len({r["score"] for r in rows if r["n_tokens"] == 3}) == 1
 
 
 def test_rare_pairs_and_triples_count_in_a_large_corpus(spark):
