@@ -125,15 +125,14 @@ def _unpacked(content: bytes) -> np.ndarray:
 
 def _sorted_counts(block: pd.DataFrame, split: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes of a block, in order, and their counts in its training texts."""
-    train = block["train"].to_numpy(bool)
-    codes = [(_arc_codes(list(block["text"][rows]), split)[0], n) for rows, n in ((train, 1), (~train, 0)) if rows.any()]
+    codes, starts = _arc_codes(list(block["text"]), split)
+    train = np.repeat(block["train"].to_numpy(np.uint64), np.diff(starts, append=len(codes[0])))
     found, counts = [], []
-    for length in range(3):
-        met = [(*np.unique(c[length], return_counts=True), n) for c, n in codes]
-        found.append(np.unique(np.concatenate([seen for seen, _, _ in met])))
-        counts.append(np.zeros(len(found[-1]), np.int64))
-        for seen, times, n in met:
-            counts[-1][np.searchsorted(found[-1], seen)] += n * times
+    for code in codes:
+        met = np.sort(code << np.uint64(1) | train)  # the lowest bit marks training texts
+        first = np.flatnonzero(_firsts(met >> np.uint64(1)))
+        found.append(met[first] >> np.uint64(1))
+        counts.append(np.add.reduceat(met & np.uint64(1), first).astype(np.int64))
     return np.concatenate(found), np.concatenate(counts)
 
 
