@@ -15,7 +15,7 @@ much as in a short one.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +29,6 @@ DISCOUNT = 0.9
 PASSAGE = 1  # words
 ALPHABET = 2000  # characters among which the shortest context spreads its mass
 WORDS_KEPT = 300_000  # scores of distinct words a worker remembers before it starts afresh
-STEPS_KEPT = 500_000  # the same for n-grams
 ROWS_PER_CLASS = 4_000  # labelled texts used for fitting, at most, of each class
 
 
@@ -48,64 +47,82 @@ class _Counts:
         self.types: Counter = Counter()
 
     def add(self, context: str, follower: str, n: int) -> None:
-        if context + follower not in self.gram:
+        gram = context + follower
+        if gram not in self.gram:
             self.types[context] += 1
-        self.gram[context + follower] += n
+        self.gram[gram] += n
         self.total[context] += n
 
-    def smoothed(self, context: str, follower: str, backoff: float) -> float:
+    def passed_on(self, context: str) -> float:
+        """Share of its mass that a context leaves to the backoff."""
         total = self.total.get(context, 0)
-        if not total:
-            return backoff
-        seen = max(self.gram.get(context + follower, 0) - DISCOUNT, 0.0)
-        return (seen + DISCOUNT * self.types[context] * backoff) / total
+        return DISCOUNT * self.types[context] / total if total else 1.0
+
+    def smoothed(self, context: str, follower: str, backoff: float) -> float:
+        seen = self.gram.get(context + follower, 0)
+        own = (seen - DISCOUNT) / self.total[context] if seen else 0.0
+        return own + self.passed_on(context) * backoff
 
 
 class ClassModels:
-    """The two models; ``word_difference`` is log P(word | toxic) - log P(word | ordinary)."""
+    """The two models; ``word_difference`` is log P(word | toxic) - log P(word | ordinary).
+
+    Only differences are kept: one for each n-gram that a class has seen, and one for each
+    context, which holds for all other followers, as their shared backoff cancels out.
+    """
 
     def __init__(self, toxic: Counter, ordinary: Counter) -> None:
-        self.classes = (_Counts(), _Counts())
-        extensions: dict[str, set[str]] = defaultdict(set)
-        for counts, words in zip(self.classes, (toxic, ordinary), strict=True):
+        classes = (_Counts(), _Counts())
+        extended: set[str] = set()  # shared n-grams with the character before them
+        for counts, words in zip(classes, (toxic, ordinary), strict=True):
             for word, n in words.items():
                 for context, follower in _grams(word):
                     counts.add(context, follower, n)
                     for cut in range(max(1, len(context) - SHARED_ORDER + 1), len(context) + 1):
-                        extensions[context[cut:] + follower].add(context[cut - 1])
-        self.shared = _Counts()
-        for gram, before in extensions.items():
-            self.shared.add(gram[:-1], gram[-1], len(before))
-        self.backoffs: dict[str, float] = {}
-        self.steps: dict[str, float] = {}
+                        extended.add(context[cut - 1 :] + follower)
+        shared = _Counts()
+        for gram, n in Counter(e[1:] for e in extended).items():
+            shared.add(gram[:-1], gram[-1], n)
+        del extended
+
+        def backoff(context: str, follower: str) -> float:
+            shorter = backoff(context[1:], follower) if context else 1.0 / ALPHABET
+            return shared.smoothed(context, follower, shorter)
 
-    def _backoff(self, context: str, follower: str) -> float:
-        p = self.backoffs.get(context + follower)
-        if p is None:
-            shorter = self._backoff(context[1:], follower) if context else 1.0 / ALPHABET
-            p = self.shared.smoothed(context, follower, shorter)
-            if len(self.backoffs) < STEPS_KEPT:
-                self.backoffs[context + follower] = p
-        return p
+        self.steps: dict[str, float] = {}
+        self.others: dict[str, float] = {}
+        for counts in classes:
+            for gram in counts.gram:
+                if gram not in self.steps:
+                    context, follower = gram[:-1], gram[-1]
+                    p = backoff(context[1:][1 - SHARED_ORDER :], follower)
+                    toxic_p, ordinary_p = (c.smoothed(context, follower, p) for c in classes)
+                    self.steps[gram] = math.log(toxic_p / ordinary_p)
+            for context in counts.total:
+                if context not in self.others:
+                    self.others[context] = math.log(classes[0].passed_on(context) / classes[1].passed_on(context))
+
+    def __getstate__(self) -> list[tuple[str, np.ndarray]]:
+        """The n-grams as one text, which takes far less memory to send; no word holds a space."""
+        return [(" ".join(d), np.fromiter(d.values(), float, len(d))) for d in (self.steps, self.others)]
+
+    def __setstate__(self, state: list[tuple[str, np.ndarray]]) -> None:
+        self.steps, self.others = (dict(zip(grams.split(" "), values.tolist())) for grams, values in state)
 
     def word_difference(self, word: str) -> float:
         total = 0.0
-        toxic, ordinary = self.classes
         spelled = f"\n{word}\n"
         i = 1
         while i < len(spelled):
-            context, follower = spelled[max(0, i - ORDER + 1) : i], spelled[i]
-            if context not in toxic.total and context not in ordinary.total:
+            start = max(0, i - ORDER + 1)
+            step = self.steps.get(spelled[start : i + 1])
+            if step is None:
+                step = self.others.get(spelled[start:i])
+            if step is None:
                 i = max(i + 1, ORDER)  # both back off to the same probability, also after a longer beginning of the word
                 continue
-            i += 1
-            step = self.steps.get(context + follower)
-            if step is None:
-                backoff = self._backoff(context[1:][1 - SHARED_ORDER :], follower)
-                step = math.log(toxic.smoothed(context, follower, backoff) / ordinary.smoothed(context, follower, backoff))
-                if len(self.steps) < STEPS_KEPT:
-                    self.steps[context + follower] = step
             total += step
+            i += 1
         return total
 
 
@@ -169,9 +186,6 @@ class ToxicityModel:
         truth = np.array([float(bool(labels[i])) for i in unseen])
         self.slopes, self.intercept = _logistic(evidence, truth) if len(unseen) else (np.ones(2), 0.0)
 
-        self.models.steps.clear()  # not sent to the workers
-        self.models.backoffs.clear()
-
     def probabilities(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.slopes + self.intercept, -500, 500)))
 
