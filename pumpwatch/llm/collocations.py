@@ -78,8 +78,12 @@ def _numbered_places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, n
 
 
 def _codes(lang: str, words: _Words) -> np.ndarray:
-    """A 64-bit code of each word in its language."""
-    return (np.array(words.hashes, np.uint64) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))).view(np.int64)
+    """A 64-bit code of each word in its language.
+
+    The language's hash is a factor. Were the two hashes combined symmetrically, "es" in
+    language en and "en" in language es would share a code, and so would their pairs.
+    """
+    return (np.array(words.hashes, np.uint64) * np.uint64(xxhash.xxh3_64_intdigest(lang.encode()) | 1)).view(np.int64)
 
 
 def leading_counts(texts: DataFrame, least: int) -> DataFrame:
@@ -172,7 +176,7 @@ def quicksorted(suffixes: np.ndarray, times: np.ndarray, least: int) -> Iterator
         same = rows[keys == pivot]
         waiting += [(rows[keys < pivot], depth), (rows[keys > pivot], depth)]
         total = int(times[same].sum())
-        if pivot == 0 or total < least:
+        if (pivot == 0 and depth > 0) or total < least:  # a language may have an empty name
             continue
         if depth >= 3:
             yield int(same[0]), depth, total

@@ -13,12 +13,13 @@ from pumpwatch.llm.collocations import Phrases, collocations
 def _plain(rows, wanted):
     counts, totals = defaultdict(Counter), Counter()
     for text, lang in rows:
+        lang = "und" if lang is None else lang
         lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower):
             words = re.findall(r"[^\x20\x09]+", piece)
-            totals[lang or "und"] += len(words)
+            totals[lang] += len(words)
             for n in range(1, wanted.longest + 1):
-                counts[lang or "und"].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+                counts[lang].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
     out = set()
     for lang, found in counts.items():
         candidates = {p: a for p, a in found.items() if len(p) > 1 and a >= wanted.least}
@@ -57,6 +58,12 @@ def test_equals_plain_version(spark, monkeypatch, wanted):
     assert {tuple(r) for r in collocations(docs, wanted).collect()} == _plain(rows, wanted)
 
 
+def test_words_that_are_names_of_languages(spark):
+    rows = [("es es es", "en"), ("en en en, en", "es"), ("en en en en", "en"), ("es es", "es"), ("de de de well", "")] * 12
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert {tuple(r) for r in collocations(docs, Phrases(least=10)).collect()} == _plain(rows, Phrases(least=10))
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
