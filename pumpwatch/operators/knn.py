@@ -15,9 +15,9 @@ Two physical strategies give the same answer:
   with the cells whose box is nearer than the k-th example found there. Neither the
   examples nor the rows are ever held in one place.
 
-Long lists of examples are sorted along their widest feature. The distance in
-that feature alone already bounds the whole distance, so only the stretch around
-a row that can hold one of its k nearest examples is compared.
+Long lists of examples are searched by a tree of bounding boxes, which is grown once
+for a broadcast model. A row is compared only with the leaves that can hold one of its
+k nearest examples, so scoring time hardly grows with the model table.
 
 Null features take the mean of that feature over the row's well, or 0.0 when
 the well has no value; the mean is a grouped aggregate joined back, not a
@@ -46,7 +46,12 @@ SAMPLE_EXAMPLES = 100_000  # that decide where the cells are parted
 CELL_ROWS = 100_000  # rows compared with a cell in one task
 COMPARED_AT_ONCE = 4096
 ROW_BATCH = 256
-NEARBY_ROWS = 32  # rows that share one stretch of a sorted list of examples
+SCANNED_EXAMPLES = 1000  # more are searched by a tree
+LEAF_EXAMPLES = 32
+TREE_ROWS = 4096  # rows that go down a tree together
+ROWS_WORTH_A_TREE = 200
+FIRST_LEAVES = 6  # that a row visits before it looks which others are still near enough
+MOST_VISITS = 1_000_000  # pairs of a row and a node that are held at once
 
 # Scoring functions travel to the Python workers by value, so executors need
 # only NumPy and pandas, not this package.
@@ -115,33 +120,140 @@ def _scan(rows: np.ndarray, examples: np.ndarray, k: int) -> tuple[np.ndarray, n
     return best_i, best_d
 
 
-def nearest(rows: np.ndarray, examples: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Tree:
+    """Examples parted into ``2 ** depth`` leaves of nearby ones, with a bounding box around those below each node.
+
+    A row visits only the leaves whose box is as near as its k-th nearest example so far, so
+    its work hardly grows with the number of examples. The children of node i are 2i + 1 and
+    2i + 2. Of examples with the same features only the k first can be neighbours; the others
+    are left out. Leaves hold a feature's values as one matrix, short ones filled with infinity.
+    """
+
+    k: int
+    depth: int
+    values: list[np.ndarray]  # of each feature, by leaf
+    at: np.ndarray  # positions of the examples, by leaf
+    low: np.ndarray
+    high: np.ndarray
+
+    @staticmethod
+    def grown(examples: np.ndarray, k: int) -> Tree:
+        by_value = np.lexsort(examples.T)
+        starts = np.append(True, (np.diff(examples[by_value], axis=0) != 0).any(axis=1))
+        copies = np.arange(len(by_value)) - np.maximum.accumulate(np.where(starts, np.arange(len(by_value)), 0))
+        order = by_value[copies < k]
+        n, depth = len(order), max(-(-len(order) // max(LEAF_EXAMPLES, 2 * k)) - 1, 0).bit_length()
+        for level in range(depth):
+            for node in range(1 << level):
+                start, middle, end = (node * n) >> level, ((2 * node + 1) * n) >> (level + 1), ((node + 1) * n) >> level
+                points = examples[order[start:end]]
+                along = points[:, np.ptp(points, axis=0).argmax()]
+                order[start:end] = order[start:end][np.argpartition(along, middle - start)]
+        ends = (np.arange((1 << depth) + 1) * n) >> depth
+        places = ends[:-1, None] + np.arange(np.diff(ends).max())
+        filled = places < ends[1:, None]
+        at = np.where(filled, order[np.minimum(places, n - 1)], len(examples))
+        values = [np.append(column, np.inf)[at] for column in examples.T]
+        low = [np.stack([v.min(axis=1) for v in values])]
+        high = [np.stack([np.where(filled, v, -np.inf).max(axis=1) for v in values])]
+        for _ in range(depth):
+            low.insert(0, np.minimum(low[0][:, ::2], low[0][:, 1::2]))
+            high.insert(0, np.maximum(high[0][:, ::2], high[0][:, 1::2]))
+        return Tree(k, depth, values, at, np.concatenate(low, axis=1), np.concatenate(high, axis=1))
+
+    def _gaps(self, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Squared distances of rows from boxes, summed in feature order: never above that of an example inside."""
+        total = np.zeros(len(rows))
+        for column, low, high in zip(columns, self.low, self.high):
+            x = column[rows]
+            gap = np.maximum(low[nodes] - x, x - high[nodes])
+            np.maximum(gap, 0.0, out=gap)
+            gap *= gap
+            total += gap
+        return total
+
+    def _distances(self, columns: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """Squared distances of rows from all examples of a leaf, summed in feature order."""
+        total = np.zeros((len(rows), self.at.shape[1]))
+        for column, values in zip(columns, self.values):
+            gap = values[leaves]
+            gap -= column[rows, None]
+            gap *= gap
+            total += gap
+        return total
+
+    def _within(self, columns: np.ndarray, reach: np.ndarray, rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, squared distance, position) of the examples in the given leaves within reach of the row, row by row."""
+        found = [(np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+        for lo in range(0, len(rows), COMPARED_AT_ONCE):
+            some, of = rows[lo : lo + COMPARED_AT_ONCE], leaves[lo : lo + COMPARED_AT_ONCE]
+            distances = self._distances(columns, some, of)
+            near = np.flatnonzero(distances <= reach[some, None])
+            pair, place = np.divmod(near, distances.shape[1])
+            found.append((some[pair], distances.ravel()[near], self.at[of[pair], place]))
+        return tuple(np.concatenate(parts) for parts in zip(*found))
+
+    def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and squared distances of the k nearest examples of each row, nearest first."""
+        columns, every = np.ascontiguousarray(points.T), np.arange(len(points))
+        nodes = np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + 1
+            nodes += self._gaps(columns, every, nodes + 1) < self._gaps(columns, every, nodes)
+        first = nodes - (1 << self.depth) + 1
+        d = self._distances(columns, every, first)
+        reach = np.partition(d, self.k - 1, axis=1)[:, self.k - 1]
+        rows, nodes, gaps = every, np.zeros(len(points), np.int64), np.zeros(len(points))
+        for _ in range(self.depth):
+            if len(rows) > MOST_VISITS and len(points) > 1:  # far from all examples: fewer rows at once
+                halves = [self.nearest(half) for half in np.array_split(points, 2)]
+                return tuple(np.concatenate(parts) for parts in zip(*halves))
+            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + np.array([1, 2])).ravel()
+            gaps = self._gaps(columns, rows, nodes)
+            near = gaps <= reach[rows]
+            rows, nodes, gaps = rows[near], nodes[near], gaps[near]
+        leaves = nodes - (1 << self.depth) + 1
+        # The nearest leaves first, for what they hold rules out most of the others.
+        part = np.minimum(np.nan_to_num(gaps / np.maximum(reach[rows], 1e-300)), 1.0)
+        order = np.argsort(rows + part / 2)
+        rows, leaves, gaps = rows[order], leaves[order], gaps[order]
+        early = np.arange(len(rows)) - np.searchsorted(rows, every)[rows] < FIRST_LEAVES
+        row, d, at = self._within(columns, reach, rows[early], leaves[early])
+        turn = np.arange(len(row)) - np.searchsorted(row, every)[row]
+        by_row = np.full((len(points), max(turn.max(initial=0), self.k) + 1), np.inf)
+        by_row[row, turn] = d
+        reach = np.minimum(reach, np.partition(by_row, self.k - 1, axis=1)[:, self.k - 1])
+        left, near = ~early & (gaps <= reach[rows]), d <= reach[row]
+        more = self._within(columns, reach, rows[left], leaves[left])
+        row, d, at = (np.concatenate([a[near], b]) for a, b in zip((row, d, at), more))
+        order = np.lexsort((at, d, row))
+        kept = order[np.searchsorted(row[order], every)[:, None] + np.arange(self.k)]
+        return at[kept], d[kept]
+
+
+def grown_tree(examples: np.ndarray, k: int) -> Tree | None:
+    """A tree of the examples, or None if these are few enough to compare all of them."""
+    return Tree.grown(examples, k) if len(examples) > SCANNED_EXAMPLES and np.isfinite(examples).all() else None
+
+
+def nearest(rows: np.ndarray, examples: np.ndarray, k: int, tree: Tree | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Positions and squared distances of the k nearest examples of each row, nearest first.
 
     Examples come in ascending order of their ids, so taking the smaller position
-    on equal distance takes the smaller id.
+    on equal distance takes the smaller id. ``tree`` is theirs, if it was grown before.
     """
-    if examples.shape[0] <= COMPARED_AT_ONCE or not np.isfinite(examples).all():
-        return _scan(rows, examples, k)
-    axis = int(examples.std(axis=0).argmax())
-    order = np.argsort(examples[:, axis], kind="stable")
-    along = examples[order, axis]
-    found_i, found_d = np.empty((rows.shape[0], k), np.int64), np.empty((rows.shape[0], k))
-    by_axis = np.argsort(rows[:, axis], kind="stable")
-    for at in range(0, len(by_axis), NEARBY_ROWS):
-        some = by_axis[at : at + NEARBY_ROWS]
-        values = rows[some, axis]
-        middle = int(np.searchsorted(along, values[len(values) // 2]))
-        first = min(max(middle - COMPARED_AT_ONCE // 8, 0), len(along) - COMPARED_AT_ONCE // 4)
-        _, near = _scan(rows[some], examples[order[first : first + COMPARED_AT_ONCE // 4]], k)
-        reach = np.sqrt(near[:, -1]) * (1 + 1e-9)  # no farther than this is the k-th nearest
-        low, high = np.min(values - reach), np.max(values + reach)
-        if np.isfinite(low) and np.isfinite(high):
-            stretch = np.sort(order[np.searchsorted(along, low) : np.searchsorted(along, high, side="right")])
-        else:
-            stretch = np.arange(len(order))
-        idx, found_d[some] = _scan(rows[some], examples[stretch], k)
-        found_i[some] = stretch[idx]
+    if tree is None and len(rows) >= ROWS_WORTH_A_TREE:
+        tree = grown_tree(examples, k)
+    found_i, found_d = np.empty((len(rows), min(k, len(examples))), np.int64), np.empty((len(rows), min(k, len(examples))))
+    in_tree = np.isfinite(rows).all(axis=1) & (tree is not None)
+    for some, size, search in (
+        (np.flatnonzero(in_tree), TREE_ROWS, lambda points: tree.nearest(points)),
+        (np.flatnonzero(~in_tree), ROW_BATCH, lambda points: _scan(points, examples, k)),
+    ):
+        for lo in range(0, len(some), size):
+            at = some[lo : lo + size]
+            found_i[at], found_d[at] = search(rows[at])
     return found_i, found_d
 
 
@@ -191,22 +303,18 @@ class Model:
         return pdf[self.features].to_numpy(np.float64), pdf[self.target if isinstance(self.target, str) else self.targets].to_numpy(np.int64 if self.classify else np.float64)
 
 
-def _estimate(points: np.ndarray, targets: np.ndarray, k: int, classify: bool, rows: np.ndarray) -> np.ndarray:
-    out = [np.empty((0, *targets.shape[1:]), np.int64 if classify else np.float64)]
-    for lo in range(0, rows.shape[0], ROW_BATCH):
-        picked = targets[nearest(rows[lo : lo + ROW_BATCH], points, k)[0]]
-        out.append(vote(picked) if classify else picked.mean(axis=1))
-    return np.concatenate(out)
-
-
 def _broadcast_estimate(df: DataFrame, model: Model, example_table: tuple[np.ndarray, np.ndarray], inputs: list[str], on_error: str) -> Column:
-    shared = df.sparkSession.sparkContext.broadcast(example_table)
     k, classify = model.k, model.classify
+    grown = grown_tree(example_table[0], k)
+    # As plain arrays, for a class in a broadcast would have to be installed on the executors.
+    shared = df.sparkSession.sparkContext.broadcast((*example_table, grown and vars(grown)))
 
     def score(*columns: pd.Series) -> pd.Series:
-        points, targets = shared.value
+        points, targets, parts = shared.value
         try:
-            values = _estimate(points, targets, k, classify, np.column_stack([c.to_numpy(np.float64) for c in columns]))
+            tree = parts and Tree(**parts)
+            picked = targets[nearest(np.column_stack([c.to_numpy(np.float64) for c in columns]), points, k, tree)[0]]
+            values = vote(picked) if classify else picked.mean(axis=1)
         except Exception:
             if on_error != "zero":
                 raise

@@ -104,6 +104,26 @@ def test_long_example_lists_give_the_same_neighbours():
     assert d[:-1].tolist() == np.take_along_axis(every, want, axis=1)[:-1].tolist()
 
 
+@pytest.mark.parametrize("visits", [1_000_000, 300])
+def test_tree_finds_the_exact_neighbours_and_visits_few_leaves(monkeypatch, visits):
+    rng = np.random.default_rng(7)
+    examples = np.round(rng.normal(0, [50, 9, 5, 1], (30_000, 4)), 1)
+    examples[::3] = examples[0]  # a third are copies
+    rows = np.vstack([np.round(rng.normal(0, [60, 9, 5, 2], (400, 4)), 1), examples[:50], [[0, 0, 0, 1e9], [1e200, 0, 0, 0], [0, np.inf, 0, 0]]])
+    compared = []
+    distances = knn.Tree._distances
+    monkeypatch.setattr(knn.Tree, "_distances", lambda *args: compared.append(distances(*args)) or compared[-1])
+    monkeypatch.setattr(knn, "MOST_VISITS", visits)
+    with np.errstate(all="ignore"):
+        idx, d = knn.nearest(rows, examples, 5)
+        every = knn.squared_distances(rows[:-1], examples)
+    want = np.argsort(every, axis=1, kind="stable")[:, :5]
+    assert idx[:-1].tolist() == want.tolist()
+    assert d[:-1].tolist() == np.take_along_axis(every, want, axis=1).tolist()
+    if visits > 300:
+        assert sum(c.size for c in compared) < len(rows) * len(examples) / 20
+
+
 @pytest.mark.parametrize("limit", [1_000_000, 1])
 def test_scoring_failures_raise_or_give_zeros(spark, monkeypatch, limit):
     def broken(*_):
