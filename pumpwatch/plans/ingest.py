@@ -103,31 +103,28 @@ def clean_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_format_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the readings to CSV, Parquet and Feather and compare each copy read back.
 
-    A copy is equal when its multiset of rows matches the input: both sides
-    are grouped on every column and counted, and the counts must agree.
+    A copy is equal when its multiset of rows matches the input. Both sides are summed up
+    by their number of rows and the exact sums of two 64-bit hashes of every whole row,
+    which no order of the rows changes, so that no rows are shuffled to be compared.
     """
     source = raw_readings(spark, tables_dir)
     target = work_dir(spark, "formats")
-    key_cols = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")).alias(c) for c in READING_COLUMNS]
 
-    def counted(df: DataFrame, name: str) -> DataFrame:
+    def summed(df: DataFrame, name: str) -> DataFrame:
         normal = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in CHANNELS})
-        return normal.select(*key_cols).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias(name))
+        texts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in READING_COLUMNS]
+        hashes = [F.sum(F.xxhash64(F.lit(salt), *texts).cast("decimal(20, 0)")) for salt in ("first", "second")]
+        rows = F.count(F.lit(1))
+        return normal.agg(rows.alias(f"{name}_rows"), F.struct(rows, *hashes).alias(name))
 
-    expected = counted(source, "_n_in")
+    expected = summed(source, "_in")
     results = []
     for fmt, ext in (("csv", "csv"), ("parquet", "parquet"), ("feather", "feather")):
         path = f"{target}/readings.{ext}"
         formats.write_table(source, path)
-        back = formats.read_table(spark, path, READINGS_SCHEMA)
-        mismatched = counted(back, "_n_back").join(expected, READING_COLUMNS, "full_outer").where(
-            ~F.col("_n_back").eqNullSafe(F.col("_n_in"))
-        )
-        results.append(
-            back.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(
-                mismatched.agg((F.count(F.lit(1)) == 0).alias("equal"))
-            ).select(F.lit(fmt).alias("format"), "n_rows", "equal")
-        )
+        back = summed(formats.read_table(spark, path, READINGS_SCHEMA), "_back")
+        equal = F.col("_back").eqNullSafe(F.col("_in"))
+        results.append(back.crossJoin(expected).select(F.lit(fmt).alias("format"), F.col("_back_rows").alias("n_rows"), equal.alias("equal")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
