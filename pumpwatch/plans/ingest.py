@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions.text import clean_column_name
 from pumpwatch.operators import windows
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings, table
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings_once, table
 from pumpwatch.schema import CHANNELS, PRODUCTION_TEXT_FIELDS, READINGS_SCHEMA
 from pumpwatch.session import work_dir
 from pumpwatch.sources import formats
@@ -152,7 +152,7 @@ def stage_intermediates(spark: SparkSession, tables_dir: str) -> DataFrame:
         for name, df in outputs.items():
             write_partitioned(df, f"{target}/{name}", "well", replace_only_written=True)
 
-    all_rows = readings(spark, tables_dir)
+    all_rows = readings_once(spark, tables_dir)
     run(all_rows)
     run(all_rows.where(F.col("well").rlike("[02468]$")))
     counts = [

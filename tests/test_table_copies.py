@@ -28,3 +28,11 @@ def test_changed_copies_are_not_equal(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest.formats, "read_table", changed)
     found = ingest.table_format_conversion(spark, _tables(spark, tmp_path))
     assert {r["format"]: r["equal"] for r in found.collect()} == {"csv": False, "parquet": False, "feather": True}
+
+
+def test_stages_drop_repeat_deliveries_once(spark, tmp_path, monkeypatch):
+    write, plans = ingest.write_partitioned, []
+    monkeypatch.setattr(ingest, "write_partitioned", lambda df, *args, **options: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *args, **options))
+    found = ingest.stage_intermediates(spark, _tables(spark, tmp_path))
+    assert sum(r["n_rows"] for r in found.where("stage = 'readings'").collect()) == 33
+    assert len(plans) == 6 and not any("Window" in plan for plan in plans)
