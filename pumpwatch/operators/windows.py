@@ -1,8 +1,9 @@
 """Tumbling-window aggregates of sensor readings.
 
 All per-window statistics of a width are computed in one grouped aggregate, so
-a single shuffle of partial aggregates serves means, least-squares slopes and
-the variation flag alike. Dense grids add the empty windows from a per-well
+a single shuffle serves means, least-squares slopes and the variation flag alike.
+It carries the readings: a window holds few of them, and partial aggregates of all
+the statistics would take several times their size. Dense grids add the empty windows from a per-well
 spine of window starts.
 """
 
@@ -51,7 +52,10 @@ def window_aggregates(
     the groups are the same, and a table bucketed by well and day needs no shuffle.
     """
     start = floor_time(F.col("reading_time"), width)
-    binned = readings.withColumn(key, start).withColumn("_x", seconds_between(F.col(key), F.col("reading_time")))
+    within = ["day"] if "day" in readings.columns and 86400 % width_seconds(width) == 0 else []
+    binned = readings.withColumn(key, start)
+    binned = binned if within else binned.repartition("well", key)
+    binned = binned.withColumn("_x", seconds_between(F.col(key), F.col("reading_time")))
     aggs = [F.count(F.lit(1)).alias("n_readings")]
     if means:
         aggs += [F.avg(c).alias(f"mean_{c}") for c in CHANNELS]
@@ -63,7 +67,6 @@ def window_aggregates(
         for flag in flags[1:]:
             varies = varies | flag
         aggs.append(varies.alias("varies"))
-    within = ["day"] if "day" in readings.columns and 86400 % width_seconds(width) == 0 else []
     return binned.groupBy("well", *within, key).agg(*aggs).drop(*within)
 
 

@@ -149,3 +149,9 @@ def test_calendar_periods_over_a_leap_february(spark):
         ("week", "2024-03-31"): empty,
         ("week", "2024-04-07"): (1, *empty[1:]),
     }
+
+
+def test_readings_are_shuffled_rather_than_partial_aggregates(spark):
+    df = readings_df(spark, [{"reading_time": at(0), "amps": 1.0}])
+    plan = windows.window_features(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Aggregate(")
