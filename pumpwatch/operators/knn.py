@@ -20,8 +20,8 @@ for a broadcast model. A row is compared only with the leaves that can hold one
 k nearest examples, so scoring time hardly grows with the model table.
 
 Null features take the mean of that feature over the row's well, or 0.0 when
-the well has no value; the mean is a grouped aggregate joined back, not a
-window, so a large well is not funnelled through one task.
+the well has no value; the mean is a grouped aggregate, stored and joined back
+without moving the rows, so a large well is not funnelled through one task.
 """
 
 from __future__ import annotations
@@ -59,8 +59,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def impute_by_well(df: DataFrame, features: list[str], key: str = "well") -> DataFrame:
-    """Null features take the well's mean of that feature, or 0.0 if it has none."""
-    means = df.groupBy(key).agg(*[F.avg(c).alias(f"_mean_{c}") for c in features])
+    """Null features take the well's mean of that feature, or 0.0 if it has none.
+
+    ``df`` is read twice, so it should be stored.
+    """
+    means = staged(df.groupBy(key).agg(*[F.avg(c).alias(f"_mean_{c}") for c in features]), "well-means")
     filled = df.join(means, key, "left")
     return filled.withColumns(
         {c: F.coalesce(F.col(c), F.col(f"_mean_{c}"), F.lit(0.0)) for c in features}
@@ -132,6 +135,8 @@ class Tree:
 
     k: int
     depth: int
+    axes: np.ndarray  # the feature by which each inner node is halved
+    splits: np.ndarray  # the smallest value of it in the second half
     values: list[np.ndarray]  # of each feature, by leaf
     at: np.ndarray  # positions of the examples, by leaf
     low: np.ndarray
@@ -144,12 +149,15 @@ class Tree:
         copies = np.arange(len(by_value)) - np.maximum.accumulate(np.where(starts, np.arange(len(by_value)), 0))
         order = by_value[copies < k]
         n, depth = len(order), max(-(-len(order) // max(LEAF_EXAMPLES, 2 * k)) - 1, 0).bit_length()
+        axes, splits = np.zeros((1 << depth) - 1, np.int64), np.zeros((1 << depth) - 1)
         for level in range(depth):
             for node in range(1 << level):
                 start, middle, end = (node * n) >> level, ((2 * node + 1) * n) >> (level + 1), ((node + 1) * n) >> level
                 points = examples[order[start:end]]
-                along = points[:, np.ptp(points, axis=0).argmax()]
-                order[start:end] = order[start:end][np.argpartition(along, middle - start)]
+                axis = np.ptp(points, axis=0).argmax()
+                halved = np.argpartition(points[:, axis], middle - start)
+                order[start:end] = order[start:end][halved]
+                axes[(1 << level) - 1 + node], splits[(1 << level) - 1 + node] = axis, points[halved[middle - start], axis]
         ends = (np.arange((1 << depth) + 1) * n) >> depth
         places = ends[:-1, None] + np.arange(np.diff(ends).max())
         filled = places < ends[1:, None]
@@ -160,7 +168,7 @@ class Tree:
         for _ in range(depth):
             low.insert(0, np.minimum(low[0][:, ::2], low[0][:, 1::2]))
             high.insert(0, np.maximum(high[0][:, ::2], high[0][:, 1::2]))
-        return Tree(k, depth, values, at, np.concatenate(low, axis=1), np.concatenate(high, axis=1))
+        return Tree(k, depth, axes, splits, values, at, np.concatenate(low, axis=1), np.concatenate(high, axis=1))
 
     def _gaps(self, columns: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances of rows from boxes, summed in feature order: never above that of an example inside."""
@@ -196,18 +204,24 @@ class Tree:
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and squared distances of the k nearest examples of each row, nearest first."""
-        columns, every = np.ascontiguousarray(points.T), np.arange(len(points))
-        nodes = np.zeros(len(points), np.int64)
+        every, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
         for _ in range(self.depth):
-            nodes = 2 * nodes + 1
-            nodes += self._gaps(columns, every, nodes + 1) < self._gaps(columns, every, nodes)
-        first = nodes - (1 << self.depth) + 1
+            nodes = 2 * nodes + 1 + (points[every, self.axes[nodes]] >= self.splits[nodes])
+        # Rows of one region come together, for they visit the same leaves.
+        order = np.argsort(nodes, kind="stable")
+        at, d = self._nearest(points[order], nodes[order] - (1 << self.depth) + 1)
+        back = np.argsort(order)
+        return at[back], d[back]
+
+    def _nearest(self, points: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same, given a leaf near each row."""
+        columns, every = np.ascontiguousarray(points.T), np.arange(len(points))
         d = self._distances(columns, every, first)
         reach = np.partition(d, self.k - 1, axis=1)[:, self.k - 1]
         rows, nodes, gaps = every, np.zeros(len(points), np.int64), np.zeros(len(points))
         for _ in range(self.depth):
             if len(rows) > MOST_VISITS and len(points) > 1:  # far from all examples: fewer rows at once
-                halves = [self.nearest(half) for half in np.array_split(points, 2)]
+                halves = [self._nearest(*half) for half in zip(np.array_split(points, 2), np.array_split(first, 2))]
                 return tuple(np.concatenate(parts) for parts in zip(*halves))
             rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + np.array([1, 2])).ravel()
             gaps = self._gaps(columns, rows, nodes)

@@ -1,8 +1,8 @@
 """Per-well statistics: summaries, standard scores, imputation and quantiles.
 
 Per-well statistics are grouped aggregates (with map-side partial
-aggregation) joined back on ``well``; the per-well table is small, so the
-join is broadcast by the planner when its measured size allows.
+aggregation) joined back on ``well``. Where they fill gaps they are stored
+first, so the planner knows how small they are and leaves the rows in place.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.schema import CHANNEL_DEFAULTS, CHANNELS
+from pumpwatch.session import staged
 
 QUANTILE_ACCURACY = 10_000
 
@@ -51,7 +52,7 @@ def zscores(readings: DataFrame, columns: list[str]) -> DataFrame:
 
 def fill_absent(readings: DataFrame, defaults: dict[str, float] = CHANNEL_DEFAULTS) -> DataFrame:
     """A channel a well never reports (null on all its rows) takes its default on all of them."""
-    present = readings.groupBy("well").agg(*[(F.count(c) > 0).alias(f"_has_{c}") for c in defaults])
+    present = staged(readings.groupBy("well").agg(*[(F.count(c) > 0).alias(f"_has_{c}") for c in defaults]), "well-channels")
     joined = readings.join(present, "well", "left")
     return joined.withColumns(
         {c: F.when(F.col(f"_has_{c}"), F.col(c)).otherwise(F.lit(v)) for c, v in defaults.items()}
@@ -60,7 +61,7 @@ def fill_absent(readings: DataFrame, defaults: dict[str, float] = CHANNEL_DEFAUL
 
 def fill_with_well_mean(df: DataFrame, columns: list[str], key: str = "well", default: float | None = None) -> DataFrame:
     """Nulls take the key's mean of the column (and ``default`` where the key has none)."""
-    means = df.groupBy(key).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
+    means = staged(df.groupBy(key).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns]), "well-means")
     joined = df.join(means, key, "left")
     fills = {}
     for c in columns:

@@ -16,7 +16,7 @@ from pumpwatch.operators.windows import window_slopes
 from pumpwatch.plans.common import CLEAN_READINGS_SQL, readings, readings_once, table
 from pumpwatch.plans.models import ID, K, knn_sql, with_label
 from pumpwatch.schema import DP_FEATURES, SLOPE_COLUMNS
-from pumpwatch.session import work_dir
+from pumpwatch.session import staged, work_dir
 from pumpwatch.sources import fitted
 from pumpwatch.sources.readings import write_partitioned
 
@@ -84,7 +84,7 @@ def failure_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted.store_pipeline(fit_failure_classes(table(spark, tables_dir, "failure_archive")), folder, "failure_classes", SLOPE_COLUMNS, outputs, spark)
     stored = fitted.load(spark, folder, "failure_classes")
     label = F.col("predicted_label").cast("int")
-    windows = fitted.score(window_slopes(readings(spark, tables_dir)), stored).withColumn("model_code", label)
+    windows = fitted.score(staged(window_slopes(readings(spark, tables_dir)), "window-slopes"), stored).withColumn("model_code", label)
     statuses = with_label(windows, table(spark, tables_dir, "status_codes"), "model_code", "model_status")
     write_partitioned(statuses.select("well", "window_start", "model_code", "model_status"), f"{folder}/window_classes", "well")
     tested = stored.applied(table(spark, tables_dir, "failure_examples"))

@@ -45,7 +45,7 @@ def _stage(df: DataFrame, path: str) -> DataFrame:
 
 def score_readings_app(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
     """The app's scoring: predicted discharge pressure beside the gauge; rate predicted where a well has none."""
-    no_rate = rows.groupBy("well").agg((F.count("rate") == 0).alias("_no_rate"))
+    no_rate = staged(rows.groupBy("well").agg((F.count("rate") == 0).alias("_no_rate")), "rated-wells")
     scored = knn.predict_all(rows.join(no_rate, "well", "left"), [pressure_model(spark, tables_dir), rate_model(spark, tables_dir)])
     filled = F.when(F.col("_no_rate"), F.when(_idle_reading(), F.lit(0.0)).otherwise(F.col("predicted_virtual_rate")))
     return scored.withColumn("rate", F.coalesce(filled, F.col("rate"))).drop("_no_rate")
@@ -117,7 +117,7 @@ def notebook_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "notebook_analysis")
     rows = readings_once(spark, tables_dir)
-    gauged = rows.groupBy("well").agg((F.count("discharge_pressure") == 0).alias("_no_gauge"))
+    gauged = staged(rows.groupBy("well").agg((F.count("discharge_pressure") == 0).alias("_no_gauge")), "gauged-wells")
     with_dp = knn.predict_all(rows.join(gauged, "well", "left"), [pressure_model(spark, tables_dir, "_dp_estimate")])
     backfilled = with_dp.withColumn(
         "discharge_pressure", F.when(F.col("_no_gauge"), F.col("_dp_estimate")).otherwise(F.col("discharge_pressure"))

@@ -35,7 +35,7 @@ def classify(spark: SparkSession, tables_dir: str, slopes: DataFrame) -> DataFra
     classifier's working copies only; the window's own slopes stay as they are. Windows
     without slope columns are classified by their channel levels.
     """
-    slopes = with_model_inputs(slopes, SLOPE_COLUMNS, levels=SLOPES)
+    slopes = staged(with_model_inputs(slopes, SLOPE_COLUMNS, levels=SLOPES), "window-slopes")
     coded = knn.predict(
         slopes, table(spark, tables_dir, "failure_examples"), SLOPE_COLUMNS, "label", "model_code", k=K, classify=True
     )

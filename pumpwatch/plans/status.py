@@ -16,6 +16,7 @@ from pumpwatch.plans.common import (
     table,
 )
 from pumpwatch.schema import CHANNELS, SLOPE_COLUMNS, SLOPES, VARIATION_CHANNELS
+from pumpwatch.session import staged
 from pumpwatch.sources.production import day_watercut
 
 
@@ -42,7 +43,7 @@ def app_rule_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_window_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null window slopes take the well's mean slope, 0.0 when the well has none."""
-    slopes = windows.window_slopes(readings(spark, tables_dir))
+    slopes = staged(windows.window_slopes(readings(spark, tables_dir)), "window-slopes")
     return stats.fill_with_well_mean(slopes, SLOPE_COLUMNS, default=0.0).select("well", "window_start", *SLOPE_COLUMNS)
 
 

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pumpwatch.operators import knn
+from pumpwatch.operators import knn, stats
+from pumpwatch.session import staged
 
 
 def brute_force(rows, examples, ids, targets, k, classify):
@@ -143,3 +145,16 @@ def test_two_models_are_scored_in_one_pass(spark, small_tables):
 
     plan = models.actual_vs_predicted(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "MapInPandas" not in plan
+
+
+def test_rows_stay_in_place_when_gaps_take_values_of_their_well(spark):
+    value = F.when(F.col("id") % 7 != 0, F.rand(1)).alias("a")
+    rows = staged(spark.range(50_000).select(F.concat(F.lit("W"), F.col("id") % 3).alias("well"), value), "rows")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # less than the rows take, more than a table of wells
+    try:
+        filled = [knn.impute_by_well(rows, ["a"]), stats.fill_with_well_mean(rows, ["a"]), stats.fill_absent(rows, {"a": 0.0})]
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in filled]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("Exchange hashpartitioning" not in plan for plan in plans)
+    assert [df.where("a IS NULL").count() for df in filled] == [0, 0, rows.where("a IS NULL").count()]
