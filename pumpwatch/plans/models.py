@@ -176,7 +176,7 @@ def rate_with_input_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     channels = list(dict.fromkeys([*DP_FEATURES, *RATE_FEATURES]))
     rows = readings_once(spark, tables_dir, *ID, *channels)
-    means = rows.groupBy("well").agg(*[F.avg(c).alias(f"_mean_{c}") for c in channels])
+    means = staged(rows.groupBy("well").agg(*[F.avg(c).alias(f"_mean_{c}") for c in channels]), "well-means")
     known = rows.join(means, "well")
     others = {c: F.coalesce(c, f"_mean_{c}", F.lit(0.0)) for c in channels if c != "discharge_pressure"}
     estimated = knn.predict_all(known.withColumns(others), [pressure_model(spark, tables_dir, "_pressure")], impute=False)
