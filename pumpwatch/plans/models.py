@@ -108,8 +108,8 @@ def _idle_reading() -> F.Column:
 def knn_virtual_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model rate per reading, used as the rate of wells that report none (0 while idle)."""
     rows = readings_once(spark, tables_dir, *ID, *RATE_FEATURES, "rate")
-    tagged = rows.join(rows.groupBy("well").agg((F.count("rate") == 0).alias("_no_rate")), "well", "left")
-    scored = knn.predict_all(tagged, [rate_model(spark, tables_dir)])
+    no_rate = staged(rows.groupBy("well").agg((F.count("rate") == 0).alias("_no_rate")), "rated-wells")
+    scored = knn.predict_all(rows.join(no_rate, "well", "left"), [rate_model(spark, tables_dir)])
     virtual = F.when(
         F.col("_no_rate"), F.when(_idle_reading(), F.lit(0.0)).otherwise(F.col("predicted_virtual_rate"))
     ).otherwise(F.col("rate"))
