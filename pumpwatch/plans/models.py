@@ -90,7 +90,7 @@ def knn_discharge_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_discharge_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wells without any discharge reading take the model estimate on all rows."""
     rows = readings_once(spark, tables_dir, *ID, *DP_FEATURES, "discharge_pressure")
-    gauged = rows.groupBy("well").agg((F.count("discharge_pressure") == 0).alias("backfilled"))
+    gauged = staged(rows.groupBy("well").agg((F.count("discharge_pressure") == 0).alias("backfilled")), "gauged-wells")
     scored = knn.predict_all(rows.join(gauged, "well", "left"), [pressure_model(spark, tables_dir, "_estimate")])
     return scored.select(
         "reading_id",
