@@ -8,10 +8,11 @@ from pyspark.sql.window import Window
 
 from pumpwatch.functions.time import floor_time, ntz, seconds_between
 from pumpwatch.operators import rules, windows
-from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings, table
+from pumpwatch.plans.common import CLEAN_READINGS_SQL, raw_readings, readings, readings_once, table
 from pumpwatch.plans.ingest import INGEST_READINGS_SQL, PRODUCTION_UPSERT_SQL
 from pumpwatch.plans.models import CLASSIFY_WINDOWS_SQL, WINDOW_STATUS_APP_SQL, app_statuses, classify
 from pumpwatch.plans.status import SHUT_IN_HOURS_BY_DAY_SQL, SHUTIN_RULE_SQL, rule_status_sql, shut_in_hours_by_day, window_features_sql, with_watercut_sql
+from pumpwatch.schema import CHANNELS
 from pumpwatch.session import staged
 from pumpwatch.sources.production import day_watercut, merge_daily
 from pumpwatch.sources.readings import clean_readings
@@ -59,7 +60,8 @@ def fleet_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     Wells of the readings and of the register all have a row; one without a timed
     reading has only its name and field. Windows without readings don't end a status.
     """
-    statuses = staged(app_statuses(spark, tables_dir).select("well", "window_start", "status", "recommendation"), "statuses")
+    rows = readings_once(spark, tables_dir, "reading_id", "well", "reading_time", *CHANNELS)
+    statuses = staged(app_statuses(spark, tables_dir, rows).select("well", "window_start", "status", "recommendation"), "statuses")
     latest = statuses.groupBy("well").agg(F.max_by(F.struct("status", "recommendation"), "window_start").alias("now"))
     same = F.col("status").eqNullSafe(F.col("now.status"))
     broken = statuses.join(latest, "well").groupBy("well", "now").agg(F.max(F.when(~same, F.col("window_start"))).alias("other"))
@@ -67,7 +69,7 @@ def fleet_status_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = current.groupBy("well", "now").agg(F.min("window_start").alias("status_since"))
 
     raw = raw_readings(spark, tables_dir)
-    last = readings(spark, tables_dir).groupBy("well").agg(F.max("reading_time").alias("last_reading_time"))
+    last = rows.groupBy("well").agg(F.max("reading_time").alias("last_reading_time"))
     last = staged(last, "last-readings")
     fleet_last = last.agg(F.max("last_reading_time")).first()[0]
     silent = seconds_between(F.col("last_reading_time"), ntz(fleet_last)) / 3600.0 if fleet_last else F.lit(None).cast("double")

@@ -122,10 +122,9 @@ def classify_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify(spark, tables_dir, slopes).select("well", "window_start", "model_code", "model_status")
 
 
-def app_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The app's final status per window: the model class unless the shut-in rule applies, in the reduced vocabulary."""
-    feats = windows.window_features(readings(spark, tables_dir))
-    return rules.app_status(classify(spark, tables_dir, feats), table(spark, tables_dir, "status_codes"))
+def app_statuses(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
+    """The app's final status of each window of ``rows``: the model class unless the shut-in rule applies, in the reduced vocabulary."""
+    return rules.app_status(classify(spark, tables_dir, windows.window_features(rows)), table(spark, tables_dir, "status_codes"))
 
 
 def window_status_app(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def window_status_app(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Writes the status table partitioned by well and returns it read back.
     """
-    result = app_statuses(spark, tables_dir)
+    result = app_statuses(spark, tables_dir, readings(spark, tables_dir))
     target = work_dir(spark, "window_status")
     write_partitioned(result, target, "well")
     return read_declared(spark, target, result.schema).select(

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pumpwatch.operators import windows
-from pumpwatch.plans import cleaning, models, reports, status
+from pumpwatch.plans import cleaning, common, fleet, models, reports, status
 from pumpwatch.plans import windows as window_jobs
 from pumpwatch.plans.common import CleanedTables
 from pumpwatch.session import work_dir
@@ -103,3 +103,10 @@ def test_jobs_over_stored_clean_readings_give_the_same_without_a_shuffle(spark,
         assert "reading_id" not in "".join(line for line in _plan(stored).splitlines() if "Exchange hashpartitioning" in line), job.__name__
         for a, b in zip(_rows(stored), _rows(job(spark, small_tables)), strict=True):
             assert all(_same(x, y) for x, y in zip(a, b, strict=True)), (job.__name__, a, b)
+
+
+def test_fleet_board_drops_repeat_deliveries_once(spark, small_tables, monkeypatch):
+    passes, once = [], common.analysis_readings
+    monkeypatch.setattr(common, "analysis_readings", lambda raw: passes.append(raw) or once(raw))
+    assert fleet.fleet_status_board(spark, small_tables).count()
+    assert len(passes) == 1
