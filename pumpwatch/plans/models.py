@@ -223,9 +223,9 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.struct(F.lit("virtual_rate").alias("model"), F.col("predicted_virtual_rate").alias("v")),
             )
         ).alias("_p"),
-    ).select("_p.model", "well", "reading_id", "timestamp", format_fixed(F.col("_p.v"), 4).alias("prediction"))
+    ).where("_p.v IS NOT NULL").select("_p.model", "well", "reading_id", "timestamp", format_fixed(F.col("_p.v"), 4).alias("prediction"))
     target = work_dir(spark, "predictions")
-    write_partitioned(text.where(F.col("prediction").isNotNull()), target, "model", "well", csv={"header": True})
+    write_partitioned(text, target, "model", "well", csv={"header": True})
     back = spark.read.schema("reading_id long, timestamp string, prediction string, model string, well string").option(
         "header", True
     ).csv(target)

@@ -110,3 +110,10 @@ def test_fleet_board_drops_repeat_deliveries_once(spark, small_tables, monkeypat
     monkeypatch.setattr(common, "analysis_readings", lambda raw: passes.append(raw) or once(raw))
     assert fleet.fleet_status_board(spark, small_tables).count()
     assert len(passes) == 1
+
+
+def test_predictions_are_formatted_once(spark, small_tables, monkeypatch):
+    plans, write = [], models.write_partitioned
+    monkeypatch.setattr(models, "write_partitioned", lambda df, *args, **kwargs: plans.append(_plan(df)) or write(df, *args, **kwargs))
+    models.write_predictions(spark, small_tables)
+    assert plans[0].count("format_number(") == 1
