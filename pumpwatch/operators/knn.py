@@ -285,7 +285,8 @@ class Model:
 
     Regression averages the neighbours' targets; classification takes their most
     frequent label (ties to the smaller label). A regression of several ``target``
-    columns gives an array, one mean for each.
+    columns gives an array, one mean for each. With ``measured``, the name of a column,
+    only rows with a value in it get an estimate, for callers that compare the two.
     """
 
     examples: DataFrame
@@ -295,6 +296,7 @@ class Model:
     k: int = 5
     classify: bool = False
     id_col: str = "example_id"
+    measured: str | None = None
 
     @property
     def type(self) -> str:
@@ -335,6 +337,12 @@ def _broadcast_estimate(df: DataFrame, model: Model, example_table: tuple[np.nda
             values = np.zeros((len(columns[0]), *targets.shape[1:]))
         return pd.Series(values.astype(np.int32) if classify else list(values) if values.ndim > 1 else values)
 
+    def score_measured(measured: pd.Series, *columns: pd.Series) -> pd.Series:
+        values = score(*[c[measured] for c in columns])
+        return values.set_axis(measured.index[measured]).reindex(measured.index)
+
+    if model.measured:
+        return F.pandas_udf(score_measured, model.type)(F.col(model.measured).isNotNull(), *inputs)
     return F.pandas_udf(score, model.type)(*inputs)
 
 
@@ -526,7 +534,9 @@ def predict_all(df: DataFrame, models: list[Model], impute: bool = True, on_erro
         example_table = model.collected()
         if example_table is None:
             data = nearest_in_cells(data, model, features, "_neighbours", on_error)
-            data = data.withColumn(model.out, neighbours_estimate("_neighbours", model)).drop("_neighbours")
+            estimate = neighbours_estimate("_neighbours", model)
+            estimate = F.when(F.col(model.measured).isNotNull(), estimate) if model.measured else estimate
+            data = data.withColumn(model.out, estimate).drop("_neighbours")
         else:
             estimates[model.out] = _broadcast_estimate(df, model, example_table, features, on_error)
     return data.withColumns(estimates).drop(*inputs.values())

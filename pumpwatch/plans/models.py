@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,10 +142,14 @@ def window_status_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measured discharge pressure and rate beside both model estimates, per reading."""
+def actual_vs_predicted(spark: SparkSession, tables_dir: str, only_measured: bool = False) -> DataFrame:
+    """Measured discharge pressure and rate beside both model estimates, per reading.
+
+    With ``only_measured`` a value is estimated only for readings that have it measured.
+    """
     rows = readings_once(spark, tables_dir, *ID, *CHANNELS)
-    both = knn.predict_all(rows, [pressure_model(spark, tables_dir), rate_model(spark, tables_dir)])
+    models = [pressure_model(spark, tables_dir), rate_model(spark, tables_dir)]
+    both = knn.predict_all(rows, [replace(m, measured=m.target) for m in models] if only_measured else models)
     return both.select(
         "reading_id", "well", "reading_time", "discharge_pressure", "predicted_discharge_pressure", "rate", "predicted_virtual_rate"
     )
@@ -151,7 +157,7 @@ def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_error_by_well(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bias, mean absolute and root mean squared error and r2 of both regression models in each well."""
-    both = actual_vs_predicted(spark, tables_dir)
+    both = actual_vs_predicted(spark, tables_dir, only_measured=True)
     pair = lambda model, measured, estimate: F.struct(F.lit(model).alias("model"), F.col(measured).alias("measured"), F.col(estimate).alias("estimate"))
     pairs = F.array(pair("discharge_pressure", "discharge_pressure", "predicted_discharge_pressure"), pair("virtual_rate", "rate", "predicted_virtual_rate"))
     measured = both.select("well", F.explode(pairs).alias("p")).select("well", "p.*").where(F.col("measured").isNotNull())

@@ -77,6 +77,26 @@ def test_input_columns_are_returned_unchanged(spark):
     assert out[1]["p"] == 3.0
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 1])
+def test_only_measured_rows_are_estimated(spark, monkeypatch, limit):
+    monkeypatch.setattr(knn, "BROADCAST_LIMIT", limit)
+    examples = spark.createDataFrame([(1, 0.0, 1.0), (2, 5.0, 3.0)], "example_id long, a double, t double")
+    # Row 3 has no input: it takes the mean of the well, to which row 2 belongs although it is not estimated.
+    df = spark.createDataFrame([(1, "W", 0.0, 7.0), (2, "W", 8.0, None), (3, "W", None, 7.0)], "reading_id long, well string, a double, t double")
+    model = knn.Model(examples, ["a"], "t", "p", k=1, measured="t")
+    assert {r["reading_id"]: r["p"] for r in knn.predict_all(df, [model]).collect()} == {1: 1.0, 2: None, 3: 3.0}
+
+
+def test_errors_are_taken_from_estimates_of_measured_readings(spark, small_tables, monkeypatch):
+    from pumpwatch.plans import models
+
+    used = []
+    predict_all = knn.predict_all
+    monkeypatch.setattr(knn, "predict_all", lambda rows, some: used.extend(some) or predict_all(rows, some))
+    models.model_error_by_well(spark, small_tables)
+    assert [m.measured for m in used] == ["discharge_pressure", "rate"]
+
+
 def test_k_smallest_ties_to_smaller_position():
     d = np.array([[1.0, 0.0, 1.0, 1.0, 0.0]])
     assert knn.k_smallest(d, 3).tolist() == [[1, 4, 0]]
