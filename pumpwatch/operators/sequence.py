@@ -20,6 +20,9 @@ bounded by the sensor's cadence whatever the share of the well.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -99,19 +102,19 @@ def with_previous(readings: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def forward_fill(readings: DataFrame, columns: list[str]) -> DataFrame:
-    """Each null in ``columns`` takes the well's latest earlier non-null value, however old."""
-    by_segment = _segment(readings)
+    """Each null in ``columns`` takes the well's latest earlier non-null value, however old.
+
+    Readings are sorted once, filled within their segments and stored. Only those that
+    still have a gap then meet the values of earlier segments; the others stay in place.
+    """
     w = _segment_window()
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = by_segment.withColumns({f"_ff_{c}": F.last(c, ignorenulls=True).over(upto) for c in columns}).withColumn(
-        "_is_last", F.lead("reading_id").over(w).isNull()
-    )
-    last_rows = filled.where("_is_last")
-    carry = _carry_from_earlier_segments(last_rows, {f"_carry_{c}": F.col(f"_ff_{c}") for c in columns})
-    joined = filled.join(carry, ["well", "_seg"], "left")
-    return joined.withColumns(
-        {c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_carry_{c}")) for c in columns}
-    ).drop("_seg", "_is_last", *[f"_ff_{c}" for c in columns], *[f"_carry_{c}" for c in columns])
+    within = {c: F.last(c, ignorenulls=True).over(upto) for c in columns}
+    filled = staged(_segment(readings).withColumns({**within, "_is_last": F.lead("reading_id").over(w).isNull()}), "filled-segments")
+    carry = _carry_from_earlier_segments(filled.where("_is_last"), {f"_carry_{c}": F.col(c) for c in columns})
+    gap = reduce(or_, [F.col(c).isNull() for c in columns])
+    carried = filled.where(gap).join(carry, ["well", "_seg"], "left").withColumns({c: F.coalesce(c, f"_carry_{c}") for c in columns})
+    return filled.where(~gap).select(*readings.columns).unionByName(carried.select(*readings.columns))
 
 
 def with_positions(readings: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def drop_incomplete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forward_fill_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps take the well's last earlier value; pressure-model inputs still missing take the well mean."""
-    filled = staged(sequence.forward_fill(readings_once(spark, tables_dir, *ID, *CHANNELS), CHANNELS), "filled-readings")
+    filled = sequence.forward_fill(readings_once(spark, tables_dir, *ID, *CHANNELS), CHANNELS)
     return stats.fill_with_well_mean(filled, DP_FEATURES).select(*ID, *CHANNELS)
 
 

@@ -40,6 +40,14 @@ def test_forward_fill_carries_across_days(spark):
     assert [got[i]["rate"] for i in range(4)] == [5.0, 5.0, 5.0, 6.0]
 
 
+def test_forward_fill_sorts_readings_once(spark):
+    rows = [{"reading_time": at(1800 * i), "rate": None if i % 3 else float(i), "amps": 1.0 if i == 1 else None} for i in range(12)]
+    filled = sequence.forward_fill(analysis_readings(readings_df(spark, rows)), ["rate", "amps"])
+    assert "reading_time ASC" not in filled._jdf.queryExecution().executedPlan().toString()
+    got = by_key(filled)
+    assert [(got[i]["rate"], got[i]["amps"]) for i in range(12)] == [(float(i - i % 3), 1.0 if i else None) for i in range(12)]
+
+
 def test_rolling_slope_three(spark):
     df = readings_df(
         spark,
