@@ -241,8 +241,7 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _single_model_inputs(spark: SparkSession, tables_dir: str, features: list[str]) -> DataFrame:
     """Absent channels take defaults, gaps the last earlier value, the rest of the features the well mean."""
     rows = stats.fill_absent(readings_once(spark, tables_dir, *ID, *features), {c: CHANNEL_DEFAULTS[c] for c in features})
-    filled = staged(sequence.forward_fill(rows, features), "filled-readings")
-    return stats.fill_with_well_mean(filled, features)
+    return stats.fill_with_well_mean(sequence.forward_fill(rows, features), features)
 
 
 def discharge_pressure_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
